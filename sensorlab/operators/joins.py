@@ -1,0 +1,30 @@
+"""Joins against small per-group tables.
+
+A per-group table (fences, rank targets) has one row per group, so its
+size does not follow the input's row count, but the number of groups is
+data-dependent.  It is broadcast only after its row count has been checked;
+beyond the limit the join falls back to a shuffle join, where adaptive
+execution still splits skewed partitions.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def join_small(big: DataFrame, small: DataFrame, on: Sequence[str] | Column,
+               how: str = "inner", limit: int = BROADCAST_ROW_LIMIT,
+               small_rows: int | None = None) -> DataFrame:
+    """Join ``big`` with ``small``, broadcasting ``small`` when it is proven small.
+
+    ``small`` should be materialized (checkpointed or computed from fixed
+    data), because its row count is taken with an action.
+    """
+    n = small.count() if small_rows is None else small_rows
+    right = F.broadcast(small) if n <= limit else small
+    return big.join(right, on, how)
