@@ -1,14 +1,19 @@
 """Pearson correlation of every pair of features, pairwise complete.
 
-One aggregate pass computes the co-moments of the upper triangle with the
-numerically stable ``regr_*`` aggregates (rows where either value is NULL
-or NaN are skipped pair by pair).  The lower triangle is the mirror image,
-so the result is exactly symmetric.  A pair with fewer than two complete
-rows or a constant feature has r NULL; the diagonal is 1 elsewhere.
-
-For a few dozen features this is a single scan.  For hundreds of complete
-features, ``pyspark.ml.stat.Correlation`` on an assembled vector scales
-better, because the pair count grows with the square of the features.
+Every row emits one cell per unordered feature pair (upper triangle,
+diagonal included) holding the pair's two values, and one grouped
+aggregate of the numerically stable ``regr_*`` co-moments runs per pair,
+skipping cells where either value is NULL or NaN.  The map-side combine
+folds each task's rows into one partial row per pair before the shuffle,
+so the shuffle carries pairs x tasks rows whatever the input size, and the
+plan stays small however many pairs there are.  The lower triangle mirrors
+the upper, so the result is exactly symmetric; a pair with fewer than two
+complete rows or a constant feature has r NULL, and the diagonal is 1
+elsewhere.
+
+For hundreds of complete features, ``pyspark.ml.stat.Correlation`` on an
+assembled vector scales better, because the pair count grows with the
+square of the features.
 """
 
 from __future__ import annotations
@@ -18,46 +23,44 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlab.functions.columns import clean
+from sensorlab.functions.columns import clean, col
 
 
-def _pair_moments(df: DataFrame, features: Sequence[str]) -> tuple[DataFrame, dict]:
+def pair_moments(df: DataFrame, features: Sequence[str]) -> DataFrame:
+    """``i, j, n, sxx, syy, sxy`` per feature pair ``i <= j`` (positions in ``features``)."""
+    k = len(features)
     cleaned = df.select(*[clean(f).alias(f"v{j}") for j, f in enumerate(features)])
-    aggs, names = [], {}
-    for i in range(len(features)):
-        for j in range(i, len(features)):
-            y, x = F.col(f"v{j}"), F.col(f"v{i}")
-            tag = f"{i}_{j}"
-            aggs += [F.regr_count(y, x).alias(f"n_{tag}"), F.regr_sxx(y, x).alias(f"sxx_{tag}"),
-                     F.regr_syy(y, x).alias(f"syy_{tag}"), F.regr_sxy(y, x).alias(f"sxy_{tag}")]
-            names[(i, j)] = tag
-    return cleaned.agg(*aggs), names
-
-
-def _r(tag: str, diagonal: bool):
-    n, sxx, syy, sxy = (F.col(f"{p}_{tag}") for p in ("n", "sxx", "syy", "sxy"))
+    pairs = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"),
+                               F.col(f"v{i}").alias("a"), F.col(f"v{j}").alias("b"))
+                      for i in range(k) for j in range(i, k)])
+    cells = cleaned.select(F.inline(pairs))
+    a, b = F.col("a"), F.col("b")
+    return cells.groupBy("i", "j").agg(
+        F.regr_count(b, a).alias("n"), F.regr_sxx(b, a).alias("sxx"),
+        F.regr_syy(b, a).alias("syy"), F.regr_sxy(b, a).alias("sxy"))
+
+
+def _r_column():
+    n, sxx, syy, sxy = F.col("n"), F.col("sxx"), F.col("syy"), F.col("sxy")
     valid = (n >= 2) & (sxx > 0) & (syy > 0)
-    value = F.lit(1.0) if diagonal else sxy / F.sqrt(sxx * syy)
+    value = F.when(F.col("i") == F.col("j"), F.lit(1.0)).otherwise(sxy / F.sqrt(sxx * syy))
     return F.when(valid, value).otherwise(F.lit(None).cast("double"))
 
 
 def correlation_cells(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """``feature_a, feature_b, r`` for every ordered pair, diagonal included."""
-    wide, names = _pair_moments(df, features)
-    cells = []
-    for a, fa in enumerate(features):
-        for b, fb in enumerate(features):
-            tag = names[(min(a, b), max(a, b))]
-            cells.append(F.struct(F.lit(fa).alias("feature_a"), F.lit(fb).alias("feature_b"),
-                                  _r(tag, a == b).alias("r")))
-    return wide.select(F.inline(F.array(*cells)))
+    names = F.array(*[F.lit(f) for f in features])
+    upper = pair_moments(df, features).select("i", "j", _r_column().alias("r"))
+    both = F.array(F.struct(F.col("i").alias("a"), F.col("j").alias("b")),
+                   F.struct(F.col("j").alias("a"), F.col("i").alias("b")))
+    mirrored = upper.select(F.explode(F.array_distinct(both)).alias("p"), "r")
+    return mirrored.select(F.element_at(names, F.col("p.a") + 1).alias("feature_a"),
+                           F.element_at(names, F.col("p.b") + 1).alias("feature_b"), "r")
 
 
 def correlation_matrix(df: DataFrame, features: Sequence[str], name_column: str = "feature") -> DataFrame:
     """The matrix as a square table: one row per feature, one column per feature."""
-    wide, names = _pair_moments(df, features)
-    rows = []
-    for a, fa in enumerate(features):
-        rows.append(F.struct(F.lit(fa).alias(name_column), *[
-            _r(names[(min(a, b), max(a, b))], a == b).alias(fb) for b, fb in enumerate(features)]))
-    return wide.select(F.inline(F.array(*rows)))
+    cells = correlation_cells(df, features)
+    wide = cells.groupBy(F.col("feature_a").alias(name_column)).pivot("feature_b", list(features)).agg(
+        F.first("r"))
+    return wide.select(name_column, *[col(f) for f in features])

@@ -37,3 +37,27 @@ def test_job_matches_sql(spark, sf001, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql_on_odd_rows(spark, odd, job, sql):
     assert_same(job(spark, odd), odd, sql, rel=1e-8, abs_tol=1e-9)
+
+
+def test_correlation_matrix_is_the_square_of_the_cells(spark, sf001):
+    cells = {(r["feature_a"], r["feature_b"]): r["r"]
+             for r in distribution.correlation_report(spark, sf001).collect()}
+    matrix = distribution.correlation_matrix(spark, sf001)
+    features = matrix.columns[1:]
+    rows = matrix.collect()
+    assert [r["feature"] for r in rows] and len(rows) == len(features) == 12
+    for r in rows:
+        for f in features:
+            assert r[f] == cells[(r["feature"], f)]
+            assert r[f] == cells[(f, r["feature"])]
+
+
+def test_correlation_edge_cases(spark):
+    from sensorlab.operators.correlation import correlation_cells
+
+    # (x, y) = (1, 2), (2, NULL), (3, 5), (NULL, 9), (7, 6); c is constant.
+    df = spark.createDataFrame([(1.0, 2.0, 4.0), (2.0, None, 4.0), (3.0, 5.0, 4.0), (None, 9.0, 4.0),
+                                (7.0, 6.0, 4.0), (float("nan"), 1.0, 4.0)], "x double, y double, c double")
+    got = {(r["feature_a"], r["feature_b"]): r["r"] for r in correlation_cells(df, ["x", "y", "c"]).collect()}
+    assert got[("x", "y")] == pytest.approx(0.891042, abs=1e-6)
+    assert got[("x", "x")] == 1.0 and got[("c", "c")] is None and got[("x", "c")] is None
