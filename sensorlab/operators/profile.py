@@ -37,13 +37,9 @@ def class_slice(df: DataFrame, label: str, value: str) -> DataFrame:
     return class_filter(df, label, value).drop(label)
 
 
-def class_stats(df: DataFrame, label: str, features: Sequence[str],
-                classes: Sequence[str] = CLASSES) -> DataFrame:
-    """``label, feature, n, mean, min, max, variance`` for every class and feature.
-
-    NULL and NaN are skipped; variance divides by n.  One row per class and
-    feature even when the class has no values (n is 0, the rest NULL).
-    """
+def class_stats_aggregates(label: str, features: Sequence[str],
+                           classes: Sequence[str] = CLASSES) -> list:
+    """The conditional aggregates behind ``class_stats`` (one wide row)."""
     aggs = []
     for i, cls in enumerate(classes):
         member = col(label) == F.lit(cls)
@@ -52,7 +48,12 @@ def class_stats(df: DataFrame, label: str, features: Sequence[str],
             aggs += [F.count(x).alias(f"n_{i}_{j}"), F.avg(x).alias(f"mean_{i}_{j}"),
                      F.min(x).alias(f"min_{i}_{j}"), F.max(x).alias(f"max_{i}_{j}"),
                      F.var_pop(x).alias(f"variance_{i}_{j}")]
-    wide = df.filter(is_class(col(label), classes)).agg(*aggs)
+    return aggs
+
+
+def class_stats_rows(wide: DataFrame, label: str, features: Sequence[str],
+                     classes: Sequence[str] = CLASSES) -> DataFrame:
+    """Unpivot the wide statistics row into one row per class and feature."""
     cells = [
         F.struct(F.lit(cls).alias(label), F.lit(f).alias("feature"),
                  *[F.col(f"{s}_{i}_{j}").alias(s) for s in STATISTICS])
@@ -61,6 +62,17 @@ def class_stats(df: DataFrame, label: str, features: Sequence[str],
     return wide.select(F.inline(F.array(*cells)))
 
 
+def class_stats(df: DataFrame, label: str, features: Sequence[str],
+                classes: Sequence[str] = CLASSES) -> DataFrame:
+    """``label, feature, n, mean, min, max, variance`` for every class and feature.
+
+    NULL and NaN are skipped; variance divides by n.  One row per class and
+    feature even when the class has no values (n is 0, the rest NULL).
+    """
+    wide = df.filter(is_class(col(label), classes)).agg(*class_stats_aggregates(label, features, classes))
+    return class_stats_rows(wide, label, features, classes)
+
+
 def class_summary(df: DataFrame, label: str, features: Sequence[str],
                   classes: Sequence[str] = CLASSES) -> DataFrame:
     """``label, feature, n, mean, min, max`` for class/feature pairs with values."""

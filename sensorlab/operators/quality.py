@@ -11,19 +11,19 @@ from sensorlab.functions.columns import col, is_floating, present
 from sensorlab.functions.labels import CLASSES, is_class
 
 
-def missing_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """``column_name, n_nan, n_null`` for every column, in one aggregate pass.
-
-    NaN is only tested on float and double columns; a NULL is never NaN.
-    """
-    fields = {f.name: f.dataType for f in df.schema.fields}
-    names = list(columns) if columns is not None else list(fields)
+def missing_aggregates(schema, names: Sequence[str]) -> list:
+    """The aggregates behind ``missing_counts`` (one wide row)."""
+    fields = {f.name: f.dataType for f in schema.fields}
     aggs = []
     for i, name in enumerate(names):
         c = col(name)
         nan = F.count_if(F.isnan(c)) if is_floating(fields[name]) else F.lit(0).cast("long")
         aggs += [nan.alias(f"nan_{i}"), F.count_if(c.isNull()).alias(f"null_{i}")]
-    wide = df.agg(*aggs)
+    return aggs
+
+
+def missing_rows(wide: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Unpivot the wide counts row into ``column_name, n_nan, n_null`` rows."""
     cells = [F.struct(F.lit(name).alias("column_name"),
                       F.col(f"nan_{i}").cast("long").alias("n_nan"),
                       F.col(f"null_{i}").cast("long").alias("n_null"))
@@ -31,6 +31,15 @@ def missing_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
     return wide.select(F.inline(F.array(*cells)))
 
 
+def missing_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """``column_name, n_nan, n_null`` for every column, in one aggregate pass.
+
+    NaN is only tested on float and double columns; a NULL is never NaN.
+    """
+    names = list(columns) if columns is not None else list(df.columns)
+    return missing_rows(df.agg(*missing_aggregates(df.schema, names)), names)
+
+
 def label_value_counts(df: DataFrame, label: str, classes: Sequence[str] = CLASSES) -> DataFrame:
     """``label, n, is_valid``: every distinct label as written, NULL included."""
     return (df.groupBy(col(label)).agg(F.count(F.lit(1)).alias("n"))

@@ -14,20 +14,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlab.functions.columns import all_present, clean, col
+from sensorlab.functions.shipping import ship_by_value
 
+ship_by_value(__name__)
 
-def column_totals(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    """``feature, n_rows, n_values, min, max, sum, mean`` for each feature.
 
-    NULL and NaN are skipped; ``mean`` is ``sum / n_values`` and every
-    statistic is NULL for a feature without values.
-    """
+def totals_aggregates(features: Sequence[str]) -> list[Column]:
+    """The aggregate expressions behind ``column_totals`` (one wide row)."""
     aggs = [F.count(F.lit(1)).alias("n_rows")]
     for j, f in enumerate(features):
         x = clean(f)
         aggs += [F.count(x).alias(f"n_{j}"), F.min(x).alias(f"min_{j}"),
                  F.max(x).alias(f"max_{j}"), F.sum(x).alias(f"sum_{j}")]
-    wide = df.agg(*aggs)
+    return aggs
+
+
+def totals_rows(wide: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Unpivot the wide totals row into one row per feature."""
     cells = [F.struct(F.lit(f).alias("feature"), F.col("n_rows").alias("n_rows"),
                       F.col(f"n_{j}").alias("n_values"), F.col(f"min_{j}").alias("min"),
                       F.col(f"max_{j}").alias("max"), F.col(f"sum_{j}").alias("sum"),
@@ -36,6 +39,15 @@ def column_totals(df: DataFrame, features: Sequence[str]) -> DataFrame:
     return wide.select(F.inline(F.array(*cells)))
 
 
+def column_totals(df: DataFrame, features: Sequence[str]) -> DataFrame:
+    """``feature, n_rows, n_values, min, max, sum, mean`` for each feature.
+
+    NULL and NaN are skipped; ``mean`` is ``sum / n_values`` and every
+    statistic is NULL for a feature without values.
+    """
+    return totals_rows(df.agg(*totals_aggregates(features)), features)
+
+
 def row_count(df: DataFrame) -> DataFrame:
     """``n``: rows in the whole table."""
     return df.agg(F.count(F.lit(1)).alias("n"))

@@ -43,14 +43,30 @@ def headers(lines: DataFrame) -> DataFrame:
 
 def data_lines(lines: DataFrame) -> DataFrame:
     """Data lines of every delivery with their header, repeated headers and blanks skipped."""
-    body = lines.filter(F.col("line_no") > 1).withColumn("_text", drop_trailing_cr(F.col("line")))
-    joined = join_small(body, headers(lines), DELIVERY)
-    return joined.filter((F.col("_text") != F.lit("")) & (F.col("_text") != F.col("header_text")))
+    body = lines.filter(F.col("line_no") > 1)
+    joined = join_small(body, headers(lines).drop("header_names"), DELIVERY)
+    return skip_non_data(joined)
+
+
+def skip_non_data(rows: DataFrame) -> DataFrame:
+    """Rows of ``line`` with ``header_text``: drop blanks and repeated headers.
+
+    Adds ``_text`` (the line without its trailing carriage return) and
+    ``header_names``.
+    """
+    text = rows.withColumn("_text", drop_trailing_cr(F.col("line")))
+    text = text.withColumn("header_names", F.transform(F.split("header_text", ",", -1), unquote))
+    return text.filter((F.col("_text") != F.lit("")) & (F.col("_text") != F.col("header_text")))
 
 
 def parse_lines(lines: DataFrame, features: Sequence[str]) -> DataFrame:
     """Every data line parsed: delivery, line_no, line, reason (NULL if accepted), status, sensors."""
-    rows = data_lines(lines).withColumn("_fields", split_fields(F.col("_text")))
+    return parse_data_lines(data_lines(lines), features)
+
+
+def parse_data_lines(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Parse data lines that carry ``_text`` and ``header_names`` (see ``skip_non_data``)."""
+    rows = rows.withColumn("_fields", split_fields(F.col("_text")))
 
     def field(name: str):
         pos = F.array_position(F.col("header_names"), F.lit(name))
