@@ -138,7 +138,7 @@ BIG_FILE_TOTALS_SQL = " UNION ALL ".join(
 ROW_EXTREMES_SQL = f"""
 WITH complete AS (
   SELECT {_SENSORS} FROM reactor_readings_big
-  WHERE {' AND '.join(f'{s} IS NOT NULL AND NOT isnan({s})' for s in _SENSOR_LIST)})
+  WHERE {' AND '.join(f"{s} IS NOT NULL AND lower({s}::VARCHAR) NOT IN ('nan', '-nan')" for s in _SENSOR_LIST)})
 SELECT * FROM (SELECT 'max' AS extreme, * FROM complete ORDER BY {', '.join(f'{s} DESC' for s in _SENSOR_LIST)} LIMIT 1)
 UNION ALL
 SELECT * FROM (SELECT 'min' AS extreme, * FROM complete ORDER BY {_SENSORS} LIMIT 1)

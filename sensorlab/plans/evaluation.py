@@ -143,3 +143,24 @@ SELECT reading_id, model, prediction, scored_at FROM (
   SELECT *, row_number() OVER (PARTITION BY reading_id, model ORDER BY scored_at DESC) AS r
   FROM reading_predictions) WHERE r = 1
 """
+
+_SENSORS = ("power_range_sensor_1, power_range_sensor_2, power_range_sensor_3, power_range_sensor_4, "
+            "pressure_sensor_1, pressure_sensor_2, pressure_sensor_3, pressure_sensor_4, "
+            "vibration_sensor_1, vibration_sensor_2, vibration_sensor_3, vibration_sensor_4")
+
+MISCLASSIFIED_READINGS_SQL = f"""
+WITH {_LATEST},
+readings AS (SELECT DISTINCT * FROM reactor_readings)
+SELECT p.reading_id, p.model, p.status, p.prediction,
+       CASE WHEN p.prediction = 1 THEN 'FP' ELSE 'FN' END AS outcome, {_SENSORS}
+FROM pairs p JOIN readings r USING (reading_id)
+WHERE p.prediction <> p.label
+"""
+
+PREDICTION_PREVIEW_SQL = f"""
+WITH {_LATEST.replace("FROM reading_predictions)", "FROM reading_predictions WHERE model = 'decision_tree')")},
+readings AS (SELECT DISTINCT * FROM reactor_readings)
+SELECT p.reading_id, p.prediction, p.label, [{_SENSORS}] AS features
+FROM pairs p JOIN readings r USING (reading_id)
+ORDER BY p.reading_id LIMIT 35
+"""

@@ -71,3 +71,101 @@ def file_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each delivery's header checked against the sensor catalogue plus status."""
     features = tables.sensor_columns(spark, tables_dir)
     return csv.header_check(tables.reading_files(spark, tables_dir), features)
+
+
+# Reference SQL (DuckDB) for the ingest jobs.
+_SENSOR_NAMES = ["power_range_sensor_1", "power_range_sensor_2", "power_range_sensor_3",
+                 "power_range_sensor_4", "pressure_sensor_1", "pressure_sensor_2",
+                 "pressure_sensor_3", "pressure_sensor_4", "vibration_sensor_1",
+                 "vibration_sensor_2", "vibration_sensor_3", "vibration_sensor_4"]
+_NUMBER = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+_UNQUOTE = ("lambda f: CASE WHEN length(f) >= 2 AND starts_with(f, '\"') AND ends_with(f, '\"') "
+            "THEN substr(f, 2, length(f) - 2) ELSE f END")
+
+_BODY = f"""
+raw AS (
+  SELECT file_name, received_at, line_no, line,
+         CASE WHEN ends_with(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END AS t0
+  FROM reading_files),
+lines AS (
+  SELECT *, CASE WHEN line_no = 1 AND starts_with(t0, chr(65279)) THEN substr(t0, 2) ELSE t0 END AS t
+  FROM raw),
+hdr AS (
+  SELECT file_name, received_at, t AS header_text,
+         list_transform(string_split(t, ','), {_UNQUOTE}) AS names
+  FROM lines WHERE line_no = 1),
+body AS (
+  SELECT l.file_name, l.received_at, l.line_no, l.line, h.names,
+         list_transform(string_split(l.t, ','), {_UNQUOTE}) AS fs
+  FROM lines l JOIN hdr h USING (file_name, received_at)
+  WHERE l.line_no > 1 AND l.t <> '' AND l.t <> h.header_text)"""
+
+
+def _sensor_sql(i: int, name: str) -> tuple[str, str]:
+    t = f"trim(fs[list_position(names, '{name}')])"
+    value = (f"CASE WHEN {t} IS NULL OR {t} = '' THEN NULL WHEN {t} = 'NaN' THEN 'NaN'::DOUBLE "
+             f"WHEN regexp_full_match({t}, '{_NUMBER}') THEN {t}::DOUBLE END AS {name}")
+    bad = f"({t} IS NOT NULL AND {t} <> '' AND {t} <> 'NaN' AND NOT regexp_full_match({t}, '{_NUMBER}'))"
+    return value, bad
+
+
+_VALUES = [_sensor_sql(i, n) for i, n in enumerate(_SENSOR_NAMES)]
+
+_PARSED = f"""
+WITH {_BODY},
+parsed AS (
+  SELECT file_name, received_at, line_no, line,
+         CASE WHEN len(fs) <> 13 THEN 'field_count'
+              WHEN {' OR '.join(b for _, b in _VALUES)} THEN 'bad_number' END AS reason,
+         nullif(fs[list_position(names, 'status')], '') AS status,
+         {', '.join(v for v, _ in _VALUES)}
+  FROM body)"""
+
+READINGS_CSV_INGEST_SQL = f"""{_PARSED}
+SELECT file_name, received_at, line_no, status, {', '.join(_SENSOR_NAMES)}
+FROM parsed WHERE reason IS NULL
+"""
+
+INGEST_REJECTS_SQL = f"""{_PARSED}
+SELECT file_name, received_at, line_no, reason, line FROM parsed WHERE reason IS NOT NULL
+"""
+
+READINGS_FILE_MERGE_SQL = f"""{_PARSED}
+SELECT file_name, received_at, line_no, status, {', '.join(_SENSOR_NAMES)}
+FROM parsed WHERE reason IS NULL
+  AND received_at = (SELECT max(received_at) FROM reading_files r WHERE r.file_name = parsed.file_name)
+"""
+
+_INT = "[+-]?[0-9]+"
+
+CSV_SCHEMA_INFERENCE_SQL = f"""
+WITH {_BODY},
+cells AS (
+  SELECT file_name, received_at, CAST(p AS INTEGER) AS position, trim(fs[p]) AS v
+  FROM (SELECT *, unnest(range(1, 14)) AS p FROM body WHERE len(fs) = 13)),
+kinds AS (
+  SELECT file_name, received_at, position,
+         bool_and(regexp_full_match(v, '{_INT}') AND TRY_CAST(v AS INTEGER) IS NOT NULL) AS all_int,
+         bool_and(regexp_full_match(v, '{_NUMBER}') OR v = 'NaN') AS all_num
+  FROM cells WHERE v <> '' GROUP BY ALL),
+positions AS (
+  SELECT file_name, received_at, CAST(p AS INTEGER) AS position, names[p] AS column_name
+  FROM (SELECT *, unnest(range(1, len(names) + 1)) AS p FROM hdr))
+SELECT p.file_name, p.received_at, p.position, p.column_name,
+       CASE WHEN k.all_int THEN 'int' WHEN k.all_num THEN 'double' ELSE 'string' END AS inferred_type
+FROM positions p LEFT JOIN kinds k USING (file_name, received_at, position)
+"""
+
+_EXPECTED = "['status', " + ", ".join(f"'{n}'" for n in _SENSOR_NAMES) + "]"
+
+FILE_HEADER_CHECK_SQL = f"""
+WITH {_BODY}
+SELECT file_name, received_at,
+       CAST(nullif(list_position(names, 'status'), 0) AS INTEGER) AS status_position,
+       list_filter({_EXPECTED}, lambda e: NOT list_contains(names, e)) AS missing_columns,
+       list_filter(names, lambda n: NOT list_contains({_EXPECTED}, n)) AS unexpected_columns,
+       len(list_filter({_EXPECTED}, lambda e: NOT list_contains(names, e))) = 0
+         AND len(list_filter(names, lambda n: NOT list_contains({_EXPECTED}, n))) = 0
+         AND len(names) = 13 AS header_ok
+FROM hdr
+"""

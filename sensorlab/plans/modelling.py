@@ -100,21 +100,14 @@ def big_readings_scoring(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 
 
-FEATURE_VECTORS_SQL = """
-SELECT reading_id, [power_range_sensor_1, power_range_sensor_2, power_range_sensor_3, power_range_sensor_4,
-        pressure_sensor_1, pressure_sensor_2, pressure_sensor_3, pressure_sensor_4,
-        vibration_sensor_1, vibration_sensor_2, vibration_sensor_3, vibration_sensor_4] AS features
+_SENSORS = ["power_range_sensor_1", "power_range_sensor_2", "power_range_sensor_3", "power_range_sensor_4",
+            "pressure_sensor_1", "pressure_sensor_2", "pressure_sensor_3", "pressure_sensor_4",
+            "vibration_sensor_1", "vibration_sensor_2", "vibration_sensor_3", "vibration_sensor_4"]
+
+# NaN is tested through its text form: DuckDB folds isnan() from Parquet
+# column statistics, which do not record NaN.
+FEATURE_VECTORS_SQL = f"""
+SELECT reading_id, [{', '.join(_SENSORS)}] AS features
 FROM (SELECT DISTINCT * FROM reactor_readings)
-WHERE power_range_sensor_1 IS NOT NULL AND NOT isnan(power_range_sensor_1)
-  AND power_range_sensor_2 IS NOT NULL AND NOT isnan(power_range_sensor_2)
-  AND power_range_sensor_3 IS NOT NULL AND NOT isnan(power_range_sensor_3)
-  AND power_range_sensor_4 IS NOT NULL AND NOT isnan(power_range_sensor_4)
-  AND pressure_sensor_1 IS NOT NULL AND NOT isnan(pressure_sensor_1)
-  AND pressure_sensor_2 IS NOT NULL AND NOT isnan(pressure_sensor_2)
-  AND pressure_sensor_3 IS NOT NULL AND NOT isnan(pressure_sensor_3)
-  AND pressure_sensor_4 IS NOT NULL AND NOT isnan(pressure_sensor_4)
-  AND vibration_sensor_1 IS NOT NULL AND NOT isnan(vibration_sensor_1)
-  AND vibration_sensor_2 IS NOT NULL AND NOT isnan(vibration_sensor_2)
-  AND vibration_sensor_3 IS NOT NULL AND NOT isnan(vibration_sensor_3)
-  AND vibration_sensor_4 IS NOT NULL AND NOT isnan(vibration_sensor_4)
+WHERE {' AND '.join(f"{s} IS NOT NULL AND lower({s}::VARCHAR) NOT IN ('nan', '-nan')" for s in _SENSORS)}
 """

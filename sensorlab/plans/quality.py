@@ -71,3 +71,25 @@ STATUS_LABEL_INDEX_SQL = """
 SELECT status, n, (row_number() OVER (ORDER BY n DESC, status) - 1)::DOUBLE AS label_index
 FROM (SELECT status, count(*) AS n FROM reactor_readings WHERE status IS NOT NULL GROUP BY status)
 """
+
+_SENSORS = ["power_range_sensor_1", "power_range_sensor_2", "power_range_sensor_3", "power_range_sensor_4",
+            "pressure_sensor_1", "pressure_sensor_2", "pressure_sensor_3", "pressure_sensor_4",
+            "vibration_sensor_1", "vibration_sensor_2", "vibration_sensor_3", "vibration_sensor_4"]
+
+
+def _missing(name: str) -> str:
+    # NaN is tested through its text form (see the note in the distribution SQL).
+    return f"{name} IS NULL OR lower({name}::VARCHAR) IN ('nan', '-nan')"
+
+
+UNUSABLE_READINGS_SQL = f"""
+WITH r AS (SELECT DISTINCT * FROM reactor_readings),
+t AS (
+  SELECT reading_id, status, NOT coalesce(status IN ('Normal', 'Abnormal'), false) AS bad_label,
+         list_filter([{', '.join(f"CASE WHEN {_missing(s)} THEN '{s}' END" for s in _SENSORS)}],
+                     lambda x: x IS NOT NULL) AS missing_features
+  FROM r)
+SELECT * FROM t WHERE bad_label OR len(missing_features) > 0
+"""
+
+BIG_READINGS_DEDUP_SQL = "SELECT DISTINCT * FROM reactor_readings_big"

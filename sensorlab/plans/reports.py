@@ -82,3 +82,20 @@ def reactor_analysis_run(spark: SparkSession, tables_dir: str, out_dir: str | No
             F.lit(name).alias("artifact"), F.lit(join_path(folder, name)).alias("path"), "n_rows")
         summary = one if summary is None else summary.unionByName(one)
     return summary
+
+
+def _statistics_table_sql() -> str:
+    from sensorlab.plans.profiling import CLASS_PROFILE_SQL
+
+    names = ["power_range_sensor_1", "power_range_sensor_2", "power_range_sensor_3", "power_range_sensor_4",
+             "pressure_sensor_1", "pressure_sensor_2", "pressure_sensor_3", "pressure_sensor_4",
+             "vibration_sensor_1", "vibration_sensor_2", "vibration_sensor_3", "vibration_sensor_4"]
+    rows = " UNION ALL ".join(
+        f"SELECT status, '{label}' AS statistic, feature, {source} AS v FROM p"
+        for label, source in (("mean", "mean"), ("min", "min"), ("50%", "median"), ("max", "max"),
+                              ("mode", "mode"), ("var", "variance")))
+    cols = ", ".join(f"max(v) FILTER (WHERE feature = '{n}') AS {n}" for n in names)
+    return f"WITH p AS ({CLASS_PROFILE_SQL}), s AS ({rows}) SELECT status, statistic, {cols} FROM s GROUP BY status, statistic"
+
+
+CLASS_STATISTICS_REPORT_SQL = _statistics_table_sql()
