@@ -21,6 +21,11 @@ def is_class(status: Column, classes=CLASSES) -> Column:
     return F.coalesce(status.isin(list(classes)), F.lit(False))
 
 
+def in_classes(status: Column, classes=CLASSES) -> Column:
+    """Filter form of ``is_class``: a plain IN, which the Parquet scan can push down."""
+    return status.isin(list(classes))
+
+
 def label_value(status: Column) -> Column:
     """1.0 for Normal, 0.0 for Abnormal, NULL for anything else."""
     return (F.when(status == F.lit(NORMAL), F.lit(1.0))

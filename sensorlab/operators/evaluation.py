@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlab.functions.columns import col
-from sensorlab.functions.labels import is_class, label_value
+from sensorlab.functions.labels import in_classes, label_value
 
 
 def latest_predictions(preds: DataFrame, key: str = "reading_id", model: str = "model",
@@ -49,7 +49,7 @@ def evaluable_pairs(latest: DataFrame, readings: DataFrame, key: str = "reading_
     with ``keep`` columns before the join.
     """
     known = (readings.select(col(key), col(label), *[col(c) for c in keep])
-             .filter(is_class(col(label))).dropDuplicates([key]))
+             .filter(in_classes(col(label))).dropDuplicates([key]))
     pairs = latest.filter(F.col("prediction").isNotNull()).join(known, key)
     return pairs.withColumn("label", label_value(col(label)))
 

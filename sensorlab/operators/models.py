@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlab.functions.columns import all_present, col, quoted
-from sensorlab.functions.labels import CLASSES, is_class
+from sensorlab.functions.labels import CLASSES, in_classes
 from sensorlab.operators import evaluation
 
 SEED = 26
@@ -45,7 +45,7 @@ def complete_rows(df: DataFrame, key: str, features: Sequence[str]) -> DataFrame
 def usable_rows(df: DataFrame, key: str, label: str, features: Sequence[str],
                 classes: Sequence[str] = CLASSES) -> DataFrame:
     """Complete rows with a class label, one per key."""
-    return complete_rows(df.filter(is_class(col(label), classes)), key, features)
+    return complete_rows(df.filter(in_classes(col(label), classes)), key, features)
 
 
 def assemble_features(df: DataFrame, features: Sequence[str], output: str = "features",

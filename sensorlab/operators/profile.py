@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlab.functions.columns import clean, col, long_form
-from sensorlab.functions.labels import CLASSES, is_class
+from sensorlab.functions.labels import CLASSES, in_classes
 from sensorlab.operators.quantiles import select_ranks
 
 STATISTICS = ("n", "mean", "min", "max", "variance")
@@ -69,7 +69,7 @@ def class_stats(df: DataFrame, label: str, features: Sequence[str],
     NULL and NaN are skipped; variance divides by n.  One row per class and
     feature even when the class has no values (n is 0, the rest NULL).
     """
-    wide = df.filter(is_class(col(label), classes)).agg(*class_stats_aggregates(label, features, classes))
+    wide = df.filter(in_classes(col(label), classes)).agg(*class_stats_aggregates(label, features, classes))
     return class_stats_rows(wide, label, features, classes)
 
 
@@ -90,7 +90,7 @@ def class_variance(df: DataFrame, label: str, features: Sequence[str],
 def class_cells(df: DataFrame, label: str, features: Sequence[str],
                 classes: Sequence[str] = CLASSES) -> DataFrame:
     """``label, feature, x``: the non-missing values of the classes' rows."""
-    rows = df.filter(is_class(col(label), classes))
+    rows = df.filter(in_classes(col(label), classes))
     return long_form(rows, [label], features, "x", drop_missing=True)
 
 

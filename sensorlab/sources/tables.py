@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 READINGS = "reactor_readings"
 BIG_READINGS = "reactor_readings_big"
@@ -83,7 +82,3 @@ def distinct_readings(df: DataFrame, key: str = "reading_id") -> DataFrame:
     holds a large share of the rows collapses before the shuffle.
     """
     return df.dropDuplicates([key])
-
-
-def with_row_key(df: DataFrame) -> DataFrame:
-    return df.withColumn("_row", F.monotonically_increasing_id())

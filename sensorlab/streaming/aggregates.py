@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlab.functions.columns import col
-from sensorlab.functions.labels import is_class
+from sensorlab.functions.labels import in_classes
 from sensorlab.operators import profile, quality, totals
 from sensorlab.sources import tables
 from sensorlab.streaming.runner import path_exists, read_stream, run_available
@@ -56,7 +56,7 @@ def stream_class_summary(spark: SparkSession, tables_dir: str, folder: str | Non
     features = tables.sensor_columns(spark, tables_dir)
     folder = folder if folder is not None else run_dir(spark, "stream_class_summary")
     stream = read_stream(spark, tables_dir, tables.BIG_READINGS, max_files_per_trigger)
-    stream = stream.filter(is_class(col(LABEL)))
+    stream = stream.filter(in_classes(col(LABEL)))
     empty = tables.big_readings(spark, tables_dir).limit(0)
 
     def rows(wide: DataFrame) -> DataFrame:

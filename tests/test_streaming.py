@@ -13,11 +13,10 @@ import shutil
 import tempfile
 
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from sensorlab.operators import profile, quality, totals
-from sensorlab.plans import evaluation, ingest
+from sensorlab.plans import evaluation
 from sensorlab.sources import tables
 from sensorlab.streaming import aggregates, ingest as stream_ingest, predictions
 from tests.oracle import _close
