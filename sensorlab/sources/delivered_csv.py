@@ -44,18 +44,19 @@ def headers(lines: DataFrame) -> DataFrame:
 def data_lines(lines: DataFrame) -> DataFrame:
     """Data lines of every delivery with their header, repeated headers and blanks skipped."""
     body = lines.filter(F.col("line_no") > 1)
-    joined = join_small(body, headers(lines).drop("header_names"), DELIVERY)
+    joined = join_small(body, headers(lines), DELIVERY)
     return skip_non_data(joined)
 
 
 def skip_non_data(rows: DataFrame) -> DataFrame:
     """Rows of ``line`` with ``header_text``: drop blanks and repeated headers.
 
-    Adds ``_text`` (the line without its trailing carriage return) and
-    ``header_names``.
+    Adds ``_text`` (the line without its trailing carriage return) and, if
+    the rows do not carry them yet, the ``header_names``.
     """
     text = rows.withColumn("_text", drop_trailing_cr(F.col("line")))
-    text = text.withColumn("header_names", F.transform(F.split("header_text", ",", -1), unquote))
+    if "header_names" not in rows.columns:
+        text = text.withColumn("header_names", F.transform(F.split("header_text", ",", -1), unquote))
     return text.filter((F.col("_text") != F.lit("")) & (F.col("_text") != F.col("header_text")))
 
 
@@ -65,8 +66,14 @@ def parse_lines(lines: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def parse_data_lines(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Parse data lines that carry ``_text`` and ``header_names`` (see ``skip_non_data``)."""
-    rows = rows.withColumn("_fields", split_fields(F.col("_text")))
+    """Parse data lines that carry ``_text`` and ``header_names`` (see ``skip_non_data``).
+
+    The split fields pass through a one-row generator.  Without it, a filter
+    on the parse result (the quarantine) is pushed below the projection and
+    every reference to a field re-splits and re-unquotes the whole line.
+    """
+    split = F.struct(split_fields(F.col("_text")).alias("_fields"), F.col("header_names").alias("header_names"))
+    rows = rows.select(*DELIVERY, "line_no", "line", F.inline(F.array(split)))
 
     def field(name: str):
         pos = F.array_position(F.col("header_names"), F.lit(name))
