@@ -9,7 +9,7 @@ box.  A value on a fence is not an outlier.
 Exact quartiles take the two neighbouring order statistics from the banded
 selection in ``quantiles``; approximate ones come from a mergeable sketch.
 Whiskers and outlier counts need the quartiles first, so they are a second
-aggregate over the value counts, joined to the per-group fences.
+aggregate over the values, joined to the per-group fences.
 """
 
 from __future__ import annotations
@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 
 from sensorlab.functions.columns import col, long_form
 from sensorlab.operators.joins import join_small
-from sensorlab.operators.profile import value_counts
-from sensorlab.operators.quantiles import SKETCH_ACCURACY, select_ranks
+from sensorlab.operators.quantiles import MAX_BAND, SKETCH_ACCURACY, fits_one_band, select_ranks, value_counts_for
 from sensorlab.workspace import materialize
 
 QUARTILES = (("q1", 0.25), ("median", 0.5), ("q3", 0.75))
@@ -35,10 +34,11 @@ def box_cells(df: DataFrame, label: str, features: Sequence[str],
     return long_form(rows, [*ids, label], features, "x", drop_missing=True)
 
 
-def exact_quartiles(counts: DataFrame, keys: Sequence[str], **select_options) -> DataFrame:
+def exact_quartiles(cells: DataFrame, keys: Sequence[str], **select_options) -> DataFrame:
     """``keys, n, q1, median, q3`` with linear interpolation between order statistics."""
     keys = list(keys)
-    sizes = materialize(counts.groupBy(*[col(k) for k in keys]).agg(F.sum("n").alias("n")))
+    sizes = materialize(cells.groupBy(*[col(k) for k in keys]).agg(F.count(F.lit(1)).alias("n")))
+    counts = value_counts_for(cells, keys, fits_one_band(sizes, select_options.get("max_band", MAX_BAND)))
     targets = None
     for name, p in QUARTILES:
         pos = (F.col("n") - 1) * F.lit(p)
@@ -75,18 +75,21 @@ def _fences(quartiles: DataFrame, whis: float) -> DataFrame:
             .withColumn("_high_fence", F.col("q3") + F.lit(whis) * iqr))
 
 
-def whiskers(counts: DataFrame, quartiles: DataFrame, keys: Sequence[str],
+def whiskers(cells: DataFrame, quartiles: DataFrame, keys: Sequence[str],
              whis: float = 1.5) -> DataFrame:
-    """``keys, n, q1, median, q3, whisker_low, whisker_high, n_outliers``."""
+    """``keys, n, q1, median, q3, whisker_low, whisker_high, n_outliers``.
+
+    One pass over the cells joined to the per-group fences; the aggregate
+    folds each task's rows into one partial row per group.
+    """
     keys = list(keys)
     fenced = materialize(_fences(quartiles, whis))
     x = F.col("x")
-    joined = join_small(counts, fenced.select(*[col(k) for k in keys], "_low_fence", "_high_fence"), keys)
+    joined = join_small(cells, fenced.select(*[col(k) for k in keys], "_low_fence", "_high_fence"), keys)
     ends = joined.groupBy(*[col(k) for k in keys]).agg(
         F.min(F.when(x >= F.col("_low_fence"), x)).alias("_wl"),
         F.max(F.when(x <= F.col("_high_fence"), x)).alias("_wh"),
-        F.sum(F.when((x < F.col("_low_fence")) | (x > F.col("_high_fence")), F.col("n"))
-              .otherwise(F.lit(0))).alias("n_outliers"))
+        F.count_if((x < F.col("_low_fence")) | (x > F.col("_high_fence"))).alias("n_outliers"))
     out = fenced.join(ends, keys)
     return out.select(*[col(k) for k in keys], "n", "q1", "median", "q3",
                       F.least(F.col("_wl"), F.col("q1")).alias("whisker_low"),
@@ -99,12 +102,11 @@ def box_stats(df: DataFrame, label: str, features: Sequence[str], whis: float =
     """Box-plot numbers per (label value, feature), NULL labels left out."""
     keys = [label, "feature"]
     cells = box_cells(df, label, features)
-    counts = value_counts(cells, keys)
     if exact:
-        quartiles = exact_quartiles(counts, keys, **select_options)
+        quartiles = exact_quartiles(cells, keys, **select_options)
     else:
         quartiles = approx_quartiles(cells, keys, accuracy)
-    return whiskers(counts, quartiles, keys, whis)
+    return whiskers(cells, quartiles, keys, whis)
 
 
 def box_outliers(df: DataFrame, key: str, label: str, features: Sequence[str],

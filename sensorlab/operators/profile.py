@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from sensorlab.functions.columns import clean, col, long_form
 from sensorlab.functions.labels import CLASSES, in_classes
-from sensorlab.operators.quantiles import select_ranks
+from sensorlab.operators.quantiles import MAX_BAND, fits_one_band, select_ranks, value_counts_for
 
 STATISTICS = ("n", "mean", "min", "max", "variance")
 
@@ -148,7 +148,8 @@ def class_median(df: DataFrame, label: str, features: Sequence[str],
     keys = [label, "feature"]
     stats = stats if stats is not None else materialize(class_stats(df, label, features, classes))
     targets = median_ranks(stats, keys)
-    counts = value_counts(class_cells(df, label, features, classes), keys)
+    one_band = fits_one_band(targets, select_options.get("max_band", MAX_BAND))
+    counts = value_counts_for(class_cells(df, label, features, classes), keys, one_band)
     chosen = select_ranks(counts, keys, targets, "x", **select_options)
     return (stats.filter(F.col("n") > 0).select(col(label), "feature", "n")
             .join(chosen.select(col(label), "feature", F.col("x").alias("median")), keys))
@@ -178,8 +179,10 @@ def class_profile(df: DataFrame, label: str, features: Sequence[str],
 
     keys = [label, "feature"]
     stats = materialize(class_stats(df, label, features, classes))
-    counts = value_counts(class_cells(df, label, features, classes), keys)
-    chosen = select_ranks(counts, keys, median_ranks(stats, keys), "x", **select_options)
+    targets = median_ranks(stats, keys)
+    one_band = fits_one_band(targets, select_options.get("max_band", MAX_BAND))
+    counts = value_counts_for(class_cells(df, label, features, classes), keys, one_band)
+    chosen = select_ranks(counts, keys, targets, "x", **select_options)
     modes = mode_of_counts(counts, keys)
     return (stats
             .join(chosen.select(col(label), "feature", F.col("x").alias("median")), keys, "left")

@@ -33,6 +33,25 @@ SKETCH_ACCURACY = 10_000
 MAX_ROUNDS = 16
 
 
+def fits_one_band(targets: DataFrame, max_band: int = MAX_BAND) -> bool:
+    """True when no group of ``targets`` has more than ``max_band`` rows."""
+    return targets.filter(F.col("n") > max_band).isEmpty()
+
+
+def value_counts_for(values: DataFrame, keys: Sequence[str], one_band: bool,
+                     value: str = "x") -> DataFrame:
+    """``keys, value, n`` laid out for ranking.
+
+    When every group fits one band, the values are shuffled once by group
+    and counted and ranked in place (the window needs that layout anyway).
+    Otherwise the counts are combined map-side first, so a hot value or a
+    hot group is folded before the shuffle.
+    """
+    keyed = [col(k) for k in keys]
+    source = values.repartition(*keyed) if one_band else values
+    return source.groupBy(*keyed, F.col(value)).agg(F.count(F.lit(1)).alias("n"))
+
+
 def _in_band(value: str):
     return (F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi"))
 
@@ -50,7 +69,7 @@ def select_ranks(counts: DataFrame, keys: Sequence[str], targets: DataFrame,
     """
     keys = list(keys)
     group_rows = targets.select(*[col(k) for k in keys], "target", "k", "n")
-    if group_rows.filter(F.col("n") > max_band).isEmpty():
+    if fits_one_band(group_rows, max_band):
         whole = group_rows.select(*[col(k) for k in keys], "target", "k",
                                   F.lit(float("-inf")).alias("_lo"), F.lit(float("inf")).alias("_hi"),
                                   F.lit(0).cast("long").alias("_below"))
@@ -120,10 +139,15 @@ def _finish(counts: DataFrame, keys: list[str], bands: DataFrame, value: str,
     ranked = ranked.select(*[col(c) for c in band], value,
                            (F.col("_below") + F.col("_cum") - F.col(weight)).alias("_from"),
                            (F.col("_below") + F.col("_cum")).alias("_to"))
-    wanted = ranged.select(*[col(c) for c in band], "target", "k")
-    chosen = join_small(ranked, wanted, band).filter(
-        (F.col("_from") < F.col("k")) & (F.col("k") <= F.col("_to")))
-    return chosen.select(*[col(c) for c in group], value).unionByName(fixed)
+    # Each band's targets travel as one short array, so every ranked value
+    # meets its band once and keeps only the targets its rank range covers.
+    wanted = ranged.groupBy(*[col(c) for c in band]).agg(
+        F.collect_list(F.struct(F.col("target").alias("target"), F.col("k").alias("k"))).alias("_targets"))
+    hits = F.filter("_targets", lambda t: (F.col("_from") < t["k"]) & (t["k"] <= F.col("_to")))
+    chosen = (join_small(ranked, wanted, band)
+              .select(*[col(c) for c in keys], value, F.explode(hits).alias("_t"))
+              .select(*[col(c) for c in keys], F.col("_t.target").alias("target"), value))
+    return chosen.unionByName(fixed)
 
 
 def approx_quantiles(values: DataFrame, keys: Sequence[str], fractions: Sequence[float],
