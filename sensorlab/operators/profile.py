@@ -32,6 +32,13 @@ def class_filter(df: DataFrame, label: str, value: str) -> DataFrame:
     return df.filter(col(label) == F.lit(value))
 
 
+def feature_projection(df: DataFrame, label: str, features: Sequence[str] | None = None) -> DataFrame:
+    """The named feature columns, or every column but the label."""
+    if features is None:
+        return df.drop(label)
+    return df.select(*[col(f) for f in features])
+
+
 def class_slice(df: DataFrame, label: str, value: str) -> DataFrame:
     """The rows of one class with the label column dropped."""
     return class_filter(df, label, value).drop(label)

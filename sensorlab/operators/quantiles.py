@@ -74,6 +74,9 @@ def select_ranks(counts: DataFrame, keys: Sequence[str], targets: DataFrame,
                                   F.lit(float("-inf")).alias("_lo"), F.lit(float("inf")).alias("_hi"),
                                   F.lit(0).cast("long").alias("_below"))
         return _finish(counts, keys, whole, value, weight)
+    # Large groups are narrowed over several passes; the value counts are
+    # written once to the checkpoint folder so each pass reads them back.
+    counts = materialize(counts)
     bands = materialize(
         group_rows.select(*[col(k) for k in keys], "target", "k",
                           F.lit(float("-inf")).alias("_lo"), F.lit(float("inf")).alias("_hi"),

@@ -16,11 +16,14 @@ def report_write(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "er
     """Save ``df`` at ``path`` as Parquet or as CSV with a header row.
 
     CSV numbers are written with Spark's shortest round-trip double format,
-    so reading the folder back gives the same doubles.
+    so reading the folder back gives the same doubles; leading and trailing
+    blanks of names and texts are kept, as labels and headers may carry them.
     """
     writer = df.write.mode(mode)
     if fmt == "csv":
-        writer.option("header", True).option("emptyValue", "").csv(path)
+        (writer.option("header", True).option("emptyValue", "")
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+         .csv(path))
     else:
         writer.format(fmt).save(path)
 
