@@ -1,13 +1,18 @@
 """Idempotent upserts into Parquet tables partitioned by a key bucket.
 
 A kept table is partitioned by ``_bucket``, a hash of its key modulo a fixed
-bucket count.  An upsert reads only the buckets its updates touch (the
-bucket list prunes the partitions), merges old and new rows, stages the
-merged buckets as Parquet under the run folder, and rewrites exactly those
-buckets with dynamic partition overwrite.  Untouched buckets are never
-rewritten.  Re-running an upsert with the same input gives the same table,
-and a run stopped half-way is completed by running it again, because each
-rewritten bucket is computed from the old rows plus the full input.
+bucket count (choose it when the table is created, so that a bucket holds
+about a gigabyte; every later upsert must use the same count).  An upsert
+reads only the buckets its updates touch (the touched bucket numbers, at
+most the bucket count, filter the partition column, so the scan prunes the
+rest), merges old and new rows, stages the merged buckets as Parquet under
+the checkpoint folder, and rewrites exactly those buckets with dynamic
+partition overwrite.  The write uses the ``rebalance`` hint, so adaptive
+execution splits a bucket that holds a large share of the rows over several
+tasks.  Untouched buckets are never rewritten.  Re-running an upsert with
+the same input gives the same table, and a run stopped half-way is
+completed by running it again, because each rewritten bucket is computed
+from the old rows plus the full input.
 """
 
 from __future__ import annotations
@@ -19,7 +24,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlab.functions.columns import col
-from sensorlab.operators.joins import join_small
 from sensorlab.workspace import checkpoint_root, join_path
 
 BUCKET = "_bucket"
@@ -46,7 +50,7 @@ def _stage(spark: SparkSession, df: DataFrame) -> DataFrame:
 
 def _rewrite(spark: SparkSession, path: str, merged: DataFrame) -> DataFrame:
     staged = _stage(spark, merged)
-    (staged.repartition(BUCKET).write.mode("overwrite")
+    (staged.hint("rebalance", BUCKET).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
     return spark.read.parquet(path).drop(BUCKET)
 
@@ -54,9 +58,10 @@ def _rewrite(spark: SparkSession, path: str, merged: DataFrame) -> DataFrame:
 def _touched(spark: SparkSession, path: str, updates: DataFrame) -> tuple[DataFrame | None, DataFrame]:
     if not _exists(spark, path):
         return None, updates
-    buckets = updates.select(BUCKET).distinct()
-    old = spark.read.parquet(path)
-    return join_small(old, buckets, [BUCKET], small_rows=BUCKETS), updates
+    # At most one number per bucket, so the list is bounded by the bucket count.
+    touched = [r[0] for r in updates.select(BUCKET).distinct().collect()]
+    old = spark.read.parquet(path).filter(F.col(BUCKET).isin(touched))
+    return old, updates
 
 
 def upsert_latest(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[str],
