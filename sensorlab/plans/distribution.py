@@ -147,3 +147,22 @@ SELECT * FROM (SELECT 'min' AS extreme, * FROM complete ORDER BY {_SENSORS} LIMI
 PARTITION_TOTALS_SQL = ("SELECT count(*) AS n, " + ", ".join(
     f"coalesce(sum({_nan_to_null(s)}), 0.0) AS sum_{j}"
     for j, s in enumerate(_SENSOR_LIST)) + " FROM reactor_readings_big")
+
+
+BOX_PLOT_OUTLIERS_SQL = f"""
+WITH box AS ({BOX_PLOT_REPORT_SQL}),
+cells AS (
+  SELECT reading_id, status, feature, x FROM (
+    SELECT reading_id, status, {_SENSORS} FROM reactor_readings WHERE status IS NOT NULL)
+  UNPIVOT (x FOR feature IN ({_SENSORS}))
+  WHERE NOT isnan(x))
+SELECT c.reading_id, c.status, c.feature, c.x AS value,
+       CASE WHEN c.x < b.whisker_low THEN 'low' ELSE 'high' END AS side
+FROM cells c JOIN box b USING (status, feature)
+WHERE c.x < b.whisker_low OR c.x > b.whisker_high
+"""
+
+CORRELATION_MATRIX_SQL = (
+    f"WITH cells AS ({CORRELATION_REPORT_SQL}) SELECT feature_a AS feature, "
+    + ", ".join(f"max(r) FILTER (WHERE feature_b = '{b}') AS {b}" for b in _SENSOR_LIST)
+    + " FROM cells GROUP BY feature_a")

@@ -176,3 +176,9 @@ WHERE r <= 5
 CLASS_SLICE_SQL = f"""
 SELECT reading_id, {_SENSORS} FROM reactor_readings WHERE status = 'Abnormal'
 """
+
+CLASS_SUMMARY_BIG_SQL = f"""
+WITH cells AS ({_cells_sql("reactor_readings_big")})
+SELECT status, feature, count(x) AS n, avg(x) AS mean, min(x) AS min, max(x) AS max, var_pop(x) AS variance
+FROM cells GROUP BY status, feature HAVING count(x) > 0
+"""

@@ -93,3 +93,16 @@ SELECT * FROM t WHERE bad_label OR len(missing_features) > 0
 """
 
 BIG_READINGS_DEDUP_SQL = "SELECT DISTINCT * FROM reactor_readings_big"
+
+MISSING_VALUE_AUDIT_BIG_SQL = """
+SELECT column_name, n_nan, n_null FROM (
+  SELECT 'record_id' AS column_name, 0::BIGINT AS n_nan, count(*) FILTER (WHERE record_id IS NULL) AS n_null
+  FROM reactor_readings_big
+  UNION ALL SELECT 'unit_code', 0, count(*) FILTER (WHERE unit_code IS NULL) FROM reactor_readings_big
+  UNION ALL SELECT 'read_at', 0, count(*) FILTER (WHERE read_at IS NULL) FROM reactor_readings_big
+  UNION ALL SELECT 'status', 0, count(*) FILTER (WHERE status IS NULL) FROM reactor_readings_big
+  UNION ALL SELECT name, count(*) FILTER (WHERE isnan(x)), count(*) FILTER (WHERE x IS NULL)
+  FROM (SELECT * EXCLUDE (record_id, unit_code, read_at, status) FROM reactor_readings_big)
+       UNPIVOT INCLUDE NULLS (x FOR name IN (COLUMNS(*)))
+  GROUP BY name)
+"""

@@ -18,6 +18,9 @@ CASES = [
     (distribution.big_file_totals, distribution.BIG_FILE_TOTALS_SQL),
     (distribution.row_extremes, distribution.ROW_EXTREMES_SQL),
     (distribution.partition_totals, distribution.PARTITION_TOTALS_SQL),
+    (distribution.box_plot_outliers, distribution.BOX_PLOT_OUTLIERS_SQL),
+    (distribution.correlation_matrix, distribution.CORRELATION_MATRIX_SQL),
+    (quality.missing_value_audit_big, quality.MISSING_VALUE_AUDIT_BIG_SQL),
     (splitting.keyed_split, splitting.KEYED_SPLIT_SQL),
     (splitting.split_counts, splitting.SPLIT_COUNTS_SQL),
     (evaluation.prediction_outcomes, evaluation.PREDICTION_OUTCOMES_SQL),
