@@ -79,6 +79,10 @@ def accuracy(scored: DataFrame, by: Sequence[str] = ("model",), label: str = "la
 
 def orphans(preds: DataFrame, readings: DataFrame, key: str = "reading_id",
             model: str = "model") -> DataFrame:
-    """``key, model, n_rows`` for predictions whose reading does not exist."""
-    missing = preds.join(readings.select(col(key)).distinct(), key, "left_anti")
-    return missing.groupBy(col(key), col(model)).agg(F.count(F.lit(1)).alias("n_rows"))
+    """``key, model, n_rows`` for predictions whose reading does not exist.
+
+    Rows are counted per pair first, so copies and retries of a pair fold
+    map-side before the anti-join meets them.
+    """
+    counts = preds.groupBy(col(key), col(model)).agg(F.count(F.lit(1)).alias("n_rows"))
+    return counts.join(readings.select(col(key)).distinct(), key, "left_anti")

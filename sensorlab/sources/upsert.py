@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlab.functions.columns import col
+from sensorlab.operators.joins import join_small
 from sensorlab.workspace import checkpoint_root, join_path
 
 BUCKET = "_bucket"
@@ -90,8 +91,13 @@ def upsert_latest_group(spark: SparkSession, path: str, updates: DataFrame, grou
     """
     updates = updates.withColumn(BUCKET, bucket_of(group, buckets))
     old, new = _touched(spark, path, updates)
-    rows = new if old is None else old.unionByName(new.select(*old.columns))
+    if old is None:
+        rows = new
+    else:
+        # A version the updates carry again replaces its old rows, so a
+        # re-run neither doubles nor loses them.
+        resent = new.select(col(group), col(version)).distinct()
+        rows = join_small(old, resent, [group, version], "left_anti").unionByName(new.select(*old.columns))
     latest = rows.groupBy(col(group)).agg(F.max(col(version)).alias("_v"))
-    kept = rows.join(latest, [group]).filter(col(version) == F.col("_v")).drop("_v")
-    kept = kept.dropDuplicates()
+    kept = join_small(rows, latest, [group]).filter(col(version) == F.col("_v")).drop("_v")
     return _rewrite(spark, path, kept.select(*[col(c) for c in updates.columns]))
