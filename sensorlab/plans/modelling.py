@@ -67,19 +67,28 @@ def train_model(spark: SparkSession, tables_dir: str, name: str, model_dir: str
     test = rows.filter(F.col("split") == "test")
     store = join_path(checkpoint_root(spark), "sensorlab", "model_store",
                       _fingerprint(spark, tables_dir, name), name)
+    done = store + ".complete"
     if not refit and store in _loaded:
         model = _loaded[store]
-    elif not refit and path_exists(spark, join_path(store, "metadata")):
+    elif not refit and path_exists(spark, done):
         model = PipelineModel.load(store)
     else:
         model = models.fit(train, LABEL, features, models.estimator(name, len(features)))
         model.write().overwrite().save(store)
+        _mark(spark, done)
     _loaded[store] = model
     if model_dir is not None:
         model.write().overwrite().save(join_path(model_dir, name))
     return model, test
 
 
+def _mark(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file: the stored model next to it is whole."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(hpath, True).close()
+
+
 # Pipelines already loaded or fitted in this process, by model-store path.
 # The path names the training input, so an entry never goes stale.
 _loaded: dict[str, PipelineModel] = {}
