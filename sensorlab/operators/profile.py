@@ -73,11 +73,26 @@ def class_stats(df: DataFrame, label: str, features: Sequence[str],
                 classes: Sequence[str] = CLASSES) -> DataFrame:
     """``label, feature, n, mean, min, max, variance`` for every class and feature.
 
-    NULL and NaN are skipped; variance divides by n.  One row per class and
-    feature even when the class has no values (n is 0, the rest NULL).
+    NULL and NaN are skipped; variance divides by n.  The moments are one
+    aggregate grouped by class: each task folds its rows into one partial
+    row per class before the shuffle.  A class or feature without values
+    still gets its row (n is 0, the rest NULL): the result is laid over a
+    class-by-feature skeleton whose size is fixed by the arguments.
     """
-    wide = df.filter(in_classes(col(label), classes)).agg(*class_stats_aggregates(label, features, classes))
-    return class_stats_rows(wide, label, features, classes)
+    aggs = []
+    for j, f in enumerate(features):
+        x = clean(f)
+        aggs += [F.count(x).alias(f"n_{j}"), F.avg(x).alias(f"mean_{j}"), F.min(x).alias(f"min_{j}"),
+                 F.max(x).alias(f"max_{j}"), F.var_pop(x).alias(f"variance_{j}")]
+    grouped = df.filter(in_classes(col(label), classes)).groupBy(col(label)).agg(*aggs)
+    cells = F.array(*[F.struct(F.lit(f).alias("feature"), *[F.col(f"{s}_{j}").alias(s) for s in STATISTICS])
+                      for j, f in enumerate(features)])
+    long = grouped.select(col(label), F.inline(cells))
+    skeleton = df.sparkSession.range(1).select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias(label), F.lit(f).alias("feature")) for c in classes for f in features])))
+    out = skeleton.join(F.broadcast(long), [label, "feature"], "left")
+    return out.select(col(label), "feature", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
+                      *[F.col(s) for s in STATISTICS[1:]])
 
 
 def class_summary(df: DataFrame, label: str, features: Sequence[str],
