@@ -166,3 +166,28 @@ CORRELATION_MATRIX_SQL = (
     f"WITH cells AS ({CORRELATION_REPORT_SQL}) SELECT feature_a AS feature, "
     + ", ".join(f"max(r) FILTER (WHERE feature_b = '{b}') AS {b}" for b in _SENSOR_LIST)
     + " FROM cells GROUP BY feature_a")
+
+
+def unit_monthly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per reactor unit and calendar month: count, mean and variance of every sensor.
+
+    Repeated records count once.  A unit whose means or variances move
+    from month to month is drifting or failing.
+    """
+    from sensorlab.operators.drift import unit_period_profile
+
+    features = tables.sensor_columns(spark, tables_dir)
+    records = tables.distinct_readings(tables.big_readings(spark, tables_dir), "record_id")
+    return unit_period_profile(records, "unit_code", "read_at", features)
+
+
+UNIT_MONTHLY_PROFILE_SQL = f"""
+WITH r AS (SELECT DISTINCT * FROM reactor_readings_big),
+cells AS (
+  SELECT unit_code, date_trunc('month', read_at AT TIME ZONE 'UTC') AS period_start, feature,
+         CASE WHEN isnan(x) THEN NULL ELSE x END AS x
+  FROM (SELECT unit_code, read_at, {_SENSORS} FROM r)
+  UNPIVOT INCLUDE NULLS (x FOR feature IN ({_SENSORS})))
+SELECT unit_code, period_start, feature, count(x) AS n, avg(x) AS mean, var_pop(x) AS variance
+FROM cells GROUP BY unit_code, period_start, feature
+"""

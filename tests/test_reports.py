@@ -19,6 +19,7 @@ CASES = [
     (distribution.row_extremes, distribution.ROW_EXTREMES_SQL),
     (distribution.partition_totals, distribution.PARTITION_TOTALS_SQL),
     (distribution.box_plot_outliers, distribution.BOX_PLOT_OUTLIERS_SQL),
+    (distribution.unit_monthly_profile, distribution.UNIT_MONTHLY_PROFILE_SQL),
     (distribution.correlation_matrix, distribution.CORRELATION_MATRIX_SQL),
     (quality.missing_value_audit_big, quality.MISSING_VALUE_AUDIT_BIG_SQL),
     (splitting.keyed_split, splitting.KEYED_SPLIT_SQL),
