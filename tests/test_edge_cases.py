@@ -152,3 +152,23 @@ def test_projection_and_slice(spark):
     assert profile.feature_projection(df, "status").columns == NAMES
     assert profile.feature_projection(df, "status", NAMES[:1]).columns == NAMES[:1]
     assert profile.class_slice(df, "status", "Abnormal").count() == 2
+
+
+@pytest.mark.parametrize("max_band", [2, 9, 40])
+def test_banded_quartiles_match_numpy(spark, max_band):
+    """Small bands force refinement rounds with six rank targets per group."""
+    import numpy as np
+
+    rng = np.random.default_rng(11)
+    values = np.concatenate([np.round(rng.gamma(2.0, 3.0, 600), 1), np.zeros(150), [250.0, 400.0]])
+    rows = [("Normal" if i % 4 else "Abnormal", float(v)) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "status string, x double")
+    got = {r["status"]: r for r in
+           distribution.box_stats(df, "status", ["x"], max_band=max_band, buckets=4).collect()}
+    for cls in ("Normal", "Abnormal"):
+        xs = np.array([v for s, v in rows if s == cls])
+        q1, med, q3 = np.quantile(xs, [0.25, 0.5, 0.75])
+        assert got[cls]["q1"] == pytest.approx(q1) and got[cls]["median"] == pytest.approx(med)
+        assert got[cls]["q3"] == pytest.approx(q3)
+        lf, hf = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+        assert got[cls]["n_outliers"] == int(((xs < lf) | (xs > hf)).sum())
