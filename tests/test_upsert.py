@@ -59,6 +59,7 @@ def test_readings_merge_replaces_a_redelivered_file(spark):
     t1, t2 = dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 2)
     schema = "file_name string, received_at timestamp, line_no long, line string"
 
+    # A made-up file delivered twice; the second delivery corrects it.
     def rows(t, body):
         return [("f.csv", t, 1, "status,a,b")] + [("f.csv", t, i + 2, line) for i, line in enumerate(body)]
 
