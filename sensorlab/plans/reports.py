@@ -1,6 +1,6 @@
 """Report jobs: the per-class statistics table, its CSV export and the whole run.
 
-The whole run mirrors the original analysis script end to end: load the
+The whole run is the complete analysis as one job: load the
 labelled readings, audit missing values, then write the per-class
 statistics table, the box-plot numbers, the correlation cells, the split
 counts and the model comparison, each as a table of its own.
