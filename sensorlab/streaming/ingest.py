@@ -1,9 +1,11 @@
 """Streaming ingest of delivered CSV lines.
 
 Lines may arrive before their delivery's header line.  A stateful step
-keyed by delivery keeps the header once it has arrived, and the lines that
-came before it; each line leaves the step paired with its header as soon
-as both are known.  Parsing then uses the same column expressions as the
+keyed by delivery keeps the header once it has arrived (a value state) and
+the lines that came before it (a list state, appended to without rewriting
+what is already there); each line leaves the step paired with its header as
+soon as both are known, and the waiting list is cleared.  The list state
+lives in the RocksDB state store, which the job selects for its own query.  Parsing then uses the same column expressions as the
 batch ingest.  Accepted and rejected lines are written per micro-batch to
 one folder per batch of the readings and quarantine tables; a replayed
 batch rewrites its own folders, so every line lands exactly once.
@@ -11,46 +13,58 @@ batch rewrites its own folders, so every line lands exactly once.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from sensorlab.functions.text import drop_bom, drop_trailing_cr
 from sensorlab.sources import delivered_csv as csv
 from sensorlab.sources import tables
-from sensorlab.streaming.runner import path_exists, read_stream, run_available
+from sensorlab.streaming.runner import path_exists, read_stream, run_available, state_store
 from sensorlab.workspace import join_path, run_dir
 from sensorlab.functions.shipping import ship_by_value
 
 ship_by_value(__name__)
 
 PAIRED_SCHEMA = "file_name string, received_at timestamp, line_no long, line string, header_line string"
-HEADER_STATE = "header_line string, pending string"
-
-
-def pair_with_header(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit each data line with its delivery's header line once the header is known."""
-    file_name, received_at = key
-    header, pending = (state.get if state.exists else (None, None))
-    waiting = json.loads(pending) if pending else []
-    for batch in batches:
-        firsts = batch[batch["line_no"] == 1]
-        if header is None and not firsts.empty:
-            header = str(firsts["line"].iloc[0])
-        body = batch[batch["line_no"] > 1]
-        waiting.extend([int(n), str(t)] for n, t in zip(body["line_no"], body["line"]))
-    if header is None:
-        state.update((None, json.dumps(waiting)))
-        return
-    state.update((header, None))
-    if waiting:
-        yield pd.DataFrame({"file_name": file_name, "received_at": received_at,
-                            "line_no": [n for n, _ in waiting], "line": [t for _, t in waiting],
-                            "header_line": header})
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+class HeaderPairing(StatefulProcessor):
+    """Pair each data line of a delivery with the delivery's header line."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.header = handle.getValueState("header", "line string")
+        self.waiting = handle.getListState("waiting", "line_no long, line string")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        file_name, received_at = key
+        header = self.header.get()[0] if self.header.exists() else None
+        body = []
+        for batch in rows:
+            firsts = batch[batch["line_no"] == 1]
+            if header is None and not firsts.empty:
+                header = str(firsts["line"].iloc[0])
+                self.header.update((header,))
+            data = batch[batch["line_no"] > 1]
+            body.extend((int(n), str(t)) for n, t in zip(data["line_no"], data["line"]))
+        if header is None:
+            if body:
+                self.waiting.appendList(body)
+            return
+        if self.waiting.exists():
+            body = [(int(n), str(t)) for n, t in self.waiting.get()] + body
+            self.waiting.clear()
+        if body:
+            yield pd.DataFrame({"file_name": file_name, "received_at": received_at,
+                                "line_no": [n for n, _ in body], "line": [t for _, t in body],
+                                "header_line": header})
+
+    def close(self) -> None:
+        pass
 
 
 def stream_readings_ingest(spark: SparkSession, tables_dir: str, folder: str | None = None,
@@ -61,8 +75,7 @@ def stream_readings_ingest(spark: SparkSession, tables_dir: str, folder: str | N
     good_path, bad_path = join_path(folder, "readings"), join_path(folder, "quarantine")
     lines = read_stream(spark, tables_dir, tables.READING_FILES, max_files_per_trigger)
     paired = (lines.select(*csv.DELIVERY, "line_no", "line").groupBy(*csv.DELIVERY)
-              .applyInPandasWithState(pair_with_header, PAIRED_SCHEMA, HEADER_STATE, "append",
-                                      GroupStateTimeout.NoTimeout))
+              .transformWithStateInPandas(HeaderPairing(), PAIRED_SCHEMA, "Append", "None"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("header_text", drop_bom(drop_trailing_cr(F.col("header_line"))))
@@ -73,7 +86,9 @@ def stream_readings_ingest(spark: SparkSession, tables_dir: str, folder: str | N
         finally:
             parsed.unpersist()
 
-    run_available(paired.writeStream.outputMode("append").foreachBatch(publish), join_path(folder, "checkpoint"))
+    with state_store(spark, ROCKSDB):
+        run_available(paired.writeStream.outputMode("append").foreachBatch(publish),
+                      join_path(folder, "checkpoint"))
     names = ["file_name", "received_at", "line_no", "status", *features]
     if not path_exists(spark, good_path):
         empty = csv.accepted(csv.parse_lines(tables.reading_files(spark, tables_dir).limit(0), features), features)

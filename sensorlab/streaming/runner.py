@@ -12,6 +12,7 @@ that a replayed micro-batch replaces its own output instead of adding to it.
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -55,6 +56,25 @@ def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
         raise RuntimeError(f"streaming query failed: {error}")
 
 
+@contextmanager
+def state_store(spark: SparkSession, provider: str):
+    """Use ``provider`` for the state of queries started inside the block.
+
+    A query records its provider in its checkpoint when it starts, so the
+    session's own setting is restored as soon as the block ends.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, provider)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
