@@ -172,3 +172,20 @@ def test_banded_quartiles_match_numpy(spark, max_band):
         assert got[cls]["q3"] == pytest.approx(q3)
         lf, hf = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
         assert got[cls]["n_outliers"] == int(((xs < lf) | (xs > hf)).sum())
+
+
+def test_random_split_is_disjoint_and_complete(spark):
+    df = spark.range(300).withColumnRenamed("id", "reading_id")
+    train, test = split.random_split(df)
+    a = {r[0] for r in train.collect()}
+    b = {r[0] for r in test.collect()}
+    assert not a & b and len(a | b) == 300 and 150 < len(a) < 260
+
+
+def test_stats_union_aligns_by_name(spark):
+    from sensorlab.operators.reshape import stats_union
+
+    one = spark.createDataFrame([("Normal", "mean", 1.0, 2.0)], "status string, statistic string, a double, b double")
+    two = spark.createDataFrame([(3.0, "var", "Normal", 4.0)], "b double, statistic string, status string, a double")
+    rows = {r["statistic"]: (r["a"], r["b"]) for r in stats_union(one, two).collect()}
+    assert rows == {"mean": (1.0, 2.0), "var": (4.0, 3.0)}
