@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 # A decimal number with optional sign, fraction and exponent: 12, -3.5,
 # .25, 4., 1.2345e+01.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # An optional sign and digits only.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 NAN_TEXT = "NaN"
 BYTE_ORDER_MARK = "\ufeff"
 
