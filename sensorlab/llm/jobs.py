@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlab.llm import byte_bpe, line_dedup, packing
+from sensorlab.llm import (byte_bpe, embedding_duplicates, language_model, line_dedup, line_quality, near_duplicates,
+                           packing, quality_rules, toxicity)
 
 END_ID = 1
 SEQUENCE_LENGTH = 2048
@@ -48,3 +49,47 @@ def byte_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     encoded = byte_bpe.encode_documents(read(spark, tables_dir, "documents"), vocabulary)
     return byte_bpe.decode_documents(encoded, vocabulary).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 80 percent of their word pairs."""
+    return near_duplicates.near_duplicates(read(spark, tables_dir, "documents"), width=2, percent=80)
+
+
+def quality_rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's counts and its verdict by the rules of its language and source."""
+    judged = quality_rules.apply_quality_rules(read(spark, tables_dir, "documents"), ["doc_id"])
+    return judged.select("doc.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         "base_failed", "kept")
+
+
+def fold(folds: int) -> Column:
+    """The part of the documents that a document is in, by the checksum of its id."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's quality by the line model, fitted without the documents of part 1 of 3."""
+    docs, labels = read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels")
+    model = line_quality.fit_quality(docs, labels.where(fold(3) != 1))
+    return line_quality.score_quality(docs, model).select(
+        "doc_id", (fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's toxicity by its worst passage, fitted without the documents of part 2 of 4."""
+    docs, labels = read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels")
+    model = toxicity.fit_toxicity(docs, labels.where(fold(4) != 2))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", (fold(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of vectors of one label with a cosine of at least 0.93."""
+    return embedding_duplicates.embedding_duplicates(read(spark, tables_dir, "embeddings"), cosine=0.93)
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's pseudo-likelihood by a network trained on all documents."""
+    docs = read(spark, tables_dir, "documents")
+    return language_model.score_documents(docs, language_model.fit_language_model(docs))
