@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text that a task works on at a time (one document at least).
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 8 << 20
 
 
 def slices(batches: Iterator[pa.RecordBatch], text: str = "text",

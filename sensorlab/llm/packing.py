@@ -13,10 +13,12 @@ from __future__ import annotations
 import heapq
 import os
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,7 +27,7 @@ from sensorlab.llm.batches import gather, slices, split_words
 from sensorlab.workspace import join_path, run_dir
 
 #: Encoded words that a task remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 600_000
 
 
 class WordTokenizer:
@@ -37,20 +39,26 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self.known: dict[str, np.ndarray] = {}
+        self.known: dict[str, bytes] = {}
+
+    def _learn(self, words: Iterable[str]) -> None:
+        new = [w for w in dict.fromkeys(words) if w not in self.known]
+        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        self.known.update((w, array("I", f.ids).tobytes()) for w, f in zip(new, found))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and the offsets of each text's ids among them."""
-        codes, offsets, words = split_words(texts)
+        codes, offsets, words = split_words(pc.ascii_lower(texts))
         if len(self.known) > REMEMBERED:
             self.known = {}
         words = words.to_pylist()
-        new = [w for w in words if w not in self.known]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, np.uint32)
-        ids = [self.known[w] for w in words]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.concatenate([np.empty(0, np.uint32), *ids])
+        # A mark after letters is a token of its own, so the word is looked up without it.
+        marked = {w: (w[:-1], w[-1]) for w in words if w[-1] in ".,!?;:" and w[:-1].isalpha() and w not in self.known}
+        self._learn(part for w in words if w not in self.known for part in marked.get(w, (w,)))
+        known = self.known
+        ids = [known[w] if w in known else known[marked[w][0]] + known[marked[w][1]] for w in words]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        flat = np.frombuffer(b"".join(ids), np.uint32)
         ends = np.concatenate([[0], np.cumsum(sizes[codes])])
         return gather(flat, (np.cumsum(sizes) - sizes)[codes], sizes[codes]), ends[offsets]
 
