@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlab.functions.columns import col, long_form
-from sensorlab.operators.joins import join_small
 from sensorlab.operators.quantiles import MAX_BAND, SKETCH_ACCURACY, fits_one_band, select_ranks, value_counts_for
 from sensorlab.workspace import materialize
 
@@ -85,7 +84,7 @@ def whiskers(cells: DataFrame, quartiles: DataFrame, keys: Sequence[str],
     keys = list(keys)
     fenced = materialize(_fences(quartiles, whis))
     x = F.col("x")
-    joined = join_small(cells, fenced.select(*[col(k) for k in keys], "_low_fence", "_high_fence"), keys)
+    joined = cells.join(fenced.select(*[col(k) for k in keys], "_low_fence", "_high_fence"), keys)
     ends = joined.groupBy(*[col(k) for k in keys]).agg(
         F.min(F.when(x >= F.col("_low_fence"), x)).alias("_wl"),
         F.max(F.when(x <= F.col("_high_fence"), x)).alias("_wh"),
@@ -120,6 +119,6 @@ def box_outliers(df: DataFrame, key: str, label: str, features: Sequence[str],
     cells = box_cells(df, label, features, ids=[key])
     ends = stats.select(*[col(k) for k in keys], "whisker_low", "whisker_high")
     x = F.col("x")
-    beyond = join_small(cells, ends, keys).filter((x < F.col("whisker_low")) | (x > F.col("whisker_high")))
+    beyond = cells.join(ends, keys).filter((x < F.col("whisker_low")) | (x > F.col("whisker_high")))
     return beyond.select(col(key), col(label), "feature", x.alias("value"),
                          F.when(x < F.col("whisker_low"), F.lit("low")).otherwise(F.lit("high")).alias("side"))

@@ -26,10 +26,9 @@ def latest_predictions(preds: DataFrame, key: str = "reading_id", model: str = "
     Rows equal in key, model and time are copies, so the pick is unique; a
     NULL prediction is kept when it is the latest.
     """
-    latest = F.max(F.struct(col(scored_at).alias("t"), col(prediction).alias("p")))
-    return (preds.groupBy(col(key), col(model)).agg(latest.alias("_l"))
-            .select(col(key), col(model), F.col("_l.p").alias(prediction),
-                    F.col("_l.t").alias(scored_at)))
+    # A plain value and time aggregate in hash maps; a struct of both would be sorted.
+    return preds.groupBy(col(key), col(model)).agg(
+        F.max_by(col(prediction), col(scored_at)).alias(prediction), F.max(col(scored_at)).alias(scored_at))
 
 
 def outcome(label: Column, prediction: Column, positive: float = 1.0) -> Column:

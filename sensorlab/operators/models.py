@@ -27,9 +27,6 @@ from sensorlab.operators import evaluation
 
 SEED = 26
 MODEL_NAMES = ("decision_tree", "linear_svm", "neural_net")
-# Training rows per partition: a dozen doubles per row keeps a partition
-# near 100 MB, and iterative optimisers pay one task per partition per step.
-ROWS_PER_PARTITION = 1_000_000
 
 
 def feature_array(features: Sequence[str]):
@@ -102,31 +99,13 @@ def fit(train: DataFrame, label: str, features: Sequence[str], classifier,
     stages = [VectorAssembler(inputCols=[quoted(f) for f in features], outputCol="features"),
               label_indexer(label, "label", order),
               classifier.setFeaturesCol("features").setLabelCol("label")]
-    rows = right_sized(train).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return Pipeline(stages=stages).fit(rows)
     finally:
         rows.unpersist()
 
 
-def right_sized(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """``df`` with about ``rows_per_partition`` rows per partition.
-
-    Iterative fits launch one job per optimiser step, so a small training
-    set spread over many partitions pays task overhead on every step, and a
-    large one needs enough partitions to use the cluster.
-    """
-    import math
-
-    n = df.count()
-    want = max(1, math.ceil(n / rows_per_partition))
-    # Adaptive execution does not coalesce the partitions of a persisted
-    # plan, so the partition count is set explicitly before persisting.
-    if want == 1:
-        return df.coalesce(1)
-    return df.repartition(want)
-
-
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Apply a fitted pipeline; adds ``features``, ``label`` and ``prediction``."""
     return model.transform(rows)
@@ -150,7 +129,7 @@ def predict_only(model: PipelineModel, rows: DataFrame) -> DataFrame:
 def comparison(scored: DataFrame) -> DataFrame:
     """``model, n_test, error_rate, sensitivity, specificity`` from stacked test predictions."""
     counts = evaluation.confusion_counts(scored)
-    acc = evaluation.accuracy(scored)
-    rates = evaluation.rates(counts)
-    return (acc.join(rates, "model")
-            .select("model", F.col("n").alias("n_test"), "error_rate", "sensitivity", "specificity"))
+    wrong = F.col("fp") + F.col("fn")
+    total = wrong + F.col("tp") + F.col("tn")
+    return evaluation.rates(counts.withColumns({"n_test": total, "error_rate": F.try_divide(wrong, total)}),
+                            by=("model", "n_test", "error_rate"))

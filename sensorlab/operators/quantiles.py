@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlab.functions.columns import col
-from sensorlab.operators.joins import join_small
 from sensorlab.workspace import materialize
 
 MAX_BAND = 2_000_000
@@ -97,7 +96,7 @@ def _narrow(counts: DataFrame, keys: list[str], wide: DataFrame, value: str, wei
             buckets: int, accuracy: int) -> DataFrame:
     """One refinement round for the targets whose band is still large."""
     group = keys + ["target"]
-    inside = join_small(counts, wide.drop("_size"), keys).filter(_in_band(value))
+    inside = counts.join(wide.drop("_size"), keys).filter(_in_band(value))
     fractions = [i / buckets for i in range(1, buckets)]
     sketch = materialize(
         inside.groupBy(*[col(c) for c in group]).agg(
@@ -109,7 +108,7 @@ def _narrow(counts: DataFrame, keys: list[str], wide: DataFrame, value: str, wei
     sketch = sketch.select(*[col(c) for c in group],
                            F.array_sort(F.array_union("_cuts_q", even)).alias("_cuts"))
     x = F.col(value)
-    bucketed = (join_small(inside, sketch, group)
+    bucketed = (inside.join(sketch, group)
                 .withColumn("_bucket", F.size(F.filter("_cuts", lambda c: c < x))))
     hist = bucketed.groupBy(*[col(c) for c in group], "_bucket", "k", "_below").agg(
         F.sum(weight).alias("_cnt"), F.count(F.lit(1)).alias("_distinct"),
@@ -135,7 +134,7 @@ def _finish(counts: DataFrame, keys: list[str], bands: DataFrame, value: str,
     # Targets that share a band (every target of a small group does) share
     # one ranking of it.
     distinct_bands = ranged.select(*[col(c) for c in band]).distinct()
-    inside = join_small(counts, distinct_bands, keys).filter(_in_band(value))
+    inside = counts.join(distinct_bands, keys).filter(_in_band(value))
     w = Window.partitionBy(*[col(c) for c in band]).orderBy(value)
     ranked = inside.withColumn(
         "_cum", F.sum(weight).over(w.rowsBetween(Window.unboundedPreceding, 0)))
@@ -147,7 +146,7 @@ def _finish(counts: DataFrame, keys: list[str], bands: DataFrame, value: str,
     wanted = ranged.groupBy(*[col(c) for c in band]).agg(
         F.collect_list(F.struct(F.col("target").alias("target"), F.col("k").alias("k"))).alias("_targets"))
     hits = F.filter("_targets", lambda t: (F.col("_from") < t["k"]) & (t["k"] <= F.col("_to")))
-    chosen = (join_small(ranked, wanted, band)
+    chosen = (ranked.join(wanted, band)
               .select(*[col(c) for c in keys], value, F.explode(hits).alias("_t"))
               .select(*[col(c) for c in keys], F.col("_t.target").alias("target"), value))
     return chosen.unionByName(fixed)

@@ -71,12 +71,6 @@ def row_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return totals.row_extremes(tables.big_readings(spark, tables_dir), features)
 
 
-def partition_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Row count and per-sensor sums of the large file by per-partition folding."""
-    features = tables.sensor_columns(spark, tables_dir)
-    return totals.partition_sums(tables.big_readings(spark, tables_dir), features)
-
-
 _SENSOR_LIST = ["power_range_sensor_1", "power_range_sensor_2", "power_range_sensor_3",
                 "power_range_sensor_4", "pressure_sensor_1", "pressure_sensor_2",
                 "pressure_sensor_3", "pressure_sensor_4", "vibration_sensor_1",
@@ -144,11 +138,6 @@ UNION ALL
 SELECT * FROM (SELECT 'min' AS extreme, * FROM complete ORDER BY {_SENSORS} LIMIT 1)
 """
 
-PARTITION_TOTALS_SQL = ("SELECT count(*) AS n, " + ", ".join(
-    f"coalesce(sum({_nan_to_null(s)}), 0.0) AS sum_{j}"
-    for j, s in enumerate(_SENSOR_LIST)) + " FROM reactor_readings_big")
-
-
 BOX_PLOT_OUTLIERS_SQL = f"""
 WITH box AS ({BOX_PLOT_REPORT_SQL}),
 cells AS (

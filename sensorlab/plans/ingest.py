@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sensorlab.sources import delivered_csv as csv
 from sensorlab.sources import tables
 from sensorlab.sources.sinks import written
-from sensorlab.sources.upsert import upsert_latest_group
+from sensorlab.sources.upsert import BUCKETS, upsert_latest_group
 from sensorlab.workspace import join_path, run_dir
 
 
@@ -42,12 +42,13 @@ def ingest_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def readings_file_merge(spark: SparkSession, tables_dir: str, table_path: str | None = None,
-                        quarantine_path: str | None = None) -> DataFrame:
+                        quarantine_path: str | None = None, buckets: int = BUCKETS) -> DataFrame:
     """Upsert each file's latest delivery into the readings table, replacing older deliveries.
 
     Running it again over the same or more deliveries gives the table the
     whole input defines; rejected lines of the kept deliveries go to the
-    quarantine table.
+    quarantine table.  ``buckets`` fixes how both tables are partitioned; keep
+    it for every later run.
     """
     features = tables.sensor_columns(spark, tables_dir)
     folder = run_dir(spark, "readings_file_merge")
@@ -55,9 +56,10 @@ def readings_file_merge(spark: SparkSession, tables_dir: str, table_path: str |
     qpath = quarantine_path if quarantine_path is not None else join_path(folder, "quarantine")
     lines = csv.latest_deliveries(tables.reading_files(spark, tables_dir))
     parsed = csv.parse_lines(lines, features).persist(StorageLevel.MEMORY_AND_DISK)
+    key = ("file_name", "received_at")
     try:
-        upsert_latest_group(spark, qpath, csv.rejected(parsed), "file_name", "received_at")
-        return upsert_latest_group(spark, path, csv.accepted(parsed, features), "file_name", "received_at")
+        upsert_latest_group(spark, qpath, csv.rejected(parsed), *key, lines, buckets)
+        return upsert_latest_group(spark, path, csv.accepted(parsed, features), *key, lines, buckets)
     finally:
         parsed.unpersist()
 

@@ -33,65 +33,17 @@ def feature_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.select("reading_id", models.feature_array(features).alias("features"))
 
 
-def _fingerprint(spark: SparkSession, tables_dir: str, name: str) -> str:
-    """Identity of a model's training input: the table files' paths, sizes and times."""
-    import hashlib
-
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    params = models.estimator(name, 12).extractParamMap()
-    parts = [name, repr(sorted((p.name, repr(v)) for p, v in params.items()))]
-    for table in (tables.READINGS, tables.CHANNELS):
-        path = jvm.org.apache.hadoop.fs.Path(tables.table_path(tables_dir, table))
-        fs = path.getFileSystem(conf)
-        for status in fs.listStatus(path):
-            parts.append(f"{status.getPath().toString()}:{status.getLen()}:{status.getModificationTime()}")
-    return hashlib.sha256("|".join(parts).encode()).hexdigest()[:24]
-
-
-def train_model(spark: SparkSession, tables_dir: str, name: str, model_dir: str | None = None,
-                refit: bool = False) -> tuple[PipelineModel, DataFrame]:
+def train_model(spark: SparkSession, tables_dir: str, name: str,
+                model_dir: str | None = None) -> tuple[PipelineModel, DataFrame]:
     """The named model fitted on the usable training readings, and the usable test readings.
 
-    Fitted pipelines are kept in a model store under the checkpoint folder,
-    keyed by the training tables' files and the estimator's parameters: a
-    later job over the same training rows loads the kept model instead of
-    fitting it again (``refit`` forces a new fit).  A copy is also saved
-    under ``model_dir`` when given.
+    The fitted pipeline is saved under ``model_dir`` when given.
     """
-    from sensorlab.streaming.runner import path_exists
-    from sensorlab.workspace import checkpoint_root
-
     rows, features = usable_split(spark, tables_dir)
-    train = rows.filter(F.col("split") == "train")
-    test = rows.filter(F.col("split") == "test")
-    store = join_path(checkpoint_root(spark), "sensorlab", "model_store",
-                      _fingerprint(spark, tables_dir, name), name)
-    done = store + ".complete"
-    if not refit and store in _loaded:
-        model = _loaded[store]
-    elif not refit and path_exists(spark, done):
-        model = PipelineModel.load(store)
-    else:
-        model = models.fit(train, LABEL, features, models.estimator(name, len(features)))
-        model.write().overwrite().save(store)
-        _mark(spark, done)
-    _loaded[store] = model
+    model = models.fit(rows.filter(F.col("split") == "train"), LABEL, features, models.estimator(name, len(features)))
     if model_dir is not None:
         model.write().overwrite().save(join_path(model_dir, name))
-    return model, test
-
-
-def _mark(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file: the stored model next to it is whole."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(hpath, True).close()
-
-
-# Pipelines already loaded or fitted in this process, by model-store path.
-# The path names the training input, so an entry never goes stale.
-_loaded: dict[str, PipelineModel] = {}
+    return model, rows.filter(F.col("split") == "test")
 
 
 def _classifier(spark: SparkSession, tables_dir: str, name: str, model_dir: str | None) -> DataFrame:

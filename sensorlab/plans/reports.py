@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from sensorlab.operators import correlation, distribution, models, profile, quality, reshape, split
 from sensorlab.plans import modelling
 from sensorlab.sources import tables
+from sensorlab.sources.csv_files import csv_scan
 from sensorlab.sources.sinks import report_write, written
 from sensorlab.workspace import join_path, run_dir
 
@@ -51,7 +52,7 @@ def statistics_csv_export(spark: SparkSession, tables_dir: str, out_dir: str | N
     folder = out_dir if out_dir is not None else run_dir(spark, "statistics_csv_export")
     path = join_path(folder, "statistics_csv")
     report_write(statistics_table(spark, tables_dir).coalesce(1), path, fmt="csv")
-    return (spark.read.option("header", True).schema(statistics_schema(features)).csv(path))
+    return csv_scan(spark, path, statistics_schema(features))
 
 
 def reactor_analysis_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from sensorlab.functions.columns import col
 from sensorlab.functions.text import (INTEGER_PATTERN, NAN_TEXT, drop_bom, drop_trailing_cr, is_number,
                                       parse_sensor, split_fields, unquote)
-from sensorlab.operators.joins import join_small
 
 DELIVERY = ["file_name", "received_at"]
 LABEL = "status"
@@ -44,7 +43,7 @@ def headers(lines: DataFrame) -> DataFrame:
 def data_lines(lines: DataFrame) -> DataFrame:
     """Data lines of every delivery with their header, repeated headers and blanks skipped."""
     body = lines.filter(F.col("line_no") > 1)
-    joined = join_small(body, headers(lines), DELIVERY)
+    joined = body.join(headers(lines), DELIVERY)
     return skip_non_data(joined)
 
 
@@ -108,7 +107,7 @@ def rejected(parsed: DataFrame) -> DataFrame:
 def latest_deliveries(lines: DataFrame) -> DataFrame:
     """Only the lines of each file's latest delivery."""
     latest = lines.groupBy("file_name").agg(F.max("received_at").alias("_latest"))
-    kept = join_small(lines, latest, ["file_name"])
+    kept = lines.join(latest, ["file_name"])
     return kept.filter(F.col("received_at") == F.col("_latest")).drop("_latest")
 
 

@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlab.functions.columns import col
-from sensorlab.operators.joins import join_small
 from sensorlab.workspace import checkpoint_root, join_path
 
 BUCKET = "_bucket"
@@ -49,11 +48,15 @@ def _stage(spark: SparkSession, df: DataFrame) -> DataFrame:
     return spark.read.parquet(stage)
 
 
-def _rewrite(spark: SparkSession, path: str, merged: DataFrame) -> DataFrame:
+def _rewrite(spark: SparkSession, path: str, merged: DataFrame, touched: Sequence[int] = ()) -> DataFrame:
     staged = _stage(spark, merged)
     (staged.hint("rebalance", BUCKET).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
-    return spark.read.parquet(path).drop(BUCKET)
+    # A dynamic overwrite leaves a bucket alone that has no rows left; it is overwritten by itself.
+    filled = {r[0] for r in staged.select(BUCKET).distinct().collect()} if touched else set()
+    for bucket in sorted(set(touched) - filled):
+        staged.drop(BUCKET).limit(0).write.mode("overwrite").parquet(join_path(path, f"{BUCKET}={bucket}"))
+    return spark.read.schema(staged.schema).parquet(path).drop(BUCKET)
 
 
 def _touched(spark: SparkSession, path: str, updates: DataFrame) -> tuple[DataFrame | None, DataFrame]:
@@ -82,22 +85,28 @@ def upsert_latest(spark: SparkSession, path: str, updates: DataFrame, keys: Sequ
 
 
 def upsert_latest_group(spark: SparkSession, path: str, updates: DataFrame, group: str,
-                        version: str, buckets: int = BUCKETS) -> DataFrame:
+                        version: str, versions: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     """Keep, per ``group``, all rows of the greatest ``version`` among old and new rows.
 
-    Used to replace a file's rows when the file is delivered again.  The
-    latest version per group is an aggregate joined back to the rows, so a
-    group with very many rows never sits in one window partition.
+    Used to replace a file's rows when the file is delivered again.
+    ``versions`` lists every group of the input with its version, also those
+    without rows in ``updates``: their older rows go too.  The latest version
+    per group is an aggregate joined back to the rows, so a group with very
+    many rows never sits in one window partition.
     """
     updates = updates.withColumn(BUCKET, bucket_of(group, buckets))
-    old, new = _touched(spark, path, updates)
-    if old is None:
-        rows = new
-    else:
-        # A version the updates carry again replaces its old rows, so a
+    versions = versions.select(col(group), col(version)).distinct()
+    rows, touched = updates, []
+    if _exists(spark, path):
+        # At most one number per bucket, so the list is bounded by the bucket count.
+        numbers = versions.select(bucket_of(group, buckets).alias(BUCKET)).distinct().collect()
+        touched = [r[0] for r in numbers]
+        old = spark.read.schema(updates.schema).parquet(path).filter(F.col(BUCKET).isin(touched))
+        # A version that the input carries again replaces its old rows, so a
         # re-run neither doubles nor loses them.
-        resent = new.select(col(group), col(version)).distinct()
-        rows = join_small(old, resent, [group, version], "left_anti").unionByName(new.select(*old.columns))
-    latest = rows.groupBy(col(group)).agg(F.max(col(version)).alias("_v"))
-    kept = join_small(rows, latest, [group]).filter(col(version) == F.col("_v")).drop("_v")
-    return _rewrite(spark, path, kept.select(*[col(c) for c in updates.columns]))
+        rows = old.join(versions, [group, version], "left_anti").select(*updates.columns).unionByName(updates)
+        touched = [r[0] for r in old.select(BUCKET).distinct().collect()]
+    latest = (rows.select(col(group), col(version)).unionByName(versions)
+              .groupBy(col(group)).agg(F.max(col(version)).alias("_v")))
+    kept = rows.join(latest, [group]).filter(col(version) == F.col("_v")).drop("_v")
+    return _rewrite(spark, path, kept.select(*[col(c) for c in updates.columns]), touched)

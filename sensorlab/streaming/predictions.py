@@ -98,10 +98,13 @@ def stream_scoring(spark: SparkSession, tables_dir: str, folder: str | None = No
     if model_path is None:
         # The model is trained once per job folder; a resumed run reuses it.
         saved = join_path(folder, "models", "linear_svm")
-        if path_exists(spark, saved):
+        # The marker is written after the model, so a save that was stopped half-way does not count.
+        complete = join_path(folder, "models", "linear_svm_complete")
+        if path_exists(spark, join_path(complete, "_SUCCESS")):
             model = PipelineModel.load(saved)
         else:
             model, _ = train_model(spark, tables_dir, "linear_svm", join_path(folder, "models"))
+            spark.range(1).write.mode("overwrite").parquet(complete)
     else:
         model = PipelineModel.load(model_path)
     features = tables.sensor_columns(spark, tables_dir)

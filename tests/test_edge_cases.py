@@ -74,11 +74,7 @@ def test_row_extremes_compare_whole_rows(spark):
     assert maxima == {"a": 2.0, "b": 50.0}
 
 
-def test_partition_sums_do_not_depend_on_layout(spark):
-    df = spark.createDataFrame([(float(i), float(i % 3) if i % 5 else None) for i in range(100)], "a double, b double")
-    one = totals.partition_sums(df.coalesce(1), ["a", "b"]).collect()[0]
-    many = totals.partition_sums(df.repartition(7), ["a", "b"]).collect()[0]
-    assert one == many and one["n"] == 100 and one["sum_0"] == 4950.0
+
 
 
 def test_sensitivity_is_null_without_positives(spark):

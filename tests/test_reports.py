@@ -17,7 +17,6 @@ CASES = [
     (distribution.correlation_big, distribution.CORRELATION_BIG_SQL),
     (distribution.big_file_totals, distribution.BIG_FILE_TOTALS_SQL),
     (distribution.row_extremes, distribution.ROW_EXTREMES_SQL),
-    (distribution.partition_totals, distribution.PARTITION_TOTALS_SQL),
     (distribution.box_plot_outliers, distribution.BOX_PLOT_OUTLIERS_SQL),
     (distribution.unit_monthly_profile, distribution.UNIT_MONTHLY_PROFILE_SQL),
     (distribution.correlation_matrix, distribution.CORRELATION_MATRIX_SQL),

@@ -43,7 +43,7 @@ def test_readings_merge_in_steps(spark, sf001):
     first = lines.groupBy("file_name").agg(F.min("received_at").alias("received_at"))
     early = lines.join(first, ["file_name", "received_at"])
     upsert_latest_group(spark, path, csv.accepted(csv.parse_lines(early, features), features),
-                        "file_name", "received_at")
+                        "file_name", "received_at", early)
     merged = ingest.readings_file_merge(spark, sf001, table_path=path)
     assert_same(merged, sf001, ingest.READINGS_FILE_MERGE_SQL)
     before = _sorted(merged)
@@ -70,12 +70,37 @@ def test_readings_merge_replaces_a_redelivered_file(spark):
     try:
         first = spark.createDataFrame(rows(t1, ["Normal,1,2", "Normal,3,4", "Abnormal,5,6"]), schema)
         upsert_latest_group(spark, path, csv.accepted(csv.parse_lines(first, features), features),
-                            "file_name", "received_at")
+                            "file_name", "received_at", first)
         second = spark.createDataFrame(rows(t2, ["Normal,1,2", "Abnormal,9,9"]), schema)
         table = upsert_latest_group(spark, path, csv.accepted(csv.parse_lines(second, features), features),
-                                    "file_name", "received_at")
+                                    "file_name", "received_at", second)
     finally:
         module.FIELD_COUNT = old_count
     got = sorted((r["line_no"], r["status"], r["a"]) for r in table.collect())
     assert got == [(2, "Normal", 1.0), (3, "Abnormal", 9.0)]
     assert {r["received_at"] for r in table.collect()} == {t2}
+
+
+def test_redelivered_files_leave_no_old_readings_or_rejects(spark, sf0001, scratch_dir):
+    """Made-up files: one is delivered again with its bad line corrected, one with only a bad line."""
+    import datetime as dt
+
+    features = tables.sensor_columns(spark, sf0001)
+    header, good, bad = ",".join(["status", *features]), "Normal" + ",1.5" * 12, "Normal,1.5"
+    t1, t2 = dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 2)
+    deliveries = [("a.csv", t1, [good, bad]), ("b.csv", t1, [good]), ("c.csv", t1, [good, bad]),
+                  ("a.csv", t2, [good, good]), ("b.csv", t2, [bad])]
+    kept = [os.path.join(scratch_dir, n) for n in ("readings", "quarantine")]
+    for step, n in enumerate((3, 5, 5)):
+        folder = os.path.join(scratch_dir, f"tables_{step}")
+        spark.read.parquet(os.path.join(sf0001, "sensor_channels.parquet")).write.parquet(f"{folder}/sensor_channels.parquet")
+        rows = [(name, at, i, line) for name, at, body in deliveries[:n] for i, line in enumerate([header, *body], 1)]
+        (spark.createDataFrame(rows, "file_name string, received_at timestamp, line_no long, line string")
+         .write.parquet(f"{folder}/reading_files.parquet"))
+        ingest.readings_file_merge(spark, folder, *kept)
+        fresh = [os.path.join(scratch_dir, f"fresh_{step}_{i}") for i in range(2)]
+        ingest.readings_file_merge(spark, folder, *fresh)
+        for path, new in zip(kept, fresh):
+            assert _sorted(spark.read.parquet(path)) == _sorted(spark.read.parquet(new))
+    found = {(r["file_name"], r["received_at"]) for r in spark.read.parquet(kept[1]).collect()}
+    assert found == {("b.csv", t2), ("c.csv", t1)}
