@@ -34,6 +34,12 @@ def confusion_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluation.confusion_counts(_pairs(spark, tables_dir))
 
 
+def per_unit_confusion_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """TP, TN, FP and FN per model and reactor unit, to find units that a model serves badly."""
+    units = tables.origins(spark, tables_dir).select("reading_id", "unit_code").distinct()
+    return evaluation.confusion_counts(_pairs(spark, tables_dir).join(units, "reading_id"), by=("model", "unit_code"))
+
+
 def sensitivity_specificity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sensitivity and specificity of each model's latest stored predictions."""
     return evaluation.rates(evaluation.confusion_counts(_pairs(spark, tables_dir)))
@@ -119,6 +125,16 @@ SELECT model, count(*) FILTER (WHERE prediction = 1 AND label = 1) AS tp,
 FROM pairs GROUP BY model
 """
 
+PER_UNIT_CONFUSION_COUNTS_SQL = f"""
+WITH {_LATEST},
+units AS (SELECT DISTINCT reading_id, unit_code FROM reading_origins)
+SELECT model, unit_code, count(*) FILTER (WHERE prediction = 1 AND label = 1) AS tp,
+       count(*) FILTER (WHERE prediction = 0 AND label = 0) AS tn,
+       count(*) FILTER (WHERE prediction = 1 AND label = 0) AS fp,
+       count(*) FILTER (WHERE prediction = 0 AND label = 1) AS fn
+FROM pairs JOIN units USING (reading_id) GROUP BY model, unit_code
+"""
+
 SENSITIVITY_SPECIFICITY_SQL = f"""
 WITH c AS ({CONFUSION_COUNTS_SQL})
 SELECT model, CASE WHEN tp + fn > 0 THEN tp / (tp + fn) END AS sensitivity,

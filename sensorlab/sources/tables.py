@@ -16,8 +16,8 @@ BIG_READINGS = "reactor_readings_big"
 READING_FILES = "reading_files"
 PREDICTIONS = "reading_predictions"
 CHANNELS = "sensor_channels"
-
-_catalogue_cache: dict[tuple[str, float], tuple[str, ...]] = {}
+ORIGINS = "reading_origins"
+ARRIVALS = "record_arrivals"
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -38,21 +38,10 @@ def sensor_columns(spark: SparkSession, tables_dir: str) -> tuple[str, ...]:
     """The sensor column names in catalogue position order.
 
     The catalogue is a fixed table of a dozen rows describing the schema of
-    every readings table; it is read once per process and file version.
+    every readings table.
     """
-    path = table_path(tables_dir, CHANNELS)
-    try:
-        stamp = os.path.getmtime(path)
-    except OSError:
-        stamp = 0.0
-    key = (path, stamp)
-    if key not in _catalogue_cache:
-        rows = (spark.read.parquet(path)
-                .select("column_name", "position")
-                .orderBy("position")
-                .collect())
-        _catalogue_cache[key] = tuple(r["column_name"] for r in rows)
-    return _catalogue_cache[key]
+    rows = read_table(spark, tables_dir, CHANNELS).select("column_name", "position").orderBy("position").collect()
+    return tuple(r["column_name"] for r in rows)
 
 
 def readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,6 +60,14 @@ def predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, PREDICTIONS)
 
 
+def origins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, ORIGINS)
+
+
+def arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, ARRIVALS)
+
+
 def channels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, CHANNELS)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from sensorlab.plans import distribution, evaluation, quality, splitting
+from sensorlab.plans import arrivals, distribution, evaluation, quality, splitting
 from tests.oracle import assert_same
 
 CASES = [
@@ -25,6 +25,8 @@ CASES = [
     (splitting.split_counts, splitting.SPLIT_COUNTS_SQL),
     (evaluation.prediction_outcomes, evaluation.PREDICTION_OUTCOMES_SQL),
     (evaluation.confusion_counts, evaluation.CONFUSION_COUNTS_SQL),
+    (evaluation.per_unit_confusion_counts, evaluation.PER_UNIT_CONFUSION_COUNTS_SQL),
+    (arrivals.late_arrivals, arrivals.LATE_ARRIVALS_SQL),
     (evaluation.sensitivity_specificity, evaluation.SENSITIVITY_SPECIFICITY_SQL),
     (evaluation.accuracy_error, evaluation.ACCURACY_ERROR_SQL),
     (evaluation.orphan_predictions, evaluation.ORPHAN_PREDICTIONS_SQL),
