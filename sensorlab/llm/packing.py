@@ -15,6 +15,7 @@ import os
 import zlib
 from array import array
 from collections.abc import Iterable, Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -31,20 +32,31 @@ REMEMBERED = 600_000
 
 
 class WordTokenizer:
-    """Encodes texts with a tokenizer that drops white space, each distinct word once."""
+    """Encodes texts with a byte-level tokenizer that drops white space, each distinct word once.
+
+    The tokenizer's rules must ignore case and keep a run of letters together.
+    Such a run, if lower-case and composed, then goes straight to the model.
+    """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks in parallel
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.letters = Tokenizer(self.tokenizer.model)
+        self.letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.known: dict[str, bytes] = {}
 
     def _learn(self, words: Iterable[str]) -> None:
-        new = [w for w in dict.fromkeys(words) if w not in self.known]
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update((w, array("I", f.ids).tobytes()) for w, f in zip(new, found))
+        letters, others = [], []
+        for w in dict.fromkeys(words):
+            if w not in self.known:
+                plain = w.isalpha() and w == w.lower() and is_normalized("NFC", w)
+                (letters if plain else others).append(w)
+        for tokenizer, new in ((self.letters, letters), (self.tokenizer, others)):
+            found = tokenizer.encode_batch_fast(new, add_special_tokens=False)
+            self.known.update((w, array("I", f.ids).tobytes()) for w, f in zip(new, found))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and the offsets of each text's ids among them."""
