@@ -6,7 +6,7 @@ ranges outside the quartiles; each whisker ends at the farthest value
 inside its fence and is clamped to its quartile if it would fall inside the
 box.  A value on a fence is not an outlier.
 
-Exact quartiles take the two neighbouring order statistics from the banded
+Exact quartiles take the two neighbouring order statistics from the
 selection in ``quantiles``; approximate ones come from a mergeable sketch.
 Whiskers and outlier counts need the quartiles first, so they are a second
 aggregate over the values, joined to the per-group fences.
@@ -20,9 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlab.functions.columns import col, long_form
-from sensorlab.operators.quantiles import MAX_BAND, SKETCH_ACCURACY, fits_one_band, select_ranks, value_counts_for
+from sensorlab.operators.quantiles import select_ranks
 from sensorlab.workspace import materialize
 
+SKETCH_ACCURACY = 10_000
 QUARTILES = (("q1", 0.25), ("median", 0.5), ("q3", 0.75))
 
 
@@ -35,28 +36,14 @@ def box_cells(df: DataFrame, label: str, features: Sequence[str],
 
 def exact_quartiles(cells: DataFrame, keys: Sequence[str], **select_options) -> DataFrame:
     """``keys, n, q1, median, q3`` with linear interpolation between order statistics."""
-    keys = list(keys)
-    sizes = materialize(cells.groupBy(*[col(k) for k in keys]).agg(F.count(F.lit(1)).alias("n")))
-    counts = value_counts_for(cells, keys, fits_one_band(sizes, select_options.get("max_band", MAX_BAND)))
-    targets = None
-    for name, p in QUARTILES:
-        pos = (F.col("n") - 1) * F.lit(p)
-        low = F.floor(pos).cast("long")
-        for suffix, k in (("lo", low + 1), ("hi", F.least(low + 2, F.col("n")))):
-            t = sizes.select(*[col(c) for c in keys], F.lit(f"{name}_{suffix}").alias("target"),
-                             k.cast("long").alias("k"), "n")
-            targets = t if targets is None else targets.unionByName(t)
-    chosen = select_ranks(counts, keys, targets, "x", **select_options)
-    wide = chosen.groupBy(*[col(c) for c in keys]).pivot(
-        "target", [f"{name}_{s}" for name, _ in QUARTILES for s in ("lo", "hi")]).agg(F.first("x"))
-    out = sizes.join(wide, keys)
-    cols = [col(c) for c in keys] + [F.col("n")]
+    n, ranks, quartiles = F.col("n"), {}, []
     for name, p in QUARTILES:
-        pos = (F.col("n") - 1) * F.lit(p)
-        frac = pos - F.floor(pos)
+        position = (n - 1) * F.lit(p)
+        below = F.floor(position)
+        ranks |= {f"{name}_lo": below + 1, f"{name}_hi": F.least(below + 2, n)}
         lo, hi = F.col(f"{name}_lo"), F.col(f"{name}_hi")
-        cols.append((lo + (hi - lo) * frac).alias(name))
-    return out.select(*cols)
+        quartiles.append((lo + (hi - lo) * (position - below)).alias(name))
+    return select_ranks(cells, keys, ranks, **select_options).select(*[col(k) for k in keys], "n", *quartiles)
 
 
 def approx_quartiles(cells: DataFrame, keys: Sequence[str], accuracy: int = SKETCH_ACCURACY) -> DataFrame:

@@ -1,16 +1,15 @@
 """Per-class statistics of every feature.
 
-The moment statistics (count, mean, min, max, population variance) of all
-classes and features come from one global aggregate of conditional
-expressions: each task folds its rows into one partial row and only those
-partial rows are shuffled, whatever the number of rows per class.  The
-result is then unpivoted into one row per (class, feature), so a class or
-feature without values still gets its row.
+The moment statistics (count, mean, min, max, population variance) come from
+one aggregate grouped by class: each task folds its rows into one partial row
+per class and only those are shuffled.  The result is then unpivoted into one
+row per (class, feature), so a class or feature without values still gets its
+row.
 
 Value frequencies are counted per (class, feature, value); the map-side
 combine collapses a hot value before the shuffle, and a hot class is
 spread over all its distinct values.  The mode is the arg-max of those
-counts, and medians use the banded exact selection in ``quantiles``.
+counts, and medians use the exact selection in ``quantiles``.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 
 from sensorlab.functions.columns import clean, col, long_form
 from sensorlab.functions.labels import CLASSES, in_classes
-from sensorlab.operators.quantiles import MAX_BAND, fits_one_band, select_ranks, value_counts_for
+from sensorlab.operators.quantiles import select_ranks
 
 STATISTICS = ("n", "mean", "min", "max", "variance")
 
@@ -154,27 +153,11 @@ def top_values(df: DataFrame, label: str, features: Sequence[str], k: int = 5,
                          F.col("x").alias("value"), "n")
 
 
-def median_ranks(stats: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rank targets for the lower median: position ceil(n/2), never interpolated."""
-    return (stats.filter(F.col("n") > 0)
-            .select(*[col(k) for k in keys], F.lit("median").alias("target"),
-                    F.ceil(F.col("n") / F.lit(2)).cast("long").alias("k"), "n"))
-
-
 def class_median(df: DataFrame, label: str, features: Sequence[str],
-                 classes: Sequence[str] = CLASSES, stats: DataFrame | None = None,
-                 **select_options) -> DataFrame:
-    """``label, feature, n, median`` with the exact lower median."""
-    from sensorlab.workspace import materialize
-
-    keys = [label, "feature"]
-    stats = stats if stats is not None else materialize(class_stats(df, label, features, classes))
-    targets = median_ranks(stats, keys)
-    one_band = fits_one_band(targets, select_options.get("max_band", MAX_BAND))
-    counts = value_counts_for(class_cells(df, label, features, classes), keys, one_band)
-    chosen = select_ranks(counts, keys, targets, "x", **select_options)
-    return (stats.filter(F.col("n") > 0).select(col(label), "feature", "n")
-            .join(chosen.select(col(label), "feature", F.col("x").alias("median")), keys))
+                 classes: Sequence[str] = CLASSES, **select_options) -> DataFrame:
+    """``label, feature, n, median``: the exact lower median, always an observed value."""
+    middle = {"median": F.ceil(F.col("n") / F.lit(2))}
+    return select_ranks(class_cells(df, label, features, classes), [label, "feature"], middle, **select_options)
 
 
 def class_median_approx(df: DataFrame, label: str, features: Sequence[str],
@@ -194,19 +177,12 @@ def class_profile(df: DataFrame, label: str, features: Sequence[str],
     """``label, feature, n, mean, min, median, max, mode, variance``.
 
     One row per class and feature; NULL statistics where a class has no
-    values of a feature.  The moments come from one aggregate pass that is
-    checkpointed, and median and mode share one value-count pass.
+    values of a feature.
     """
-    from sensorlab.workspace import materialize
-
     keys = [label, "feature"]
-    stats = materialize(class_stats(df, label, features, classes))
-    targets = median_ranks(stats, keys)
-    one_band = fits_one_band(targets, select_options.get("max_band", MAX_BAND))
-    counts = value_counts_for(class_cells(df, label, features, classes), keys, one_band)
-    chosen = select_ranks(counts, keys, targets, "x", **select_options)
-    modes = mode_of_counts(counts, keys)
-    return (stats
-            .join(chosen.select(col(label), "feature", F.col("x").alias("median")), keys, "left")
+    medians = class_median(df, label, features, classes, **select_options)
+    modes = class_mode(df, label, features, classes)
+    return (class_stats(df, label, features, classes)
+            .join(medians.select(col(label), "feature", "median"), keys, "left")
             .join(modes.select(col(label), "feature", "mode"), keys, "left")
             .select(col(label), "feature", "n", "mean", "min", "median", "max", "mode", "variance"))

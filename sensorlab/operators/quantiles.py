@@ -1,165 +1,127 @@
-"""Order statistics per group, exact and approximate.
+"""Exact order statistics per group, without sorting whole groups.
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
-task, so a group holding a large share of the data does not fit.  The exact
-selection here never does that.  It works on value counts (one row per
-group and distinct value, built with a map-side combine) and, for each
-group and target rank ``k``, keeps a band ``[lo, hi]`` of candidate values
-with ``below`` rows under it.  While a band holds more than ``max_band``
-distinct values it is cut into buckets (equal-depth cuts from a mergeable
-quantile sketch plus equal-width cuts, so every round shrinks the band),
-bucket totals are aggregated, and the bucket that holds rank ``k`` becomes
-the next band.  Once a band is small, its values are ranked by a window
-that sees only that band.
-
-When no group has more than ``max_band`` rows, the bands are the whole
-groups and the selection is one window pass over the value counts.
+task, so a group holding a large share of the data does not fit.  The
+selection here reads the values twice, whatever their number:
+
+1. A mergeable sketch cuts each group into buckets of about equal depth.  For
+   each wanted rank, the buckets around it give a range that encloses the answer.
+2. The values inside the ranges are counted one by one; those between two
+   ranges fold into a single count.  Both fold before the shuffle, so only a
+   small part of the values is shuffled.
+
+A range that still holds many distinct values is cut further, on the counts
+alone, before its values are ranked.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlab.functions.columns import col
 from sensorlab.workspace import materialize
 
-MAX_BAND = 2_000_000
-BUCKETS = 128
-SKETCH_ACCURACY = 10_000
-MAX_ROUNDS = 16
-
+BUCKETS = 1000
+#: Distinct values of one range that a task ranks at a time.
+MAX_BAND = 1_000_000
 
-def fits_one_band(targets: DataFrame, max_band: int = MAX_BAND) -> bool:
-    """True when no group of ``targets`` has more than ``max_band`` rows."""
-    return targets.filter(F.col("n") > max_band).isEmpty()
 
+def select_ranks(values: DataFrame, keys: Sequence[str], ranks: Mapping[str, Column], value: str = "x",
+                 buckets: int = BUCKETS, max_band: int = MAX_BAND) -> DataFrame:
+    """``keys``, ``n`` (the group's values) and one column per rank: the value at that rank.
 
-def value_counts_for(values: DataFrame, keys: Sequence[str], one_band: bool,
-                     value: str = "x") -> DataFrame:
-    """``keys, value, n`` laid out for ranking.
-
-    When every group fits one band, the values are shuffled once by group
-    and counted and ranked in place (the window needs that layout anyway).
-    Otherwise the counts are combined map-side first, so a hot value or a
-    hot group is folded before the shuffle.
+    ``values`` holds ``keys`` and ``value``, neither NULL nor NaN.  ``ranks``
+    names 1-based ranks in ascending order, as expressions of the column
+    ``n`` between 1 and ``n``.
     """
     keyed = [col(k) for k in keys]
-    source = values.repartition(*keyed) if one_band else values
-    return source.groupBy(*keyed, F.col(value)).agg(F.count(F.lit(1)).alias("n"))
-
-
-def _in_band(value: str):
-    return (F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi"))
-
-
-def select_ranks(counts: DataFrame, keys: Sequence[str], targets: DataFrame,
-                 value: str = "x", weight: str = "n", max_band: int = MAX_BAND,
-                 buckets: int = BUCKETS, accuracy: int = SKETCH_ACCURACY) -> DataFrame:
-    """The value at 1-based rank ``k`` of each group's ascending values.
-
-    ``counts`` holds ``keys``, ``value`` and ``weight``: one row per group
-    and distinct non-missing value with its number of rows (keys never
-    NULL).  ``targets`` holds ``keys``, ``target`` (a name for the rank),
-    ``k`` and ``n`` (the group's row count) with ``1 <= k <= n``.  The
-    result has ``keys``, ``target`` and ``value``.
-    """
-    keys = list(keys)
-    group_rows = targets.select(*[col(k) for k in keys], "target", "k", "n")
-    if fits_one_band(group_rows, max_band):
-        whole = group_rows.select(*[col(k) for k in keys], "target", "k",
-                                  F.lit(float("-inf")).alias("_lo"), F.lit(float("inf")).alias("_hi"),
-                                  F.lit(0).cast("long").alias("_below"))
-        return _finish(counts, keys, whole, value, weight)
-    # Large groups are narrowed over several passes; the value counts are
-    # written once to the checkpoint folder so each pass reads them back.
-    counts = materialize(counts)
-    bands = materialize(
-        group_rows.select(*[col(k) for k in keys], "target", "k",
-                          F.lit(float("-inf")).alias("_lo"), F.lit(float("inf")).alias("_hi"),
-                          F.lit(0).cast("long").alias("_below"),
-                          F.col("n").cast("long").alias("_size")))
-    for _ in range(MAX_ROUNDS):
-        wide = bands.filter((F.col("_size") > max_band) & (F.col("_lo") < F.col("_hi")))
-        if wide.isEmpty():
-            break
-        narrowed = _narrow(counts, keys, wide, value, weight, buckets, accuracy)
-        settled = bands.join(narrowed.select(*[col(k) for k in keys], "target"),
-                             keys + ["target"], "left_anti")
-        bands = materialize(settled.unionByName(narrowed))
-    return _finish(counts, keys, bands.drop("_size"), value, weight)
-
-
-def _narrow(counts: DataFrame, keys: list[str], wide: DataFrame, value: str, weight: str,
-            buckets: int, accuracy: int) -> DataFrame:
-    """One refinement round for the targets whose band is still large."""
-    group = keys + ["target"]
-    inside = counts.join(wide.drop("_size"), keys).filter(_in_band(value))
-    fractions = [i / buckets for i in range(1, buckets)]
-    sketch = materialize(
-        inside.groupBy(*[col(c) for c in group]).agg(
-            F.percentile_approx(value, fractions, accuracy).alias("_cuts_q"),
-            F.min(value).alias("_vmin"), F.max(value).alias("_vmax")))
-    step = (F.col("_vmax") - F.col("_vmin")) / F.lit(float(buckets))
-    even = F.transform(F.sequence(F.lit(1), F.lit(buckets - 1)),
-                       lambda i: F.col("_vmin") + step * i)
-    sketch = sketch.select(*[col(c) for c in group],
-                           F.array_sort(F.array_union("_cuts_q", even)).alias("_cuts"))
-    x = F.col(value)
-    bucketed = (inside.join(sketch, group)
-                .withColumn("_bucket", F.size(F.filter("_cuts", lambda c: c < x))))
-    hist = bucketed.groupBy(*[col(c) for c in group], "_bucket", "k", "_below").agg(
-        F.sum(weight).alias("_cnt"), F.count(F.lit(1)).alias("_distinct"),
-        F.min(value).alias("_blo"), F.max(value).alias("_bhi"))
-    w = Window.partitionBy(*[col(c) for c in group]).orderBy("_bucket")
-    hist = hist.withColumn("_cum", F.sum("_cnt").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    start = F.col("_below") + F.col("_cum") - F.col("_cnt")
-    picked = hist.filter((start < F.col("k")) & (F.col("k") <= F.col("_below") + F.col("_cum")))
-    return picked.select(*[col(c) for c in group], "k",
-                         F.col("_blo").alias("_lo"), F.col("_bhi").alias("_hi"),
-                         start.cast("long").alias("_below"),
-                         F.col("_distinct").cast("long").alias("_size"))
-
-
-def _finish(counts: DataFrame, keys: list[str], bands: DataFrame, value: str,
-            weight: str) -> DataFrame:
-    """Rank the values of each (small) band and pick every target."""
-    group = keys + ["target"]
-    band = keys + ["_lo", "_hi", "_below"]
-    fixed = (bands.filter(F.col("_lo") == F.col("_hi"))
-             .select(*[col(c) for c in group], F.col("_lo").alias(value)))
-    ranged = bands.filter(F.col("_lo") < F.col("_hi"))
-    # Targets that share a band (every target of a small group does) share
-    # one ranking of it.
-    distinct_bands = ranged.select(*[col(c) for c in band]).distinct()
-    inside = counts.join(distinct_bands, keys).filter(_in_band(value))
-    w = Window.partitionBy(*[col(c) for c in band]).orderBy(value)
-    ranked = inside.withColumn(
-        "_cum", F.sum(weight).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    ranked = ranked.select(*[col(c) for c in band], value,
-                           (F.col("_below") + F.col("_cum") - F.col(weight)).alias("_from"),
-                           (F.col("_below") + F.col("_cum")).alias("_to"))
-    # Each band's targets travel as one short array, so every ranked value
-    # meets its band once and keeps only the targets its rank range covers.
-    wanted = ranged.groupBy(*[col(c) for c in band]).agg(
-        F.collect_list(F.struct(F.col("target").alias("target"), F.col("k").alias("k"))).alias("_targets"))
-    hits = F.filter("_targets", lambda t: (F.col("_from") < t["k"]) & (t["k"] <= F.col("_to")))
-    chosen = (ranked.join(wanted, band)
-              .select(*[col(c) for c in keys], value, F.explode(hits).alias("_t"))
-              .select(*[col(c) for c in keys], F.col("_t.target").alias("target"), value))
-    return chosen.unionByName(fixed)
-
-
-def approx_quantiles(values: DataFrame, keys: Sequence[str], fractions: Sequence[float],
-                     value: str = "x", accuracy: int = SKETCH_ACCURACY) -> DataFrame:
-    """Sketch quantiles per group: ``keys``, ``n`` and ``q`` (an array).
-
-    ``percentile_approx`` builds a mergeable summary per task and merges
-    them, so a hot group is spread over all tasks.  Its rank error is at
-    most ``n / accuracy``.
-    """
-    return values.groupBy(*[col(k) for k in keys]).agg(
+    rows = values.select(*keyed, F.col(value).alias("_x"))
+    margin, missed = 1, True
+    while missed:
+        groups = materialize(_ranges(rows, keyed, ranks, buckets, margin))
+        counts = materialize(_fold(rows, list(keys), groups, len(ranks)))
+        bands = materialize(_measure(counts, list(keys), groups, ranks))
+        missed = not bands.filter(~_holds_rank()).isEmpty()
+        margin *= 4
+    while not bands.filter((F.col("_size") > max_band) & (F.col("_lo") < F.col("_hi"))).isEmpty():
+        bands = materialize(_narrow(counts, list(keys), bands, buckets))
+    order = Window.partitionBy(*keyed, "_target").orderBy("_x")
+    inside = _inside(counts, list(keys), bands).withColumn("_rows", F.col("_n"))
+    found = _cumulate(inside, order).filter(_holds_rank())
+    by_name = [F.max(F.when(F.col("_target") == name, F.col("_x"))).alias(name) for name in ranks]
+    return groups.select(*keyed, "n").join(found.groupBy(*keyed).agg(*by_name), list(keys))
+
+
+def _ranges(rows: DataFrame, keyed: list[Column], ranks: Mapping[str, Column], buckets: int, margin: int) -> DataFrame:
+    """One row per group: its size and, for each rank, a range of values around it."""
+    # The sketch's error is a tenth of a bucket, so a margin of one bucket encloses the rank.
+    sketch = rows.groupBy(*keyed).agg(
         F.count(F.lit(1)).alias("n"),
-        F.percentile_approx(value, list(fractions), accuracy).alias("q"))
+        F.percentile_approx("_x", [i / buckets for i in range(buckets + 1)], 10 * buckets).alias("_cuts"))
+    ends = []
+    for i, rank in enumerate(ranks.values()):
+        low = F.floor((rank - 1) * buckets / F.col("n")).cast("int") - margin
+        high = F.ceil(rank * buckets / F.col("n")).cast("int") + margin
+        ends += [rank.cast("long").alias(f"_k{i}"),
+                 F.coalesce(F.get("_cuts", low), F.lit(float("-inf"))).alias(f"_lo{i}"),
+                 F.coalesce(F.get("_cuts", high), F.lit(float("inf"))).alias(f"_hi{i}")]
+    return sketch.select(*keyed, "n", *ends)
+
+
+def _fold(rows: DataFrame, keys: list[str], groups: DataFrame, n_ranks: int) -> DataFrame:
+    """Count each value inside a range; a value outside counts for the end of the range before it."""
+    x, inside, before = F.col("_x"), F.lit(False), [F.lit(float("-inf"))] * 2
+    for i in range(n_ranks):
+        inside = inside | x.between(F.col(f"_lo{i}"), F.col(f"_hi{i}"))
+        before.append(F.when(F.col(f"_hi{i}") < x, F.col(f"_hi{i}")))
+    folded = rows.join(groups, keys).select(
+        *[col(k) for k in keys], F.when(inside, x).otherwise(F.greatest(*before)).alias("_x"), inside.alias("_inside"))
+    return folded.groupBy(*[col(k) for k in keys], "_x", "_inside").agg(F.count(F.lit(1)).alias("_n"))
+
+
+def _measure(counts: DataFrame, keys: list[str], groups: DataFrame, ranks: Mapping[str, Column]) -> DataFrame:
+    """One row per group and rank: its range, the rows below and inside it, and its distinct values."""
+    wanted = F.array(*[
+        F.struct(F.lit(name).alias("_target"), F.col(f"_k{i}").alias("_k"), F.col(f"_lo{i}").alias("_from"),
+                 F.col(f"_hi{i}").alias("_to")) for i, name in enumerate(ranks)])
+    x = F.col("_x")
+    inside = F.col("_inside") & x.between(F.col("_from"), F.col("_to"))
+    return (counts.join(groups.select(*[col(k) for k in keys], F.inline(wanted)), keys)
+            .groupBy(*[col(k) for k in keys], "_target", "_k")
+            .agg(F.sum(F.when(x < F.col("_from"), F.col("_n")).otherwise(0)).alias("_below"),
+                 F.sum(F.when(inside, F.col("_n")).otherwise(0)).alias("_rows"), F.count_if(inside).alias("_size"),
+                 F.min(F.when(inside, x)).alias("_lo"), F.max(F.when(inside, x)).alias("_hi")))
+
+
+def _holds_rank() -> Column:
+    return (F.col("_below") < F.col("_k")) & (F.col("_k") <= F.col("_below") + F.col("_rows"))
+
+
+def _inside(counts: DataFrame, keys: list[str], bands: DataFrame) -> DataFrame:
+    """The counted values of each band."""
+    return (counts.filter("_inside").join(bands.drop("_rows", "_size"), keys)
+            .filter(F.col("_x").between(F.col("_lo"), F.col("_hi"))))
+
+
+def _cumulate(rows: DataFrame, order) -> DataFrame:
+    """Add the rows of earlier lines of the window to ``_below``."""
+    earlier = F.sum("_rows").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    return rows.withColumn("_below", F.col("_below") + F.coalesce(earlier, F.lit(0)))
+
+
+def _narrow(counts: DataFrame, keys: list[str], bands: DataFrame, buckets: int) -> DataFrame:
+    """Cut each band into buckets of equal width and keep the one that holds its rank.
+
+    The two end values are buckets of their own, so every round shrinks the band.
+    """
+    x, lo, hi = F.col("_x"), F.col("_lo"), F.col("_hi")
+    place = F.nanvl((x / 2 - lo / 2) / F.nullif(hi / 2 - lo / 2, F.lit(0.0)) * buckets, F.lit(0.0))
+    bucket = F.when(x == lo, -1).when(x == hi, buckets + 1).otherwise(F.floor(place).cast("int"))
+    group = [*[col(k) for k in keys], F.col("_target")]
+    cut = (_inside(counts, keys, bands).groupBy(*group, "_k", "_below", bucket.alias("_bucket"))
+           .agg(F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_size"), F.min(x).alias("_lo"),
+                F.max(x).alias("_hi")))
+    return _cumulate(cut, Window.partitionBy(*group).orderBy("_bucket")).filter(_holds_rank()).drop("_bucket")

@@ -64,6 +64,11 @@ def readings_file_merge(spark: SparkSession, tables_dir: str, table_path: str |
         parsed.unpersist()
 
 
+def redelivery_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What changed, line by line, when a file was delivered again."""
+    return csv.redelivered_changes(tables.reading_files(spark, tables_dir))
+
+
 def csv_schema_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The inferred type of each column of every delivery."""
     return csv.schema_inference(tables.reading_files(spark, tables_dir))
@@ -138,6 +143,23 @@ FROM parsed WHERE reason IS NULL
   AND received_at = (SELECT max(received_at) FROM reading_files r WHERE r.file_name = parsed.file_name)
 """
 
+REDELIVERY_CHANGES_SQL = """
+WITH pairs AS (
+  SELECT * FROM (
+    SELECT file_name, received_at,
+           lag(received_at) OVER (PARTITION BY file_name ORDER BY received_at) AS previous_received_at
+    FROM (SELECT DISTINCT file_name, received_at FROM reading_files))
+  WHERE previous_received_at IS NOT NULL),
+new AS (SELECT p.*, line_no, line FROM reading_files JOIN pairs p USING (file_name, received_at)),
+old AS (SELECT p.*, line_no, line FROM reading_files r
+        JOIN pairs p ON r.file_name = p.file_name AND r.received_at = p.previous_received_at)
+SELECT file_name, received_at, previous_received_at, line_no,
+       CASE WHEN old.line IS NULL THEN 'added' WHEN new.line IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       old.line AS old_line, new.line AS new_line
+FROM new FULL JOIN old USING (file_name, received_at, previous_received_at, line_no)
+WHERE old.line IS DISTINCT FROM new.line
+"""
+
 _INT = "[+-]?[0-9]+"
 
 CSV_SCHEMA_INFERENCE_SQL = f"""

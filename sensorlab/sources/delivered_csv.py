@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlab.functions.columns import col
@@ -111,6 +111,27 @@ def latest_deliveries(lines: DataFrame) -> DataFrame:
     return kept.filter(F.col("received_at") == F.col("_latest")).drop("_latest")
 
 
+def redelivered_changes(lines: DataFrame) -> DataFrame:
+    """Lines that differ from the file's previous delivery, matched by line number.
+
+    Returns the newer delivery, ``previous_received_at``, ``line_no``,
+    ``change`` ('changed', 'added' or 'removed'), ``old_line`` and ``new_line``.
+    """
+    before = F.lag("received_at").over(Window.partitionBy("file_name").orderBy("received_at"))
+    pairs = (lines.select(*DELIVERY).distinct().withColumn("previous_received_at", before)
+             .where(F.col("previous_received_at").isNotNull()))
+    # Files that were delivered once drop out here, before any line is compared.
+    new = lines.join(pairs, DELIVERY).select(*pairs.columns, "line_no", F.col("line").alias("new_line"))
+    old = (lines.withColumnRenamed("received_at", "previous_received_at")
+           .join(pairs, ["file_name", "previous_received_at"])
+           .select(*pairs.columns, "line_no", F.col("line").alias("old_line")))
+    change = (F.when(F.col("old_line").isNull(), "added").when(F.col("new_line").isNull(), "removed")
+              .otherwise("changed"))
+    return (new.join(old, [*pairs.columns, "line_no"], "full")
+            .where(~F.col("old_line").eqNullSafe(F.col("new_line")))
+            .select(*pairs.columns, "line_no", change.alias("change"), "old_line", "new_line"))
+
+
 def header_check(lines: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per delivery: status position, missing and unexpected names, and whether the header is valid."""
     expected = F.array(*[F.lit(n) for n in [LABEL, *features]])

@@ -40,14 +40,14 @@ def run_dir(spark: SparkSession, job: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write a (small) intermediate result to the reliable checkpoint folder.
+    """Write an intermediate result to the checkpoint folder and read it back.
 
-    Used for the per-group tables that iterative operators consult on the
-    Spark driver: the aggregate runs once, survives executor loss, and later
-    plans read it back instead of re-scanning the input.
+    The result is computed once and survives executor loss, and Spark plans
+    later joins by its real size.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = run_dir(df.sparkSession, "intermediate")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _join(root: str, *parts: str) -> str:

@@ -114,3 +114,20 @@ def test_whole_run(spark, sf001, scratch_dir):
     rows = {r["artifact"]: r["n_rows"] for r in reports.reactor_analysis_run(spark, sf001, out_dir=scratch_dir).collect()}
     assert rows["class_statistics"] == 12 and rows["correlation"] == 144
     assert rows["split_counts"] == 6 and rows["model_comparison"] == 3
+
+
+def test_stuck_runs_cross_midnight_and_skip_missing_values(spark):
+    from datetime import datetime
+
+    from sensorlab.operators.sequences import stuck_runs
+
+    # Made-up records of two units: the first is stuck at 5.0 over two midnights.
+    nan, at = float("nan"), datetime
+    rows = [(1, "A", at(2025, 1, 1, 10), 4.0), (2, "A", at(2025, 1, 1, 23), 5.0), (3, "A", at(2025, 1, 2, 1), 5.0),
+            (4, "A", at(2025, 1, 2, 2), nan), (5, "A", at(2025, 1, 2, 3), None), (6, "A", at(2025, 1, 4, 1), 5.0),
+            (7, "A", at(2025, 1, 4, 2), 6.0), (8, "A", at(2025, 1, 4, 3), 5.0),
+            (9, "B", at(2025, 1, 1, 1), 0.0), (10, "B", at(2025, 1, 1, 1), -0.0), (11, "B", at(2025, 1, 1, 2), 0.0)]
+    runs = stuck_runs(spark.createDataFrame(rows, "record_id long, unit_code string, read_at timestamp, `s.1` double"),
+                      ["s.1"]).collect()
+    assert {(r.unit_code, r.feature, r.first_record_id, r.value, r.n_records) for r in runs} == {
+        ("A", "s.1", 2, 5.0, 3), ("B", "s.1", 9, 0.0, 3)}

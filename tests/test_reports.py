@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from sensorlab.plans import arrivals, distribution, evaluation, quality, splitting
+from sensorlab.plans import arrivals, distribution, evaluation, ingest, quality, sequences, splitting
 from tests.oracle import assert_same
 
 CASES = [
@@ -30,6 +30,9 @@ CASES = [
     (evaluation.sensitivity_specificity, evaluation.SENSITIVITY_SPECIFICITY_SQL),
     (evaluation.accuracy_error, evaluation.ACCURACY_ERROR_SQL),
     (evaluation.orphan_predictions, evaluation.ORPHAN_PREDICTIONS_SQL),
+    (sequences.stuck_sensor_runs, sequences.STUCK_SENSOR_RUNS_SQL),
+    (sequences.early_warning_signs, sequences.EARLY_WARNING_SIGNS_SQL),
+    (ingest.redelivery_changes, ingest.REDELIVERY_CHANGES_SQL),
     (evaluation.latest_predictions, evaluation.LATEST_PREDICTIONS_SQL),
 ]
 
