@@ -67,18 +67,8 @@ def missing_features(features: Sequence[str]):
     return F.filter(flagged, lambda v: v.isNotNull())
 
 
-def unusable_rows(df: DataFrame, key: str, label: str, features: Sequence[str],
-                  classes: Sequence[str] = CLASSES) -> DataFrame:
-    """Rows a model cannot take: ``key, label, bad_label, missing_features``.
-
-    One row per key (rows sharing a key are copies).
-    """
-    tagged = tag_usability(df.dropDuplicates([key]), label, features, classes)
-    return (tagged.filter(F.col("bad_label") | (F.size("missing_features") > 0))
-            .select(col(key), col(label), "bad_label", "missing_features"))
-
-
 def tag_usability(df: DataFrame, label: str, features: Sequence[str],
                   classes: Sequence[str] = CLASSES) -> DataFrame:
+    """Add ``bad_label`` and ``missing_features``: why a model cannot take a row."""
     return (df.withColumn("bad_label", ~is_class(col(label), classes))
               .withColumn("missing_features", missing_features(features)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorlab.operators import quality
 from sensorlab.sources import tables
@@ -33,17 +34,19 @@ def status_label_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unusable_readings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Readings a model cannot take, with the reason, written apart from the usable ones."""
+    """Readings a model cannot take, with the reason, written apart from the usable ones.
+
+    The table ``readings`` of the folder has one partition for each.
+    """
     features = tables.sensor_columns(spark, tables_dir)
     df = tables.readings(spark, tables_dir)
     folder = out_dir if out_dir is not None else run_dir(spark, "unusable_readings")
-    tagged = quality.tag_usability(df.dropDuplicates(["reading_id"]), LABEL, features)
-    from pyspark.sql import functions as F
-
-    bad = F.col("bad_label") | (F.size("missing_features") > 0)
-    tagged.filter(~bad).drop("bad_label", "missing_features").write.parquet(join_path(folder, "usable"))
-    quarantine = tagged.filter(bad).select("reading_id", LABEL, "bad_label", "missing_features")
-    return written(spark, quarantine, "unusable_readings", folder, "quarantine")
+    tagged = quality.tag_usability(df.distinct(), LABEL, features)
+    usable = ~F.col("bad_label") & (F.size("missing_features") == 0)
+    path = join_path(folder, "readings")
+    tagged.withColumn("usable", usable).write.partitionBy("usable").parquet(path)
+    checked = spark.read.schema(tagged.schema.add("usable", "boolean")).parquet(path)
+    return checked.where("not usable").select("reading_id", LABEL, "bad_label", "missing_features")
 
 
 def big_readings_dedup(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,70 +1,22 @@
 """Streaming ingest of delivered CSV lines.
 
-Lines may arrive before their delivery's header line.  A stateful step
-keyed by delivery keeps the header once it has arrived (a value state) and
-the lines that came before it (a list state, appended to without rewriting
-what is already there); each line leaves the step paired with its header as
-soon as both are known, and the waiting list is cleared.  The list state
-lives in the RocksDB state store, which the job selects for its own query.  Parsing then uses the same column expressions as the
-batch ingest.  Accepted and rejected lines are written per micro-batch to
-one folder per batch of the readings and quarantine tables; a replayed
-batch rewrites its own folders, so every line lands exactly once.
+A line may arrive before its delivery's header line.  Each micro-batch adds
+its headers to a table of headers, then joins its lines, and those still
+waiting, to all headers so far.  Lines with a header are parsed as in the
+batch ingest; the others wait in a table for the next micro-batch.  Every
+table has one folder per micro-batch, and a replayed batch rewrites its own
+folders only, so every line lands exactly once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-from sensorlab.functions.text import drop_bom, drop_trailing_cr
+from sensorlab.functions.columns import col
 from sensorlab.sources import delivered_csv as csv
 from sensorlab.sources import tables
-from sensorlab.streaming.runner import path_exists, read_stream, run_available, state_store
-from sensorlab.workspace import join_path, run_dir
-from sensorlab.functions.shipping import ship_by_value
-
-ship_by_value(__name__)
-
-PAIRED_SCHEMA = "file_name string, received_at timestamp, line_no long, line string, header_line string"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-class HeaderPairing(StatefulProcessor):
-    """Pair each data line of a delivery with the delivery's header line."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.header = handle.getValueState("header", "line string")
-        self.waiting = handle.getListState("waiting", "line_no long, line string")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        file_name, received_at = key
-        header = self.header.get()[0] if self.header.exists() else None
-        body = []
-        for batch in rows:
-            firsts = batch[batch["line_no"] == 1]
-            if header is None and not firsts.empty:
-                header = str(firsts["line"].iloc[0])
-                self.header.update((header,))
-            data = batch[batch["line_no"] > 1]
-            body.extend((int(n), str(t)) for n, t in zip(data["line_no"], data["line"]))
-        if header is None:
-            if body:
-                self.waiting.appendList(body)
-            return
-        if self.waiting.exists():
-            body = [(int(n), str(t)) for n, t in self.waiting.get()] + body
-            self.waiting.clear()
-        if body:
-            yield pd.DataFrame({"file_name": file_name, "received_at": received_at,
-                                "line_no": [n for n, _ in body], "line": [t for _, t in body],
-                                "header_line": header})
-
-    def close(self) -> None:
-        pass
+from sensorlab.streaming.runner import path_exists, read_stream, run_available
+from sensorlab.workspace import join_path, materialize, run_dir
 
 
 def stream_readings_ingest(spark: SparkSession, tables_dir: str, folder: str | None = None,
@@ -72,25 +24,26 @@ def stream_readings_ingest(spark: SparkSession, tables_dir: str, folder: str | N
     """Typed readings parsed continuously from delivered lines; bad lines quarantined."""
     features = tables.sensor_columns(spark, tables_dir)
     folder = folder if folder is not None else run_dir(spark, "stream_readings_ingest")
-    good_path, bad_path = join_path(folder, "readings"), join_path(folder, "quarantine")
     lines = read_stream(spark, tables_dir, tables.READING_FILES, max_files_per_trigger)
-    paired = (lines.select(*csv.DELIVERY, "line_no", "line").groupBy(*csv.DELIVERY)
-              .transformWithStateInPandas(HeaderPairing(), PAIRED_SCHEMA, "Append", "None"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("header_text", drop_bom(drop_trailing_cr(F.col("header_line"))))
-        parsed = csv.parse_data_lines(csv.skip_non_data(rows), features).persist()
-        try:
-            csv.accepted(parsed, features).write.mode("overwrite").parquet(join_path(good_path, f"batch={batch_id}"))
-            csv.rejected(parsed).write.mode("overwrite").parquet(join_path(bad_path, f"batch={batch_id}"))
-        finally:
-            parsed.unpersist()
-
-    with state_store(spark, ROCKSDB):
-        run_available(paired.writeStream.outputMode("append").foreachBatch(publish),
-                      join_path(folder, "checkpoint"))
-    names = ["file_name", "received_at", "line_no", "status", *features]
-    if not path_exists(spark, good_path):
-        empty = csv.accepted(csv.parse_lines(tables.reading_files(spark, tables_dir).limit(0), features), features)
-        return empty
-    return spark.read.parquet(good_path).select(*[F.col(n) for n in names])
+        def keep(rows: DataFrame, table: str) -> None:
+            rows.write.mode("overwrite").parquet(join_path(folder, table, f"batch={batch_id}"))
+
+        keep(csv.headers(batch), "headers")
+        headers = spark.read.parquet(join_path(folder, "headers")).drop("batch")
+        body = batch.where("line_no > 1")
+        waited = join_path(folder, "waiting", f"batch={batch_id - 1}")
+        if path_exists(spark, waited):
+            body = body.unionByName(spark.read.schema(body.schema).parquet(waited))
+        parsed = materialize(csv.parse_data_lines(csv.skip_non_data(body.join(headers, csv.DELIVERY)), features))
+        keep(csv.accepted(parsed, features), "readings")
+        keep(csv.rejected(parsed), "quarantine")
+        keep(body.join(headers, csv.DELIVERY, "left_anti"), "waiting")
+
+    run_available(lines.select(*csv.DELIVERY, "line_no", "line").writeStream.foreachBatch(publish),
+                  join_path(folder, "checkpoint"))
+    readings = join_path(folder, "readings")
+    if not path_exists(spark, readings):
+        return csv.accepted(csv.parse_lines(tables.reading_files(spark, tables_dir).limit(0), features), features)
+    return spark.read.parquet(readings).select(*csv.DELIVERY, "line_no", csv.LABEL, *[col(f) for f in features])

@@ -1,92 +1,45 @@
 """Streaming evaluation and scoring.
 
-``stream_confusion_counts`` keeps, per (reading, model), the latest scoring
-seen so far in the state store.  When a newer scoring arrives it emits two
-change rows: the retraction of the pair's previous outcome and the
-insertion of its new one, so arrival order and retries do not matter.
-Change rows are joined to the readings' labels and summed per model and
-micro-batch into a table with one folder per batch; a replayed batch
-rewrites its own folder.  The current counts are the sum over all batches.
-
-``stream_scoring`` drops repeated records (state keyed by record id) and
-scores complete records with a fitted pipeline into a Parquet file sink,
-whose commit log writes each record exactly once.
+``stream_confusion_counts`` reduces each micro-batch to its latest scoring of
+every (reading, model) pair and keeps those in a table with one folder per
+batch; a replayed batch rewrites its own folder.  The counts come from the
+latest scorings of all batches, so arrival order and retries do not matter.
+
+``stream_scoring`` drops repeated records (state keyed by record id, in
+RocksDB because it grows with the records) and scores complete records with a
+fitted pipeline into a Parquet file sink, whose commit log writes each record
+exactly once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from sensorlab.functions.columns import all_present
 from sensorlab.operators import evaluation, models
 from sensorlab.sources import tables
-from sensorlab.streaming.runner import path_exists, read_stream, run_available
+from sensorlab.streaming.runner import path_exists, read_stream, run_available, state_store
 from sensorlab.workspace import join_path, run_dir
-from sensorlab.functions.shipping import ship_by_value
-
-ship_by_value(__name__)
-
-CHANGE_SCHEMA = "reading_id long, model string, prediction double, sign int"
-LATEST_STATE = "scored_at timestamp, prediction double"
-
 
-def latest_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Retract the pair's previous latest prediction and insert the new one, if newer."""
-    reading_id, model = key
-    best_time, best_pred = None, None
-    for batch in batches:
-        if batch.empty:
-            continue
-        i = batch["scored_at"].idxmax()
-        t, p = batch.at[i, "scored_at"], batch.at[i, "prediction"]
-        if best_time is None or t > best_time:
-            best_time, best_pred = t, p
-    if best_time is None:
-        return
-    rows = []
-    if state.exists:
-        old_time, old_pred = state.get
-        if pd.Timestamp(old_time) >= pd.Timestamp(best_time):
-            return
-        rows.append((reading_id, model, old_pred, -1))
-    state.update((pd.Timestamp(best_time).to_pydatetime(), None if pd.isna(best_pred) else float(best_pred)))
-    rows.append((reading_id, model, None if pd.isna(best_pred) else float(best_pred), 1))
-    yield pd.DataFrame(rows, columns=["reading_id", "model", "prediction", "sign"])
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def stream_confusion_counts(spark: SparkSession, tables_dir: str, folder: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Each model's TP, TN, FP and FN over the latest stored predictions, kept current."""
     folder = folder if folder is not None else run_dir(spark, "stream_confusion_counts")
-    deltas = join_path(folder, "deltas")
-    preds = read_stream(spark, tables_dir, tables.PREDICTIONS, max_files_per_trigger)
-    changes = (preds.select("reading_id", "model", "prediction", "scored_at")
-               .groupBy("reading_id", "model")
-               .applyInPandasWithState(latest_changes, CHANGE_SCHEMA, LATEST_STATE, "append",
-                                       GroupStateTimeout.NoTimeout))
-    readings = tables.readings(spark, tables_dir)
+    latest = join_path(folder, "latest")
+    stream = read_stream(spark, tables_dir, tables.PREDICTIONS, max_files_per_trigger)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        scored = evaluation.evaluable_pairs(batch, readings)
-        tag = evaluation.outcome(F.col("label"), F.col("prediction"))
-        counts = scored.groupBy("model").agg(
-            *[F.sum(F.when(tag == F.lit(t), F.col("sign")).otherwise(F.lit(0))).cast("long").alias(t.lower())
-              for t in ("TP", "TN", "FP", "FN")])
-        counts.write.mode("overwrite").parquet(join_path(deltas, f"batch={batch_id}"))
+        evaluation.latest_predictions(batch).write.mode("overwrite").parquet(join_path(latest, f"batch={batch_id}"))
 
-    run_available(changes.writeStream.outputMode("append").foreachBatch(publish), join_path(folder, "checkpoint"))
-    schema = "model string, tp long, tn long, fp long, fn long"
-    if not path_exists(spark, deltas):
-        return spark.createDataFrame([], schema)
-    total = spark.read.parquet(deltas).groupBy("model").agg(
-        *[F.sum(c).cast("long").alias(c) for c in ("tp", "tn", "fp", "fn")])
-    return total.filter((F.col("tp") + F.col("tn") + F.col("fp") + F.col("fn")) > 0)
+    run_available(stream.writeStream.foreachBatch(publish), join_path(folder, "checkpoint"))
+    arrived = spark.read.schema(stream.schema).parquet(latest) if path_exists(spark, latest) else (
+        tables.predictions(spark, tables_dir).limit(0))
+    return evaluation.confusion_counts(evaluation.evaluable_pairs(
+        evaluation.latest_predictions(arrived), tables.readings(spark, tables_dir)))
 
 
 def stream_scoring(spark: SparkSession, tables_dir: str, folder: str | None = None,
@@ -112,8 +65,9 @@ def stream_scoring(spark: SparkSession, tables_dir: str, folder: str | None = No
     distinct = records.filter(all_present(features)).dropDuplicates(["record_id"])
     scored = models.predict_only(model, distinct).select("record_id", "unit_code", "prediction")
     out = join_path(folder, "scored")
-    run_available(scored.writeStream.outputMode("append").format("parquet").option("path", out),
-                  join_path(folder, "checkpoint"))
+    with state_store(spark, ROCKSDB):
+        run_available(scored.writeStream.outputMode("append").format("parquet").option("path", out),
+                      join_path(folder, "checkpoint"))
     if not path_exists(spark, out):
         return spark.createDataFrame([], "record_id long, unit_code string, prediction double")
     return spark.read.parquet(out)

@@ -40,13 +40,6 @@ def read_stream(spark: SparkSession, tables_dir: str, name: str,
     return reader.parquet(stream_path(tables_dir, name))
 
 
-def read_stream_path(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
-
-
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process everything that has arrived, then stop; raise if the query failed."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

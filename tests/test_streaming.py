@@ -65,47 +65,51 @@ def _run_twice(spark, job, source_dir, streamed):
     _arrive(root, streamed, files[:2])
     job(spark, root, folder=folder, max_files_per_trigger=1)
     _arrive(root, streamed, files[2:])
-    return root, job(spark, root, folder=folder, max_files_per_trigger=1)
+    return folder, job(spark, root, folder=folder, max_files_per_trigger=1)
 
 
 def test_stream_totals(spark, sf001):
-    root, got = _run_twice(spark, aggregates.stream_totals, sf001, tables.BIG_READINGS)
+    folder, got = _run_twice(spark, aggregates.stream_totals, sf001, tables.BIG_READINGS)
     features = tables.sensor_columns(spark, sf001)
     want = totals.column_totals(tables.big_readings(spark, sf001), features)
     _assert_rows_close(_rows(got, 1), _rows(want, 1))
 
 
 def test_stream_class_summary(spark, sf001):
-    root, got = _run_twice(spark, aggregates.stream_class_summary, sf001, tables.BIG_READINGS)
+    folder, got = _run_twice(spark, aggregates.stream_class_summary, sf001, tables.BIG_READINGS)
     features = tables.sensor_columns(spark, sf001)
     want = profile.class_stats(tables.big_readings(spark, sf001), "status", features).filter("n > 0")
     _assert_rows_close(_rows(got, 2), _rows(want.select(*got.columns), 2))
 
 
 def test_stream_missing_audit(spark, sf001):
-    root, got = _run_twice(spark, aggregates.stream_missing_audit, sf001, tables.BIG_READINGS)
+    folder, got = _run_twice(spark, aggregates.stream_missing_audit, sf001, tables.BIG_READINGS)
     want = quality.missing_counts(tables.big_readings(spark, sf001))
     assert _rows(got, 1) == _rows(want, 1)
 
 
 def test_stream_confusion_counts(spark, sf001):
-    root, got = _run_twice(spark, predictions.stream_confusion_counts, sf001, tables.PREDICTIONS)
+    folder, got = _run_twice(spark, predictions.stream_confusion_counts, sf001, tables.PREDICTIONS)
     want = evaluation.confusion_counts(spark, sf001)
     assert _rows(got, 1) == _rows(want, 1)
 
 
 def test_stream_readings_ingest(spark, sf001):
-    root, got = _run_twice(spark, stream_ingest.stream_readings_ingest, sf001, tables.READING_FILES)
+    folder, got = _run_twice(spark, stream_ingest.stream_readings_ingest, sf001, tables.READING_FILES)
     features = tables.sensor_columns(spark, sf001)
     from sensorlab.sources import delivered_csv as csv
 
     want = csv.accepted(csv.parse_lines(tables.reading_files(spark, sf001), features), features)
     assert got.count() == want.count()
     assert got.exceptAll(want.select(*got.columns)).count() == 0
+    bad = csv.rejected(csv.parse_lines(tables.reading_files(spark, sf001), features))
+    quarantine = spark.read.parquet(os.path.join(folder, "quarantine")).select(bad.columns)
+    assert quarantine.count() == bad.count() > 0
+    assert quarantine.exceptAll(bad).count() == 0
 
 
 def test_stream_scoring(spark, sf001):
-    root, got = _run_twice(spark, predictions.stream_scoring, sf001, tables.BIG_READINGS)
+    folder, got = _run_twice(spark, predictions.stream_scoring, sf001, tables.BIG_READINGS)
     features = tables.sensor_columns(spark, sf001)
     from sensorlab.functions.columns import all_present
 
