@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorlab.functions.columns import col
 from sensorlab.operators import evaluation
 from sensorlab.sources import tables
 from sensorlab.workspace import run_dir
@@ -57,7 +58,7 @@ def misclassified_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     wrong = pairs.filter(F.col("prediction") != F.col("label"))
     return wrong.select("reading_id", "model", LABEL, "prediction",
                         F.when(F.col("prediction") == 1.0, F.lit("FP")).otherwise(F.lit("FN")).alias("outcome"),
-                        *features)
+                        *[col(f) for f in features])
 
 
 def orphan_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,7 +79,7 @@ def prediction_preview(spark: SparkSession, tables_dir: str, model: str = "decis
                                        tables.readings(spark, tables_dir), keep=features)
     top = pairs.orderBy("reading_id").limit(n)
     return top.select("reading_id", "prediction", "label",
-                      F.array(*[F.col(f) for f in features]).alias("features"))
+                      F.array(*[col(f) for f in features]).alias("features"))
 
 
 def latest_predictions(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:

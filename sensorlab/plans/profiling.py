@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlab.functions.labels import ABNORMAL
+from sensorlab.functions.columns import col
 from sensorlab.operators import profile
 from sensorlab.sources import tables
 from sensorlab.sources.sinks import written
@@ -29,7 +30,7 @@ def _big(spark: SparkSession, tables_dir: str):
 def class_slice(spark: SparkSession, tables_dir: str, value: str = ABNORMAL) -> DataFrame:
     """The readings of one class, label dropped, repeats kept."""
     df, features = _readings(spark, tables_dir)
-    return profile.class_slice(df.select("reading_id", LABEL, *features), LABEL, value)
+    return profile.class_slice(df.select("reading_id", LABEL, *[col(f) for f in features]), LABEL, value)
 
 
 def class_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,10 +7,10 @@ columns a job does not use and pushes filters into the Parquet reader.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
+from sensorlab.workspace import path_exists
+
 READINGS = "reactor_readings"
 BIG_READINGS = "reactor_readings_big"
 READING_FILES = "reading_files"
@@ -20,18 +20,15 @@ ORIGINS = "reading_origins"
 ARRIVALS = "record_arrivals"
 
 
-def table_path(tables_dir: str, name: str) -> str:
+def table_path(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """The table's folder if there is one, else its Parquet file (or folder with that ending)."""
     plain = tables_dir.rstrip("/") + "/" + name
-    if "://" not in tables_dir and not os.path.exists(plain) and os.path.exists(plain + ".parquet"):
-        return plain + ".parquet"
-    if "://" in tables_dir:
-        return plain + ".parquet"
-    return plain
+    return plain if path_exists(spark, plain) else plain + ".parquet"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Lazy scan of one table of the folder."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    return spark.read.parquet(table_path(spark, tables_dir, name))
 
 
 def sensor_columns(spark: SparkSession, tables_dir: str) -> tuple[str, ...]:

@@ -17,8 +17,8 @@ from sensorlab.functions.columns import col
 from sensorlab.functions.labels import in_classes
 from sensorlab.operators import profile, quality, totals
 from sensorlab.sources import tables
-from sensorlab.streaming.runner import path_exists, read_stream, run_available
-from sensorlab.workspace import join_path, run_dir
+from sensorlab.streaming.runner import read_stream, run_available
+from sensorlab.workspace import join_path, path_exists, run_dir
 
 LABEL = "status"
 

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from sensorlab.functions.columns import col
 from sensorlab.sources import delivered_csv as csv
 from sensorlab.sources import tables
-from sensorlab.streaming.runner import path_exists, read_stream, run_available
-from sensorlab.workspace import join_path, materialize, run_dir
+from sensorlab.streaming.runner import read_stream, run_available
+from sensorlab.workspace import join_path, materialize, path_exists, run_dir
 
 
 def stream_readings_ingest(spark: SparkSession, tables_dir: str, folder: str | None = None,

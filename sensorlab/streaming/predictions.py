@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from sensorlab.functions.columns import all_present
 from sensorlab.operators import evaluation, models
 from sensorlab.sources import tables
-from sensorlab.streaming.runner import path_exists, read_stream, run_available, state_store
-from sensorlab.workspace import join_path, run_dir
+from sensorlab.streaming.runner import read_stream, run_available, state_store
+from sensorlab.workspace import join_path, path_exists, run_dir
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 

@@ -11,23 +11,19 @@ that a replayed micro-batch replaces its own output instead of adding to it.
 
 from __future__ import annotations
 
-import os
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from sensorlab.sources import tables
+from sensorlab.workspace import is_folder
 
 
-def stream_path(tables_dir: str, name: str) -> str:
+def stream_path(spark: SparkSession, tables_dir: str, name: str) -> str:
     """Path for a file stream over a table: its folder, or a glob of its single file."""
-    folder = tables_dir.rstrip("/") + "/" + name
-    if "://" not in tables_dir and os.path.isdir(folder):
-        return folder
-    if "://" not in tables_dir and os.path.isdir(folder + ".parquet"):
-        return folder + ".parquet"
-    return tables_dir.rstrip("/") + "/" + name + "[.]parquet"
+    path = tables.table_path(spark, tables_dir, name)
+    return path if is_folder(spark, path) else path.removesuffix(".parquet") + "[.]parquet"
 
 
 def read_stream(spark: SparkSession, tables_dir: str, name: str,
@@ -37,7 +33,7 @@ def read_stream(spark: SparkSession, tables_dir: str, name: str,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(stream_path(tables_dir, name))
+    return reader.parquet(stream_path(spark, tables_dir, name))
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
@@ -66,9 +62,3 @@ def state_store(spark: SparkSession, provider: str):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, before)
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)

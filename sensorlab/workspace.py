@@ -59,3 +59,19 @@ def _join(root: str, *parts: str) -> str:
 def join_path(root: str, *parts: str) -> str:
     """Join folder names under a local path or a URI."""
     return _join(root, *parts)
+
+
+def _file_system(spark: SparkSession, path: str):
+    """The file system of a path, as Spark reads it, and the path itself."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    files, hadoop_path = _file_system(spark, path)
+    return files.exists(hadoop_path)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    files, hadoop_path = _file_system(spark, path)
+    return files.exists(hadoop_path) and files.getFileStatus(hadoop_path).isDirectory()
