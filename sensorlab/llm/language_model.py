@@ -4,8 +4,10 @@ A small network sees the two words on either side of a masked word and
 predicts it.  Words are hashed to a fixed number of buckets.  The network
 predicts the bucket's frequency class; the corpus counts give the bucket's
 share of its class.  Counts and weights come from the whole corpus: every
-task counts its words, then trains on its own documents from a common start,
-and the weights are averaged by the words each task has seen.
+task counts its words, then the documents are dealt out by their ids and each
+task trains on its hand from a common start.  The weights are averaged by the
+words each task has seen; that needs even hands, while input files often hold
+one source or language each.
 """
 
 from __future__ import annotations
@@ -20,7 +22,9 @@ from pyspark.sql import functions as F
 
 from sensorlab.llm.batches import owners, slices, split_words
 
-BUCKETS, INPUTS, HIDDEN, CLASSES = 1 << 16, 1 << 11, 16, 32
+BUCKETS, INPUTS, HIDDEN, CLASSES = 1 << 20, 1 << 11, 16, 32
+#: What a bucket without words counts for.
+UNSEEN = 0.01
 AROUND = (-2, -1, 1, 2)
 MINIBATCH = 8192
 #: Sizes of the weights: a table for each place of the window, then the softmax.
@@ -90,17 +94,17 @@ def count_words(docs: DataFrame) -> np.ndarray:
 def classes(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each bucket's frequency class, of equal mass, and the log of its share in the class."""
     order = np.argsort(-counts, kind="stable")
-    smooth = counts[order] + 1.0
+    smooth = counts[order] + UNSEEN
     before = np.cumsum(smooth) - smooth
-    of = np.empty(BUCKETS, np.int64)
-    of[order] = np.minimum(before / smooth.sum() * CLASSES, CLASSES - 1).astype(np.int64)
-    mass = np.bincount(of, counts + 1.0, minlength=CLASSES)
-    return of, np.log((counts + 1.0) / mass[of])
+    of = np.empty(BUCKETS, np.int8)
+    of[order] = np.minimum(before / smooth.sum() * CLASSES, CLASSES - 1)
+    mass = np.bincount(of, counts + UNSEEN, minlength=CLASSES)
+    return of, np.log((counts + UNSEEN) / mass[of])
 
 
-def fit_language_model(docs: DataFrame, text_column: str = "text") -> dict[str, object]:
+def fit_language_model(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> dict[str, object]:
     """Count words and train the network on all documents."""
-    docs = docs.select(F.col(text_column).alias("text"))
+    docs = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     of_bucket, share = classes(count_words(docs))
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,7 +121,7 @@ def fit_language_model(docs: DataFrame, text_column: str = "text") -> dict[str,
             values = np.concatenate([*(w.ravel() for w in weights), [1.0]]) * seen
             yield pa.record_batch([pa.array(np.arange(len(values))), pa.array(values)], names=["place", "value"])
 
-    sums = (docs.mapInArrow(learn, "place long, value double").groupBy("place").agg(F.sum("value").alias("value"))
+    sums = (docs.repartition("doc_id").mapInArrow(learn, "place long, value double").groupBy("place").agg(F.sum("value").alias("value"))
             .toArrow().sort_by("place").column("value").to_numpy())  # as many numbers as the network has
     weights = start_weights()
     if len(sums):
