@@ -93,6 +93,13 @@ def estimator(name: str, n_features: int):
     raise ValueError(f"unknown model {name!r}")
 
 
+def candidates(n_features: int) -> dict[str, object]:
+    """The classifiers and settings that model selection compares, by name."""
+    trees = {f"tree_depth_{depth}": decision_tree(maxDepth=depth) for depth in (3, 5, 10)}
+    svms = {f"svm_reg_{share:g}": linear_svm(regParam=share) for share in (0.0, 0.1)}
+    return {**trees, **svms, "neural_net": neural_net(n_features)}
+
+
 def fit(train: DataFrame, label: str, features: Sequence[str], classifier,
         order: Sequence[str] | None = CLASSES) -> PipelineModel:
     """Fit assembler, label indexer and ``classifier`` on the training rows."""

@@ -8,9 +8,11 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from sensorlab.sources import delivered_csv as csv
 from sensorlab.sources import tables
+from sensorlab.sources.csv_files import TIME_FORMAT, csv_scan
 from sensorlab.sources.sinks import written
 from sensorlab.sources.upsert import BUCKETS, upsert_latest_group
 from sensorlab.workspace import join_path, run_dir
@@ -64,6 +66,23 @@ def readings_file_merge(spark: SparkSession, tables_dir: str, table_path: str |
         parsed.unpersist()
 
 
+def load_readings_csv(spark: SparkSession, path: str, features, out_dir: str | None = None, key: str = "record_id",
+                      texts=("unit_code", "status")) -> DataFrame:
+    """Load a folder of CSV readings by its header and keep it as a typed table.
+
+    Types are inferred from the values, except where a value could mislead:
+    sensors are doubles even if all their numbers are whole, the key is a
+    long, and ``texts`` stay as written.  Quoted texts may hold line breaks, so
+    a file is read by one task; deliver large data as many files.
+    """
+    fixed = {key: T.LongType(), **dict.fromkeys(texts, T.StringType()), **dict.fromkeys(features, T.DoubleType())}
+    # With a null value that no text has, only unquoted empty fields are null and quoted ones are empty texts.
+    options = {"multiLine": True, "escape": '"', "timestampFormat": TIME_FORMAT, "nullValue": "\uffff\0"}
+    inferred = csv_scan(spark, path, **options).schema
+    schema = T.StructType([T.StructField(f.name, fixed.get(f.name, f.dataType)) for f in inferred])
+    return written(spark, csv_scan(spark, path, schema, **options), "load_readings_csv", out_dir, "readings")
+
+
 def redelivery_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What changed, line by line, when a file was delivered again."""
     return csv.redelivered_changes(tables.reading_files(spark, tables_dir))

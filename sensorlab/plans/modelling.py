@@ -8,16 +8,20 @@ so that later scoring jobs can load them.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlab.operators import models, split
+from sensorlab.operators import evaluation, models, split
 from sensorlab.sources import tables
 from sensorlab.sources.sinks import written
-from sensorlab.workspace import join_path, run_dir
+from sensorlab.workspace import join_path, materialize, run_dir
 
 LABEL = "status"
+#: Parts of the training readings for cross-validation, dealt by a hash unrelated to the split's.
+FOLDS, FOLD_SEED = 3, 27
 
 
 def usable_split(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, tuple[str, ...]]:
@@ -40,7 +44,9 @@ def train_model(spark: SparkSession, tables_dir: str, name: str,
     The fitted pipeline is saved under ``model_dir`` when given.
     """
     rows, features = usable_split(spark, tables_dir)
-    model = models.fit(rows.filter(F.col("split") == "train"), LABEL, features, models.estimator(name, len(features)))
+    # Written rows lie in as many partitions as their size needs, which every optimiser step has to visit.
+    train = materialize(rows.filter(F.col("split") == "train"))
+    model = models.fit(train, LABEL, features, models.estimator(name, len(features)))
     if model_dir is not None:
         model.write().overwrite().save(join_path(model_dir, name))
     return model, rows.filter(F.col("split") == "test")
@@ -96,6 +102,35 @@ def big_readings_scoring(spark: SparkSession, tables_dir: str, out_dir: str | No
     return written(spark, scored, "big_readings_scoring", folder, "scored")
 
 
+def model_selection_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Choose among classifiers and settings by cross-validation; measure the winner on the test split.
+
+    Each candidate predicts every training reading after training on the other
+    folds.  The one with the fewest wrong is fitted on all training readings,
+    measured once on the test readings and saved under ``out_dir``.
+    """
+    folder = out_dir if out_dir is not None else run_dir(spark, "model_selection_run")
+    rows, features = usable_split(spark, tables_dir)
+    fold = F.pmod(split.split_bucket(F.col("reading_id"), FOLD_SEED), F.lit(FOLDS))
+    rows = written(spark, rows.withColumn("fold", fold), "model_selection_run", folder, "readings")
+    train, candidates = rows.filter(F.col("split") == "train"), models.candidates(len(features))
+    validated = []
+    for name, classifier in candidates.items():
+        for k in range(FOLDS):
+            model = models.fit(train.filter(F.col("fold") != k), LABEL, features, classifier)
+            validated.append(models.score(model, train.filter(F.col("fold") == k))
+                             .select(F.lit(name).alias("candidate"), "label", "prediction"))
+    errors = evaluation.accuracy(reduce(DataFrame.unionByName, validated), by=["candidate"]).select(
+        "candidate", F.col("n").alias("n_validated"), F.col("error_rate").alias("cv_error"))
+    errors = written(spark, errors, "model_selection_run", folder, "validation")
+    best = errors.orderBy("cv_error", "candidate").first()["candidate"]  # one row per candidate
+    model = models.fit(train, LABEL, features, candidates[best])
+    model.write().save(join_path(folder, "model"))
+    tested = models.score(model, rows.filter(F.col("split") == "test")).agg(
+        F.avg((F.col("label") != F.col("prediction")).cast("double")).alias("error")).first()["error"]
+    chosen = F.col("candidate") == best
+    return written(spark, errors.select("*", chosen.alias("chosen"), F.when(chosen, F.lit(tested)).alias("test_error")),
+                   "model_selection_run", folder, "comparison")
 
 
 _SENSORS = ["power_range_sensor_1", "power_range_sensor_2", "power_range_sensor_3", "power_range_sensor_4",

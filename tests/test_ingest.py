@@ -60,4 +60,4 @@ def test_merge_keeps_latest_delivery_and_is_idempotent(spark, sf001):
     first = ingest.readings_file_merge(spark, sf001, table_path=path).count()
     again = ingest.readings_file_merge(spark, sf001, table_path=path)
     assert again.count() == first
-    assert again.groupBy("file_name").agg({"received_at": "count"}).count() > 0
+    assert again.select("file_name", "received_at").distinct().groupBy("file_name").count().where("count > 1").isEmpty()
