@@ -90,6 +90,5 @@ def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each document's pseudo-likelihood by a network trained on all documents."""
-    docs = read(spark, tables_dir, "documents")
-    return language_model.score_documents(docs, language_model.fit_language_model(docs))
+    """Each document's pseudo-likelihood by the words and pairs of all documents."""
+    return language_model.score_documents(read(spark, tables_dir, "documents"))

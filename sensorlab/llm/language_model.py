@@ -1,13 +1,15 @@
 """Masked pseudo-likelihood: how well each word fits between its neighbours.
 
-A small network sees the two words on either side of a masked word and
-predicts it.  Words are hashed to a fixed number of buckets.  The network
-predicts the bucket's frequency class; the corpus counts give the bucket's
-share of its class.  Counts and weights come from the whole corpus: every
-task counts its words, then the documents are dealt out by their ids and each
-task trains on its hand from a common start.  The weights are averaged by the
-words each task has seen; that needs even hands, while input files often hold
-one source or language each.
+Every word is masked in turn and predicted from the two words on either side.
+Each neighbour predicts what stands at its distance as often as it does in
+the corpus, and the word's own frequency is a fifth prediction.  They are
+mixed by how far neighbours of such a frequency can be trusted, which is
+learned from all documents.  The masked word itself is taken out of the counts.
+
+All words and pairs are counted, in tables that grow with the corpus.
+Documents are stored in lots.  A lot sends the counts of its distinct words
+and pairs, so frequent ones cost one entry a lot; it gets back what other lots
+have of them, in the same order, and scores its documents by the totals.
 """
 
 from __future__ import annotations
@@ -20,142 +22,232 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlab.llm.batches import owners, slices, split_words
+from sensorlab.llm.batches import mix, owners, slices, split_words
+from sensorlab.llm.components import stored
+from sensorlab.workspace import run_dir
 
-BUCKETS, INPUTS, HIDDEN, CLASSES = 1 << 20, 1 << 11, 16, 32
-#: What a bucket without words counts for.
+#: Bytes of text in a lot (one document at least).
+LOT_BYTES = 12 << 20
+#: What a word counts for that is nowhere else.
 UNSEEN = 0.01
 AROUND = (-2, -1, 1, 2)
-MINIBATCH = 8192
-#: Sizes of the weights: a table for each place of the window, then the softmax.
-SHAPES = ((len(AROUND), INPUTS + 1, HIDDEN), (HIDDEN, CLASSES), (CLASSES,))
-
-
-def windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The bucket of every word, the input codes around it, and the texts' offsets."""
-    codes, offsets, words = split_words(texts)
-    of_word = pd.util.hash_array(words.to_numpy(zero_copy_only=False).astype(object), categorize=False)
-    bucket = (of_word % np.uint64(BUCKETS)).astype(np.int64)[codes]
-    # Texts lie apart, so windows at their ends see the code for "no word".
-    margin = max(AROUND)
-    at = np.arange(len(codes)) + margin * (owners(offsets) + 1)
-    spread = np.full(len(codes) + margin * (len(offsets) + 1), INPUTS)
-    spread[at] = bucket % INPUTS
-    return bucket, np.stack([spread[at + o] for o in AROUND], axis=1), offsets
-
-
-def start_weights() -> list[np.ndarray]:
-    rng = np.random.default_rng(11)
-    return [rng.normal(0, 0.1, shape).astype(np.float32) for shape in SHAPES]
-
-
-def forward(weights: list[np.ndarray], around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hidden values, and log-probabilities of the classes."""
-    tables, out, shift = weights
-    hidden = np.tanh(sum(tables[i][around[:, i]] for i in range(len(AROUND))))
-    odds = hidden @ out + shift
-    odds -= odds.max(axis=1, keepdims=True)
-    odds -= np.log(np.exp(odds).sum(axis=1, keepdims=True))
-    return hidden, odds
-
-
-def train(weights: list[np.ndarray], squares: list[np.ndarray], around: np.ndarray, target: np.ndarray) -> None:
-    """One step of adaptive gradient descent on a minibatch, in place."""
-    hidden, odds = forward(weights, around)
-    miss = np.exp(odds)
-    miss[np.arange(len(target)), target] -= 1
-    miss /= len(target)
-    back = (miss @ weights[1].T) * (1 - hidden**2)
-    slopes = [np.empty(SHAPES[0], np.float32), hidden.T @ miss, miss.sum(axis=0)]
+#: Frequencies of neighbours are told apart by their powers of two.
+POWERS = 64
+#: Positions that are worked on at a time.
+STRETCH = 1 << 17
+#: Bits that tell codes of one part apart.  Parts stay equally large, so two codes
+#: in a hundred million are the same at any size of the corpus.
+CODE_BITS = 48
+COUNTS = "part long, lot long, asks boolean, size long, codes binary, counts binary"
+
+
+def packed(numbers: np.ndarray) -> bytes:
+    """Compress 64-bit numbers byte by byte: sorted or small ones share their high bytes."""
+    planes = np.ascontiguousarray(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T)
+    return pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def unpacked(data: bytes, size: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, size * 8, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, size).T).view("<u8").ravel()
+
+
+class Places:
+    """The words of a lot, their pairs one and two places apart, and how often each occurs in the lot.
+
+    Texts lie two places apart, and the places between them hold a word of
+    their own, so that the ends of a text are neighbours like others.
+    """
+
+    def __init__(self, texts: pa.Array) -> None:
+        words, self.offsets, names = split_words(texts)
+        margin, between = max(AROUND), len(names)
+        self.at = np.arange(len(words)) + margin * (owners(self.offsets) + 1)
+        line = np.full(len(words) + margin * len(self.offsets), between)
+        line[self.at] = words
+        of_word = pd.util.hash_array(names.to_numpy(zero_copy_only=False).astype(object), categorize=False)
+        of_word = np.append(of_word, np.uint64(0))
+        codes, counts, self.index, start = [mix(of_word)], [np.bincount(line, minlength=between + 1)], [line.astype(np.int32)], between + 1
+        counts[0][between] -= margin  # so that it counts texts, however many lots there are
+        for distance in range(1, margin + 1):
+            pairs, index, n = np.unique(line[:-distance] * (between + 1) + line[distance:], return_inverse=True,
+                                        return_counts=True)
+            first, second = np.divmod(pairs, between + 1)
+            codes.append(mix(mix(of_word[first] + np.uint64(distance)) * np.uint64(0x9E3779B97F4A7C15) + of_word[second]))
+            counts.append(n)
+            self.index.append((index + start).astype(np.int32))
+            start += len(pairs)
+        self.codes, self.counts = np.concatenate(codes), np.concatenate(counts)
+
+    def dealt(self, parts: int) -> tuple[np.ndarray, np.ndarray]:
+        """The order of the codes, and where each part of them starts and ends in it."""
+        order = np.argsort(self.codes)
+        part = (self.codes[order] >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+        return order, np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
+
+    def predictions(self, counts: np.ndarray, n_words: int, masked: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """By stretches: each neighbour's power of two, and the probabilities that neighbours and frequency give.
+
+        ``masked`` is 1 if the texts are among those counted, else 0.
+        """
+        for start in range(0, len(self.at), STRETCH):
+            part = slice(start, start + STRETCH)
+            at = self.at[part]
+            power, chance = np.empty((len(AROUND), len(at)), np.int64), np.empty((len(AROUND) + 1, len(at)))
+            for i, step in enumerate(AROUND):
+                seen = counts[self.index[0][at + step]] - masked
+                both = counts[self.index[abs(step)][at + min(step, 0)]] - masked
+                power[i] = np.frexp(seen)[1]
+                chance[i] = both / np.maximum(seen, 1)
+            chance[-1] = (counts[self.index[0][at]] - masked + UNSEEN) / ((1 + UNSEEN) * max(n_words, 1))
+            yield part, power, chance
+
+
+def mixed(trust: np.ndarray, power: np.ndarray, chance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The share of each prediction in the mixture, and the probability of each word."""
+    shares = np.ones_like(chance)  # the word's own frequency has a trust of one
     for i in range(len(AROUND)):
-        for h in range(HIDDEN):
-            slopes[0][i, :, h] = np.bincount(around[:, i], back[:, h], minlength=INPUTS + 1)
-    for weight, square, slope in zip(weights, squares, slopes):
-        square += slope**2
-        weight -= 0.1 * slope / (np.sqrt(square) + 1e-6)
+        shares[i] = trust[i][power[i]]
+    shares /= shares.sum(axis=0)
+    return shares, (shares * chance).sum(axis=0)
 
 
-def count_words(docs: DataFrame) -> np.ndarray:
-    """How often each bucket's words occur in all documents."""
+def evidence(places: Places) -> np.ndarray:
+    """For each neighbour and power of two: what its predictions earned, and what an even mixture gave them.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(BUCKETS, np.int64)
-        for batch in slices(batches):
-            total += np.bincount(windows(batch.column("text"))[0], minlength=BUCKETS)
-        seen = np.flatnonzero(total)
-        yield pa.record_batch([pa.array(seen), pa.array(total[seen])], names=["bucket", "n"])
-
-    found = docs.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(BUCKETS, np.int64)  # one number a bucket, whatever the corpus's size
-    counts[found.column("bucket").to_numpy()] = found.column("n").to_numpy()
-    return counts
-
-
-def classes(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each bucket's frequency class, of equal mass, and the log of its share in the class."""
-    order = np.argsort(-counts, kind="stable")
-    smooth = counts[order] + UNSEEN
-    before = np.cumsum(smooth) - smooth
-    of = np.empty(BUCKETS, np.int8)
-    of[order] = np.minimum(before / smooth.sum() * CLASSES, CLASSES - 1)
-    mass = np.bincount(of, counts + UNSEEN, minlength=CLASSES)
-    return of, np.log((counts + UNSEEN) / mass[of])
-
-
-def fit_language_model(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> dict[str, object]:
-    """Count words and train the network on all documents."""
+    The last number is the count of words.  All of it adds up over lots.
+    """
+    sums, even = np.zeros((2, len(AROUND), POWERS)), np.ones((len(AROUND), POWERS))
+    for _, power, chance in places.predictions(places.counts, len(places.at), 1):
+        shares, total = mixed(even, power, chance)
+        own = shares[-1] * chance[-1] / total
+        for i in range(len(AROUND)):
+            sums[0, i] += np.bincount(power[i], shares[i] * chance[i] / total, POWERS)
+            sums[1, i] += np.bincount(power[i], own, POWERS)
+    return np.append(sums.ravel(), len(places.at))
+
+
+def learned_trust(sums: np.ndarray) -> np.ndarray:
+    """Trust in each neighbour by its power of two; frequencies that no lot has reached take the nearest below."""
+    earned, own = sums.reshape(2, len(AROUND), POWERS)
+    trust = (earned + UNSEEN) / (own + UNSEEN)
+    known = np.maximum.accumulate(np.where(earned + own > 0, np.arange(POWERS), 0), axis=1)
+    return np.take_along_axis(trust, known, axis=1)
+
+
+def in_lots(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """Documents as compressed lots: ``lot`` and ``documents``."""
     docs = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    of_bucket, share = classes(count_words(docs))
-
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, seen = start_weights(), 0
-        squares = [np.zeros_like(w) for w in weights]
-        for batch in slices(batches):
-            bucket, around, _ = windows(batch.column("text"))
-            seen += len(bucket)
-            order = np.random.default_rng(len(bucket)).permutation(len(bucket))
-            for start in range(0, len(order), MINIBATCH):
-                at = order[start:start + MINIBATCH]
-                train(weights, squares, around[at], of_bucket[bucket[at]])
-        if seen:
-            values = np.concatenate([*(w.ravel() for w in weights), [1.0]]) * seen
-            yield pa.record_batch([pa.array(np.arange(len(values))), pa.array(values)], names=["place", "value"])
-
-    sums = (docs.repartition("doc_id").mapInArrow(learn, "place long, value double").groupBy("place").agg(F.sum("value").alias("value"))
-            .toArrow().sort_by("place").column("value").to_numpy())  # as many numbers as the network has
-    weights = start_weights()
-    if len(sums):
-        ends = np.cumsum([0, *(w.size for w in weights)])
-        weights = [(sums[a:b] / sums[-1]).reshape(w.shape).astype(np.float32)
-                   for w, a, b in zip(weights, ends, ends[1:])]
-    return {"weights": weights, "of_bucket": of_bucket, "share": share}
-
-
-def score_texts(texts: pa.Array, model: dict[str, object]) -> tuple[np.ndarray, np.ndarray]:
-    """The number of words and the summed log-probability of each text."""
-    bucket, around, offsets = windows(texts)
-    each = model["share"][bucket]
-    for start in range(0, len(bucket), MINIBATCH):
-        part = slice(start, start + MINIBATCH)
-        odds = forward(model["weights"], around[part])[1]
-        each[part] += odds[np.arange(len(odds)), model["of_bucket"][bucket[part]]]
-    return np.diff(offsets), np.bincount(owners(offsets), each, minlength=len(texts))
-
-
-def score_documents(docs: DataFrame, model: dict[str, object], id_column: str = "doc_id",
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+
+        def lot() -> pa.RecordBatch:
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, held[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                for batch in held:
+                    out.write_batch(batch)
+            return pa.record_batch([pa.array([sink.getvalue().to_pybytes()], pa.binary())], names=["documents"])
+
+        for batch in slices(batches, most=LOT_BYTES // 4):
+            if held and size + batch.nbytes > LOT_BYTES:
+                yield lot()
+                held, size = [], 0
+            held.append(batch)
+            size += batch.nbytes
+        if held:
+            yield lot()
+
+    return docs.mapInArrow(pack, "documents binary").select(F.monotonically_increasing_id().alias("lot"), "documents")
+
+
+def opened(documents: bytes) -> pa.Table:
+    return pa.ipc.open_stream(documents).read_all().combine_chunks()
+
+
+def texts_of(table: pa.Table) -> pa.Array:
+    return table.column("text").combine_chunks()
+
+
+def lot_counts(lots: DataFrame, parts: int, counted: bool, asks: bool) -> DataFrame:
+    """What each lot has of each part of the codes; its evidence is in part -1."""
+
+    shift = np.uint64(max(0, 64 - CODE_BITS - (parts - 1).bit_length()))
+
+    def sent(lot: int, documents: pa.Buffer) -> pa.RecordBatch:
+        places = Places(texts_of(opened(documents)))
+        order, ends = places.dealt(parts)
+        codes, counts = places.codes[order] >> shift, places.counts[order] * counted
+        rows = [(i, lot, asks, b - a, packed(np.diff(codes[a:b], prepend=np.uint64(0))), packed(counts[a:b]))
+                for i, (a, b) in enumerate(zip(ends, ends[1:])) if a < b]
+        if counted:
+            rows.append((-1, lot, asks, 0, evidence(places).tobytes(), b""))
+        return pa.record_batch([pa.array(c) for c in zip(*rows)], names=["part", "lot", "asks", "size", "codes", "counts"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lot, documents in zip(batch.column("lot").to_pylist(), batch.column("documents")):
+                yield sent(lot, documents.as_buffer())
+
+    return lots.mapInArrow(count, COUNTS)
+
+
+def totals(table: pa.Table) -> pa.Table:
+    """For the lots that ask: what other lots have of each of their codes of one part."""
+    rows = table.to_pylist()
+    if rows[0]["part"] < 0:
+        sums = sum(np.frombuffer(r["codes"]) for r in rows)
+        rows = [rows[0] | {"lot": -1, "codes": sums.tobytes()}]
+        return pa.Table.from_pylist(rows, table.schema)
+    codes = [np.cumsum(unpacked(r["codes"], r["size"]), dtype=np.uint64) for r in rows]
+    counts = [unpacked(r["counts"], r["size"]).astype(np.int64) for r in rows]
+    _, index = np.unique(np.concatenate(codes), return_inverse=True)
+    total = np.bincount(index, np.concatenate(counts)).astype(np.int64)[index]
+    out, start = [], 0
+    for row, own in zip(rows, counts):
+        more = total[start:start + len(own)] - own
+        start += len(own)
+        if row["asks"] and more.any():
+            out.append(row | {"codes": b"", "counts": packed(more)})
+    return pa.Table.from_pylist(out, table.schema)
+
+
+def score_documents(docs: DataFrame, corpus: DataFrame | None = None, id_column: str = "doc_id",
                     text_column: str = "text") -> DataFrame:
     """``doc_id``, ``n_words``, ``log_likelihood`` (the sum over all words) and ``per_word`` of every row.
 
-    Null and empty texts have a likelihood of 0 and no value per word; equal
-    texts get equal scores.  Other columns are not read.
+    Words and pairs are counted in ``corpus``, or in the documents themselves
+    if there is none.  Null and empty texts have a likelihood of 0 and no
+    value per word; equal texts get equal scores.  Other columns are not read.
     """
-    rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    schema = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, n_words long, log_likelihood double"
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            n, total = score_texts(batch.column("text"), model)
-            yield pa.record_batch([batch.column("doc_id"), pa.array(n), pa.array(total)],
-                                  names=["doc_id", "n_words", "log_likelihood"])
-
-    return rows.mapInArrow(score, schema).withColumn("per_word", F.try_divide("log_likelihood", "n_words"))
+    folder = run_dir(docs.sparkSession, "language_model")
+    lots = stored(in_lots(docs, id_column, text_column), folder, "lots")
+    own, parts = corpus is None, max(1, lots.count())
+    sent = lot_counts(lots, parts, counted=own, asks=True)
+    if not own:
+        others = stored(in_lots(corpus, id_column, text_column), folder, "corpus")
+        parts = max(parts, others.count())
+        sent = lot_counts(lots, parts, counted=False, asks=True).unionByName(
+            lot_counts(others, parts, counted=True, asks=False))
+    answers = stored(sent.groupBy("part").applyInArrow(totals, COUNTS), folder, "totals")
+    learned = answers.where("part = -1").select("codes").first()  # a few hundred sums
+    sums = np.frombuffer(learned["codes"]) if learned else np.zeros(2 * len(AROUND) * POWERS + 1)
+    trust, n_words = learned_trust(sums[:-1]), int(sums[-1])
+    id_type = docs.select(F.col(id_column)).schema[0].dataType.simpleString()
+
+    def score(lot: pa.Table, answer: pa.Table) -> pa.Table:
+        table = opened(lot.column("documents")[0].as_buffer())
+        places = Places(texts_of(table))
+        counts, (order, ends) = places.counts * own, places.dealt(parts)
+        for row in answer.to_pylist():
+            counts[order[ends[row["part"]]:ends[row["part"] + 1]]] += unpacked(row["counts"], row["size"]).astype(np.int64)
+        each = np.empty(len(places.at))
+        for part, power, chance in places.predictions(counts, n_words, int(own)):
+            each[part] = np.log(mixed(trust, power, chance)[1])
+        n = np.diff(places.offsets)
+        return pa.table({"doc_id": table.column("doc_id"), "n_words": n,
+                         "log_likelihood": np.bincount(owners(places.offsets), each, minlength=len(n))})
+
+    scored = lots.groupBy("lot").cogroup(answers.where("part >= 0").groupBy("lot")).applyInArrow(
+        score, f"doc_id {id_type}, n_words long, log_likelihood double")
+    return scored.withColumn("per_word", F.try_divide("log_likelihood", "n_words"))

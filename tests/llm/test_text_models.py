@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 
 import corpus_pipeline
 import numpy as np
-import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -52,24 +53,50 @@ def test_language_model_prefers_ordered_text(spark):
             word = rng.choice(steps[word])
         return out
 
-    docs = spark.createDataFrame([(i, " ".join(sentence())) for i in range(1500)], "doc_id long, text string").repartition(3)
-    model = language_model.fit_language_model(docs)
-    better = 0
-    for _ in range(100):
-        words = sentence()
-        mixed = rng.sample(words, len(words))
-        _, (ordered, shuffled) = language_model.score_texts(pa.array([" ".join(words), " ".join(mixed)]), model)
-        better += ordered > shuffled
+    schema = "doc_id long, text string"
+    docs = spark.createDataFrame([(i, " ".join(sentence())) for i in range(1500)], schema).repartition(3)
+    pairs = [(words := sentence(), rng.sample(words, len(words))) for _ in range(100)]
+    new = spark.createDataFrame([(2 * i + j, " ".join(words)) for i, pair in enumerate(pairs) for j, words in enumerate(pair)], schema)
+    score = {r["doc_id"]: r["log_likelihood"] for r in language_model.score_documents(new, docs).collect()}
+    better = sum(score[2 * i] > score[2 * i + 1] for i in range(100))
     assert better >= 90
 
 
+def test_language_model_counts_every_word_and_pair_exactly(spark, monkeypatch):
+    """Scores equal those of plain dictionaries over the whole corpus, however it is cut into lots."""
+    monkeypatch.setattr(language_model, "LOT_BYTES", 2000)
+    rng = random.Random(8)
+    texts = [" ".join(f"w{int(rng.paretovariate(0.6)) % 5000}" for _ in range(rng.randrange(60))) for _ in range(150)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    trusts = []
+    learned = language_model.learned_trust
+    monkeypatch.setattr(language_model, "learned_trust", lambda sums: trusts.append(learned(sums)) or trusts[-1])
+    got = {r["doc_id"]: r["log_likelihood"] for r in language_model.score_documents(docs).collect()}
+    lines = [[None, None, *t.split(), None, None] for t in texts]
+    words = Counter(w for line in lines for w in line)
+    words[None] //= 2  # neighbouring texts share the two places between them
+    pairs = Counter((d, a, b) for line in lines for d in (1, 2) for a, b in zip(line, line[d:]))
+    total = sum(len(t.split()) for t in texts)
+    for doc, line in enumerate(lines):
+        expected = 0.0
+        for i in range(2, len(line) - 2):
+            chances, shares = [(words[line[i]] - 1 + 0.01) / (1.01 * total)], [1.0]
+            for k, step in enumerate((-2, -1, 1, 2)):
+                seen = words[line[i + step]] - 1
+                both = pairs[(abs(step), *((line[i + step], line[i]) if step < 0 else (line[i], line[i + step])))] - 1
+                chances.append(both / max(seen, 1))
+                shares.append(trusts[0][k][seen.bit_length()])
+            expected += math.log(sum(c * s for c, s in zip(chances, shares)) / sum(shares))
+        assert math.isclose(got[doc], expected, abs_tol=1e-6), doc
+
+
 def test_language_model_takes_odd_and_empty_tables(spark):
     docs = odd_documents(spark)
-    scored = language_model.score_documents(docs, language_model.fit_language_model(docs)).collect()
+    scored = language_model.score_documents(docs).collect()
     assert len(scored) == docs.count()
     assert all(r["per_word"] is None if r["n_words"] == 0 else r["per_word"] < 0 for r in scored)
     none = docs.where("false")
-    assert language_model.score_documents(none, language_model.fit_language_model(none)).count() == 0
+    assert language_model.score_documents(none).count() == 0
 
 
 def pipeline_input(spark, folder):
