@@ -90,6 +90,27 @@ def test_language_model_counts_every_word_and_pair_exactly(spark, monkeypatch):
         assert math.isclose(got[doc], expected, abs_tol=1e-6), doc
 
 
+def text_with_pairs(rng, pairs):
+    """Frequent words in any order, and among them rare words that follow one word each."""
+    words = [f"often{rng.randrange(50)}" for _ in range(200)]
+    for first, second in pairs:
+        at = rng.randrange(len(words))
+        words[at:at] = [f"first{first}", f"second{second}"]
+    return " ".join(words)
+
+
+def test_language_model_notices_wrong_words_of_equal_frequency(spark):
+    rng = random.Random(6)
+    texts = [text_with_pairs(rng, [(i, i) for i in rng.sample(range(20), 3)]) + " first1 often1" for _ in range(200)]
+    new = []
+    for _ in range(50):
+        state, pairs = rng.getrandbits(32), rng.sample(range(20), 3)
+        new += [text_with_pairs(random.Random(state), zip(pairs, seconds)) for seconds in (pairs, pairs[1:] + pairs[:1])]
+    docs, new = (spark.createDataFrame(list(enumerate(t)), "doc_id long, text string") for t in (texts, new))
+    score = {r["doc_id"]: r["log_likelihood"] for r in language_model.score_documents(new, docs).collect()}
+    assert all(score[i] > score[i + 1] + 1 for i in range(0, 100, 2))
+
+
 def test_language_model_takes_odd_and_empty_tables(spark):
     docs = odd_documents(spark)
     scored = language_model.score_documents(docs).collect()
