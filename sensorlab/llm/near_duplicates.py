@@ -5,7 +5,9 @@ shingle a random order of the signature's places and values that rise with
 the rank, so places are filled evenly (with less variance than independent
 minima) and a signature is final as soon as all places are filled.  Bands of
 the signature propose candidate groups; within a group, full shingle sets
-decide; connected components of the confirmed links are the result.
+decide; connected components of the confirmed links are the result.  Short
+texts, which bands miss more often, are also linked exactly: two small sets
+can only differ in one shingle, so the larger without it is the smaller.
 
 Documents with the same set are one node from the start.  A large candidate
 group is cut into blocks that are compared pair by pair in separate tasks,
@@ -27,12 +29,14 @@ from sensorlab.llm.batches import mix, owners, slices, split_words
 from sensorlab.llm.components import components, same_component, stored
 from sensorlab.workspace import run_dir
 
-#: Two sets with a similarity of 0.8 miss each other in all bands once in 9,000 times.
+#: Two large sets with a similarity of 0.8 miss each other in all bands once in 9,000 times.
 BANDS, BAND_SIZE = 30, 6
 #: Places of a signature: a prime, so that steps of any width visit all of them.
 PLACES = 181
 #: Documents of a block, of which a task compares two.
 BLOCK = 512
+#: Up to this size of their union, sets that share 80 percent differ in one shingle at most.
+SHORT = 9
 EMPTY = np.uint64(2**64 - 1)
 
 
@@ -82,18 +86,27 @@ def signatures(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def sketches(docs: DataFrame, width: int) -> DataFrame:
-    """Each row's set size, set digest (two numbers) and band codes; empty sets have no bands."""
+    """Each row's set size, set digest (two numbers) and band codes; empty sets have no bands.
+
+    Short sets also have the digests of what is left without each of their shingles.
+    """
     id_kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {id_kind}, n_shingles long, set_a long, set_b long, bands array<long>"
+    schema = (f"doc_id {id_kind}, n_shingles long, set_a long, set_b long, bands array<long>, "
+              "fewer array<struct<set_a: long, set_b: long>>")
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             values, offsets = shingles(batch.column("text"), width)
             sizes = np.diff(offsets)
-            digests = []
+            digests, fewer, short = [], [], (sizes <= SHORT)[owners(offsets)]
             for salt in (1, 2):
-                sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(values + np.uint64(salt)))])
+                mixed = mix(values + np.uint64(salt))
+                sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed)])
                 digests.append((sums[offsets[1:]] - sums[offsets[:-1]]).view(np.int64))
+                fewer.append(pa.array(digests[-1][owners(offsets)[short]] - mixed[short].view(np.int64)))
+            without = pa.ListArray.from_arrays(
+                pa.array(np.concatenate([[0], np.cumsum(sizes * (sizes <= SHORT))]).astype(np.int32)),
+                pa.StructArray.from_arrays(fewer, ["set_a", "set_b"]))
             signs = signatures(values, offsets)[:, :BANDS * BAND_SIZE].reshape(-1, BANDS, BAND_SIZE)
             bands = np.zeros(signs.shape[:2], np.uint64)
             for i in range(BAND_SIZE):
@@ -102,8 +115,8 @@ def sketches(docs: DataFrame, width: int) -> DataFrame:
             lists = pa.ListArray.from_arrays(
                 pa.array(np.concatenate([[0], np.cumsum(full * BANDS)]).astype(np.int32)),
                 pa.array(bands[full].ravel().view(np.int64)))
-            yield pa.record_batch([batch.column("doc_id"), pa.array(sizes), *map(pa.array, digests), lists],
-                                  names=["doc_id", "n_shingles", "set_a", "set_b", "bands"])
+            yield pa.record_batch([batch.column("doc_id"), pa.array(sizes), *map(pa.array, digests), lists, without],
+                                  names=["doc_id", "n_shingles", "set_a", "set_b", "bands", "fewer"])
 
     return docs.mapInArrow(sketch, schema)
 
@@ -147,7 +160,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_colum
     sketch = stored(sketches(docs, width), folder, "sketches")
     same_set = ["set_a", "set_b", "n_shingles"]
     sets = stored(sketch.where("n_shingles > 0 and doc_id is not null").groupBy(*same_set)
-                  .agg(F.min("doc_id").alias("node"), F.any_value("bands").alias("bands")), folder, "sets")
+                  .agg(F.min("doc_id").alias("node"), F.any_value("bands").alias("bands"),
+                       F.any_value("fewer").alias("fewer")), folder, "sets")
     banded = sets.select("node", F.posexplode("bands").alias("band", "code"))
     centres = stored(banded.groupBy("band", "code").agg(F.min("node").alias("centre"), F.count("*").alias("n"))
                      .where("n > 1").drop("n"), folder, "centres")
@@ -171,10 +185,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_colum
 
     links = (docs.join(placed, F.col("doc_id") == F.col("node")).select("candidates", "first", "second", "node", "text")
              .groupBy("candidates", "first", "second").applyInArrow(confirm, f"a {id_type}, b {id_type}"))
-    found = components(links)
-    merged = stored(sets.drop("bands").join(found, F.col("node") == F.col("id"), "left")
+    larger = (sets.where(f"n_shingles <= {SHORT} and 100 * (n_shingles - 1) >= {percent} * n_shingles")
+              .select(F.col("node").alias("a"), (F.col("n_shingles") - 1).alias("n_shingles"), F.inline("fewer")))
+    short = larger.join(sets.select(*same_set, F.col("node").alias("b")), same_set).select("a", "b")
+    found = components(links.unionByName(short))
+    merged = stored(sets.drop("bands", "fewer").join(found, F.col("node") == F.col("id"), "left")
                     .select(*same_set, F.coalesce("component", "node").alias("component_id")), folder, "merged")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
-    return (sketch.drop("bands").join(merged, same_set, "left")
+    return (sketch.drop("bands", "fewer").join(merged, same_set, "left")
             .select("doc_id", "n_shingles", component.alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))

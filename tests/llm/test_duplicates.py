@@ -85,6 +85,15 @@ def test_large_groups_are_cut_into_blocks(spark, monkeypatch):
     assert whole == groups(sets, linked) | {None: None}
 
 
+def test_short_texts_are_found_without_bands(spark, monkeypatch):
+    """Pairs of made-up texts that share four of five word pairs, and a single band, which misses most of them."""
+    monkeypatch.setattr(near, "BANDS", 1)
+    texts = [" ".join(f"w{i}x{j}" for j in range(n)) for i in range(30) for n in (6, 5)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2)
+    got = {r["doc_id"]: r["component_id"] for r in near.near_duplicates(docs, width=2).collect()}
+    assert got == {i: i - i % 2 for i in range(60)}
+
+
 def test_signatures_estimate_similarity():
     rng = np.random.default_rng(1)
     for size in (3, 40, 600):
