@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlab.functions.columns import col, is_floating, present
+from sensorlab.functions.columns import col, is_floating, present, quoted
 from sensorlab.functions.labels import CLASSES, is_class
+from sensorlab.operators.ranking import numbered
 
 
 def missing_aggregates(schema, names: Sequence[str]) -> list:
@@ -50,15 +51,12 @@ def label_index(df: DataFrame, label: str) -> DataFrame:
     """``label, n, label_index``: labels numbered from 0 by falling frequency.
 
     Ties go to the label that sorts first by code points, as the model
-    stages' string indexer orders them.  NULL gets no index.  The window
-    sorts one row per distinct label, a table that is small by nature.
+    stages' string indexer orders them.  NULL gets no index.
     """
-    from pyspark.sql import Window
-
     counts = (df.filter(col(label).isNotNull())
               .groupBy(col(label)).agg(F.count(F.lit(1)).alias("n")))
-    w = Window.orderBy(F.desc("n"), F.asc(col(label)))
-    return counts.withColumn("label_index", (F.row_number().over(w) - 1).cast("double"))
+    ranked = numbered(counts, [F.desc("n"), F.asc(quoted(label))], "label_index")
+    return ranked.withColumn("label_index", F.col("label_index").cast("double"))
 
 
 def missing_features(features: Sequence[str]):
