@@ -13,15 +13,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlab.llm import (byte_bpe, embedding_duplicates, language_model, line_dedup, line_quality, near_duplicates,
-                           packing, quality_rules, toxicity)
+from sensorlab.llm import (byte_bpe, embedding_duplicates, fill_in_middle, language_model, line_dedup, line_quality,
+                           mixing, near_duplicates, packing, quality_rules, toxicity, whitening)
+from sensorlab.sources.tables import table_path
 
 END_ID = 1
 SEQUENCE_LENGTH = 2048
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(spark, tables_dir, name))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
@@ -92,3 +93,22 @@ def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's pseudo-likelihood by the words and pairs of all documents."""
     return language_model.score_documents(read(spark, tables_dir, "documents"))
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document a mix takes that weighs the sources 3, 1 and 2 in turn."""
+    mixed = mixing.mix_sources(read(spark, tables_dir, "documents"), weights=(3, 1, 2), share=1.5, most=2)
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def middles_to_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document rearranged for filling in its middle, and restored, as digests."""
+    cut = fill_in_middle.fill_in_middle(read(spark, tables_dir, "documents"), seed=7)
+    restored = fill_in_middle.restore(F.col("output"), F.col("form"))
+    return cut.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                      F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four strongest whitened components of every vector, fitted on the distinct ones."""
+    return whitening.whiten(read(spark, tables_dir, "embeddings"), components=4, steps=256)
