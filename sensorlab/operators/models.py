@@ -5,16 +5,14 @@ and whose features are all present; the label index is pinned so that
 Abnormal is 0.0 and Normal is 1.0 whatever the class balance.  Each model is
 a ``Pipeline`` of a ``VectorAssembler`` (features in catalogue order), a
 ``StringIndexerModel`` with the pinned labels, and one Spark ML classifier,
-fitted on the training rows only.  Fitting is distributed by Spark ML; the
-training rows are persisted once so that every optimiser step reads them
-from memory or local disk.
+fitted on the training rows only.  Fitting is distributed by Spark ML, which
+keeps the assembled rows at hand for its own optimiser steps.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC, MultilayerPerceptronClassifier
 from pyspark.ml.feature import StringIndexer, StringIndexerModel, VectorAssembler
@@ -106,11 +104,7 @@ def fit(train: DataFrame, label: str, features: Sequence[str], classifier,
     stages = [VectorAssembler(inputCols=[quoted(f) for f in features], outputCol="features"),
               label_indexer(label, "label", order),
               classifier.setFeaturesCol("features").setLabelCol("label")]
-    rows = train.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return Pipeline(stages=stages).fit(rows)
-    finally:
-        rows.unpersist()
+    return Pipeline(stages=stages).fit(train)
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -118,12 +112,6 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return model.transform(rows)
 
 
-def fit_and_score(train: DataFrame, test: DataFrame, label: str, features: Sequence[str],
-                  classifier, order: Sequence[str] | None = CLASSES) -> tuple[PipelineModel, DataFrame]:
-    model = fit(train, label, features, classifier, order)
-    return model, score(model, test)
-
-
 def predict_only(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Score rows that may have any label: the indexer stage is skipped."""
     for stage in model.stages:

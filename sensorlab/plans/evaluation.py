@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from sensorlab.functions.columns import col
 from sensorlab.operators import evaluation
 from sensorlab.sources import tables
-from sensorlab.workspace import run_dir
+from sensorlab.sources.upsert import BUCKETS, upsert_latest
+from sensorlab.workspace import join_path, run_dir
 
 LABEL = "status"
 
@@ -82,19 +83,18 @@ def prediction_preview(spark: SparkSession, tables_dir: str, model: str = "decis
                       F.array(*[col(f) for f in features]).alias("features"))
 
 
-def latest_predictions(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
+def latest_predictions(spark: SparkSession, tables_dir: str, table_path: str | None = None,
+                       buckets: int = BUCKETS) -> DataFrame:
     """Upsert the latest prediction of each (reading, model) into the current-predictions table.
 
     Re-running over the same rows leaves the table unchanged; running over
-    more rows replaces only the affected buckets.
+    more rows replaces only the affected buckets.  ``buckets`` fixes how the
+    table is partitioned; keep it for every later run.
     """
-    from sensorlab.sources.upsert import upsert_latest
-    from sensorlab.workspace import join_path
-
     path = table_path if table_path is not None else join_path(run_dir(spark, "latest_predictions"), "current")
     updates = evaluation.latest_predictions(tables.predictions(spark, tables_dir))
     return upsert_latest(spark, path, updates, keys=["reading_id", "model"], order="scored_at",
-                         bucket_key="reading_id")
+                         bucket_key="reading_id", buckets=buckets)
 
 
 _LATEST = """

@@ -1,13 +1,13 @@
 """Ingest jobs for delivered CSV reading files.
 
-The parsed lines are persisted once and split into the typed readings
-table and the quarantine of rejected lines, each written as its own table.
+Lines are parsed and written once, as a table with one partition for the typed
+readings and one for the quarantine of rejected lines.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sensorlab.sources import delivered_csv as csv
@@ -18,15 +18,21 @@ from sensorlab.sources.upsert import BUCKETS, upsert_latest_group
 from sensorlab.workspace import join_path, run_dir
 
 
+def parsed_lines(spark: SparkSession, lines: DataFrame, features, folder: str) -> DataFrame:
+    """Parse ``lines`` once into the table ``lines`` of ``folder``, accepted and rejected ones apart."""
+    parsed = csv.parse_lines(lines, features)
+    path = join_path(folder, "lines")
+    # Only a rejected line keeps its text.
+    rejected = F.col("reason").isNotNull()
+    (parsed.withColumn("line", F.when(rejected, F.col("line"))).withColumn("accepted", ~rejected)
+     .write.partitionBy("accepted").parquet(path))
+    return spark.read.schema(parsed.schema.add("accepted", "boolean")).parquet(path)
+
+
 def ingest(spark: SparkSession, lines: DataFrame, features, folder: str) -> tuple[DataFrame, DataFrame]:
     """Parse ``lines``; write and return (readings, quarantine) under ``folder``."""
-    parsed = csv.parse_lines(lines, features).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        good = written(spark, csv.accepted(parsed, features), "ingest", folder, "readings")
-        bad = written(spark, csv.rejected(parsed), "ingest", folder, "quarantine")
-    finally:
-        parsed.unpersist()
-    return good, bad
+    parsed = parsed_lines(spark, lines, features, folder)
+    return csv.accepted(parsed.where("accepted"), features), csv.rejected(parsed.where("not accepted"))
 
 
 def readings_csv_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -57,13 +63,10 @@ def readings_file_merge(spark: SparkSession, tables_dir: str, table_path: str |
     path = table_path if table_path is not None else join_path(folder, "readings")
     qpath = quarantine_path if quarantine_path is not None else join_path(folder, "quarantine")
     lines = csv.latest_deliveries(tables.reading_files(spark, tables_dir))
-    parsed = csv.parse_lines(lines, features).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = parsed_lines(spark, lines, features, folder)
     key = ("file_name", "received_at")
-    try:
-        upsert_latest_group(spark, qpath, csv.rejected(parsed), *key, lines, buckets)
-        return upsert_latest_group(spark, path, csv.accepted(parsed, features), *key, lines, buckets)
-    finally:
-        parsed.unpersist()
+    upsert_latest_group(spark, qpath, csv.rejected(parsed.where("not accepted")), *key, lines, buckets)
+    return upsert_latest_group(spark, path, csv.accepted(parsed.where("accepted"), features), *key, lines, buckets)
 
 
 def load_readings_csv(spark: SparkSession, path: str, features, out_dir: str | None = None, key: str = "record_id",

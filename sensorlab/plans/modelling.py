@@ -37,19 +37,38 @@ def feature_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.select("reading_id", models.feature_array(features).alias("features"))
 
 
-def train_model(spark: SparkSession, tables_dir: str, name: str,
-                model_dir: str | None = None) -> tuple[PipelineModel, DataFrame]:
-    """The named model fitted on the usable training readings, and the usable test readings.
+def prepared_readings(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, tuple[str, ...]]:
+    """The usable readings with their ``split``, de-duplicated and written once for all models of a job.
 
-    The fitted pipeline is saved under ``model_dir`` when given.
+    Written rows lie in as many partitions as their size needs, which every
+    optimiser step has to visit.
     """
     rows, features = usable_split(spark, tables_dir)
-    # Written rows lie in as many partitions as their size needs, which every optimiser step has to visit.
-    train = materialize(rows.filter(F.col("split") == "train"))
-    model = models.fit(train, LABEL, features, models.estimator(name, len(features)))
+    return materialize(rows.select("reading_id", LABEL, *features, "split")), features
+
+
+def fit_on_training(rows: DataFrame, features: tuple[str, ...], name: str, model_dir: str | None = None) -> PipelineModel:
+    """The named model fitted on the training part of prepared readings, saved under ``model_dir`` when given."""
+    model = models.fit(rows.filter(F.col("split") == "train"), LABEL, features, models.estimator(name, len(features)))
     if model_dir is not None:
         model.write().overwrite().save(join_path(model_dir, name))
-    return model, rows.filter(F.col("split") == "test")
+    return model
+
+
+def train_model(spark: SparkSession, tables_dir: str, name: str,
+                model_dir: str | None = None) -> tuple[PipelineModel, DataFrame]:
+    """The named model fitted on the usable training readings, and the usable test readings."""
+    rows, features = prepared_readings(spark, tables_dir)
+    return fit_on_training(rows, features, name, model_dir), rows.filter(F.col("split") == "test")
+
+
+def model_comparison(spark: SparkSession, tables_dir: str, model_dir: str) -> DataFrame:
+    """Fit the three models on the same prepared readings and compare them on the test part."""
+    rows, features = prepared_readings(spark, tables_dir)
+    test = rows.filter(F.col("split") == "test")
+    scored = [models.score(fit_on_training(rows, features, name, model_dir), test)
+              .select(F.lit(name).alias("model"), "label", "prediction") for name in models.MODEL_NAMES]
+    return models.comparison(reduce(DataFrame.unionByName, scored))
 
 
 def _classifier(spark: SparkSession, tables_dir: str, name: str, model_dir: str | None) -> DataFrame:
@@ -80,12 +99,8 @@ def classifier_evaluation_report(spark: SparkSession, tables_dir: str, out_dir:
     folder = out_dir if out_dir is not None else run_dir(spark, "classifier_evaluation_report")
     all_rows = split.keyed_split(tables.readings(spark, tables_dir), "reading_id")
     written(spark, split.split_counts(all_rows, LABEL), "classifier_evaluation_report", folder, "split_counts")
-    scored = None
-    for name in models.MODEL_NAMES:
-        model, test = train_model(spark, tables_dir, name, join_path(folder, "models"))
-        one = models.score(model, test).select(F.lit(name).alias("model"), "label", "prediction")
-        scored = one if scored is None else scored.unionByName(one)
-    return written(spark, models.comparison(scored), "classifier_evaluation_report", folder, "comparison")
+    comparison = model_comparison(spark, tables_dir, join_path(folder, "models"))
+    return written(spark, comparison, "classifier_evaluation_report", folder, "comparison")
 
 
 def big_readings_scoring(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -115,10 +130,10 @@ def model_selection_run(spark: SparkSession, tables_dir: str, out_dir: str | Non
     rows = written(spark, rows.withColumn("fold", fold), "model_selection_run", folder, "readings")
     train, candidates = rows.filter(F.col("split") == "train"), models.candidates(len(features))
     validated = []
-    for name, classifier in candidates.items():
-        for k in range(FOLDS):
-            model = models.fit(train.filter(F.col("fold") != k), LABEL, features, classifier)
-            validated.append(models.score(model, train.filter(F.col("fold") == k))
+    for k in range(FOLDS):
+        others, own = materialize(train.filter(F.col("fold") != k)), train.filter(F.col("fold") == k)
+        for name, classifier in candidates.items():
+            validated.append(models.score(models.fit(others, LABEL, features, classifier), own)
                              .select(F.lit(name).alias("candidate"), "label", "prediction"))
     errors = evaluation.accuracy(reduce(DataFrame.unionByName, validated), by=["candidate"]).select(
         "candidate", F.col("n").alias("n_validated"), F.col("error_rate").alias("cv_error"))

@@ -71,12 +71,7 @@ def reactor_analysis_run(spark: SparkSession, tables_dir: str, out_dir: str | No
     keep("box_plot", distribution.box_stats(df, LABEL, features))
     keep("correlation", correlation.correlation_cells(df, features))
     keep("split_counts", split.split_counts(split.keyed_split(df, "reading_id"), LABEL))
-    scored = None
-    for name in models.MODEL_NAMES:
-        model, test = modelling.train_model(spark, tables_dir, name, join_path(folder, "models"))
-        one = models.score(model, test).select(F.lit(name).alias("model"), "label", "prediction")
-        scored = one if scored is None else scored.unionByName(one)
-    keep("model_comparison", models.comparison(scored))
+    keep("model_comparison", modelling.model_comparison(spark, tables_dir, join_path(folder, "models")))
     summary = None
     for name, table in outputs.items():
         one = table.agg(F.count(F.lit(1)).alias("n_rows")).select(

@@ -70,16 +70,18 @@ def _touched(spark: SparkSession, path: str, updates: DataFrame) -> tuple[DataFr
 
 def upsert_latest(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[str],
                   order: str, bucket_key: str, buckets: int = BUCKETS) -> DataFrame:
-    """Keep, per ``keys``, the row with the greatest ``order`` among old and new rows."""
+    """Keep, per ``keys``, the row with the greatest ``order`` among old and new rows.
+
+    Rows equal in ``keys`` and ``order`` must be copies.
+    """
     keys = list(keys)
     updates = updates.withColumn(BUCKET, bucket_of(bucket_key, buckets))
     old, new = _touched(spark, path, updates)
     rows = new if old is None else old.unionByName(new.select(*old.columns))
     others = [c for c in rows.columns if c not in keys and c not in (order, BUCKET)]
-    best = F.max(F.struct(col(order).alias("_o"), *[col(c) for c in others]))
-    merged = rows.groupBy(*[col(k) for k in keys], col(BUCKET)).agg(best.alias("_b")).select(
-        *[col(k) for k in keys], F.col("_b._o").alias(order),
-        *[F.col(f"_b.{c}").alias(c) for c in others], col(BUCKET))
+    # Plain values aggregate in hash maps; a struct of them would be sorted.
+    merged = rows.groupBy(*[col(k) for k in keys], col(BUCKET)).agg(
+        F.max(col(order)).alias(order), *[F.max_by(col(c), col(order)).alias(c) for c in others])
     names = [c for c in updates.columns if c != BUCKET]
     return _rewrite(spark, path, merged.select(*[col(c) for c in names], col(BUCKET)))
 
