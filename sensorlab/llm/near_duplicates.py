@@ -3,15 +3,16 @@
 A document is the set of its word shingles.  SuperMinHash gives every
 shingle a random order of the signature's places and values that rise with
 the rank, so places are filled evenly (with less variance than independent
-minima) and a signature is final as soon as all places are filled.  Bands of
-the signature propose candidate groups; within a group, full shingle sets
-decide; connected components of the confirmed links are the result.  Short
-texts, which bands miss more often, are also linked exactly: two small sets
-can only differ in one shingle, so the larger without it is the smaller.
-
-Documents with the same set are one node from the start.  A large candidate
-group is cut into blocks that are compared pair by pair in separate tasks,
-and a task returns a spanning forest of its links, never all pairs.
+minima) and a signature is final as soon as all places are filled.  Documents
+that share a band of the signature and agree in enough of its places form
+candidate groups; within a group, full shingle sets decide; connected
+components of the confirmed links are the result.  Short texts, which bands
+miss more often, are also linked exactly: two small sets can only differ in one
+shingle, so the larger without it is the smaller.
+
+Documents with the same set are one node from the start.  What shares a band,
+and each candidate group, is cut into blocks of bounded size that are compared
+in separate tasks.  A task returns a spanning forest of its links, never all pairs.
 """
 
 from __future__ import annotations
@@ -33,8 +34,10 @@ from sensorlab.workspace import run_dir
 BANDS, BAND_SIZE = 30, 6
 #: Places of a signature: a prime, so that steps of any width visit all of them.
 PLACES = 181
-#: Documents of a block, of which a task compares two.
-BLOCK = 512
+#: Documents and shingles of a block, of which a task compares two.
+BLOCK, BLOCK_SHINGLES = 512, 1 << 20
+#: Signatures of a block that share a band, and the rows that a task compares in all.
+BAND_BLOCK, BAND_ROWS = 2048, 20_000
 #: Up to this size of their union, sets that share 80 percent differ in one shingle at most.
 SHORT = 9
 EMPTY = np.uint64(2**64 - 1)
@@ -86,13 +89,14 @@ def signatures(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def sketches(docs: DataFrame, width: int) -> DataFrame:
-    """Each row's set size, set digest (two numbers) and band codes; empty sets have no bands.
+    """Each row's set size, set digest (two numbers), band codes and short signature.
 
+    Empty sets have no bands.  The short signature has four bits of each place.
     Short sets also have the digests of what is left without each of their shingles.
     """
     id_kind = docs.schema["doc_id"].dataType.simpleString()
     schema = (f"doc_id {id_kind}, n_shingles long, set_a long, set_b long, bands array<long>, "
-              "fewer array<struct<set_a: long, set_b: long>>")
+              "fewer array<struct<set_a: long, set_b: long>>, sign binary")
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -107,7 +111,10 @@ def sketches(docs: DataFrame, width: int) -> DataFrame:
             without = pa.ListArray.from_arrays(
                 pa.array(np.concatenate([[0], np.cumsum(sizes * (sizes <= SHORT))]).astype(np.int32)),
                 pa.StructArray.from_arrays(fewer, ["set_a", "set_b"]))
-            signs = signatures(values, offsets)[:, :BANDS * BAND_SIZE].reshape(-1, BANDS, BAND_SIZE)
+            signs = signatures(values, offsets)
+            brief = np.pad((signs & np.uint64(15)).astype(np.uint8), ((0, 0), (0, 1)))
+            brief = brief[:, ::2] << 4 | brief[:, 1::2]
+            signs = signs[:, :BANDS * BAND_SIZE].reshape(-1, BANDS, BAND_SIZE)
             bands = np.zeros(signs.shape[:2], np.uint64)
             for i in range(BAND_SIZE):
                 bands = mix(bands * np.uint64(0x9E3779B97F4A7C15) + signs[:, :, i])
@@ -115,12 +122,73 @@ def sketches(docs: DataFrame, width: int) -> DataFrame:
             lists = pa.ListArray.from_arrays(
                 pa.array(np.concatenate([[0], np.cumsum(full * BANDS)]).astype(np.int32)),
                 pa.array(bands[full].ravel().view(np.int64)))
-            yield pa.record_batch([batch.column("doc_id"), pa.array(sizes), *map(pa.array, digests), lists, without],
-                                  names=["doc_id", "n_shingles", "set_a", "set_b", "bands", "fewer"])
+            yield pa.record_batch([batch.column("doc_id"), pa.array(sizes), *map(pa.array, digests), lists, without,
+                                   pa.array(map(bytes, brief), pa.binary())],
+                                  names=["doc_id", "n_shingles", "set_a", "set_b", "bands", "fewer", "sign"])
 
     return docs.mapInArrow(sketch, schema)
 
 
+def alike(signs: np.ndarray, cells: np.ndarray, least: float) -> np.ndarray:
+    """Each row's first row that it is connected to by links within its cell.
+
+    ``signs`` holds short signatures, one place a column; ``cells`` numbers the
+    cells in ascending order.  Rows of a cell are linked if they agree in at
+    least ``least`` places.
+    """
+    root = np.arange(len(signs))
+    ends = np.searchsorted(cells, cells, side="right")
+    row = np.arange(len(signs))
+    for apart in range(1, int((ends - row).max(initial=1))):
+        row = row[row + apart < ends[row]]
+        a = row[root[row] != root[row + apart]]
+        a = a[np.count_nonzero(signs[a] == signs[a + apart], axis=1) >= least]
+        b = a + apart
+        while len(a):
+            low, high = np.minimum(root[a], root[b]), np.maximum(root[a], root[b])
+            np.minimum.at(root, high, low)
+            while not np.array_equal(root, above := root[root]):
+                root = above
+            left = root[a] != root[b]
+            a, b = a[left], b[left]
+    return root
+
+
+def candidate_links(sets: DataFrame, percent: int, folder: str) -> DataFrame:
+    """Pairs of nodes that connect everything which shares a band and has a similar signature."""
+    share = percent / 100 + (1 - percent / 100) / 16  # places agree by chance once in 16 times
+    least = PLACES * share - 5 * (PLACES * share * (1 - share)) ** 0.5
+    banded = sets.select("node", F.posexplode("bands").alias("band", "code"))
+    shared = stored(banded.groupBy("band", "code").agg(F.count("*").alias("n")).where("n > 1")
+                    .select("band", "code", "n", F.ceil(F.col("n") / BAND_BLOCK).cast("int").alias("blocks")),
+                    folder, "shared")
+    lots = (shared.agg(F.sum(F.col("n") * F.col("blocks"))).first()[0] or 0) // BAND_ROWS + 1
+    cell = ["band", "code", "first", "second"]
+    placed = in_blocks(banded.join(shared, ["band", "code"]), "node").select(
+        F.pmod(F.xxhash64(*cell), F.lit(lots)).alias("lot"), *cell, "node")
+    kind = sets.schema["node"].dataType.simpleString()
+
+    def connect(table: pa.Table) -> pa.Table:
+        table = table.sort_by([(c, "ascending") for c in cell])
+        keys = np.stack([table.column(c).to_numpy() for c in cell])
+        cells = np.concatenate([[0], np.cumsum((keys[:, 1:] != keys[:, :-1]).any(axis=0))])
+        packed = np.frombuffer(b"".join(table.column("sign").to_pylist()), np.uint8).reshape(len(cells), -1)
+        signs = np.stack([packed >> 4, packed & 15], axis=2).reshape(len(cells), -1)[:, :PLACES]
+        root = alike(signs, cells, least)
+        joined, nodes = np.flatnonzero(root != np.arange(len(root))), table.column("node")
+        return pa.table({"a": nodes.take(pa.array(joined)), "b": nodes.take(pa.array(root[joined]))})
+
+    return (placed.join(sets.select("node", "sign"), "node").select("lot", *cell, "node", "sign")
+            .groupBy("lot").applyInArrow(connect, f"a {kind}, b {kind}"))
+
+
+def in_blocks(rows: DataFrame, node: str) -> DataFrame:
+    """Deal the rows of a group to its ``blocks``, and every row to all pairs of blocks that hold it."""
+    return (rows.withColumn("own", F.pmod(F.xxhash64(node), F.col("blocks")).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .withColumns({"first": F.least("own", "other"), "second": F.greatest("own", "other")}))
+
+
 def linked_sets(values: np.ndarray, offsets: np.ndarray, percent: int) -> np.ndarray:
     """Which sets overlap by at least ``percent`` percent of their union, as a boolean matrix."""
     n, doc = len(offsets) - 1, owners(offsets)
@@ -161,19 +229,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_colum
     same_set = ["set_a", "set_b", "n_shingles"]
     sets = stored(sketch.where("n_shingles > 0 and doc_id is not null").groupBy(*same_set)
                   .agg(F.min("doc_id").alias("node"), F.any_value("bands").alias("bands"),
-                       F.any_value("fewer").alias("fewer")), folder, "sets")
-    banded = sets.select("node", F.posexplode("bands").alias("band", "code"))
-    centres = stored(banded.groupBy("band", "code").agg(F.min("node").alias("centre"), F.count("*").alias("n"))
-                     .where("n > 1").drop("n"), folder, "centres")
-    groups = components(banded.join(centres, ["band", "code"]).select("node", "centre"))
-    groups = stored(groups.withColumnRenamed("component", "candidates"), folder, "groups")
-    blocks = stored(groups.groupBy("candidates").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")),
-                    folder, "blocks")
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    placed = (groups.join(blocks, "candidates").withColumn("own", own)
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .select("candidates", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"),
-                      F.col("id").alias("node")))
+                       F.any_value("fewer").alias("fewer"), F.any_value("sign").alias("sign")), folder, "sets")
+    groups = components(candidate_links(sets, percent, folder)).select(F.col("id").alias("node"),
+                                                                       F.col("component").alias("candidates"))
+    groups = stored(groups.join(sets.select("node", "n_shingles"), "node"), folder, "groups")
+    room = F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)
+    blocks = stored(groups.groupBy("candidates").agg(F.ceil(room).cast("int").alias("blocks")), folder, "blocks")
+    placed = in_blocks(groups.join(blocks, "candidates"), "node").select("candidates", "first", "second", "node")
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def confirm(table: pa.Table) -> pa.Table:
@@ -189,9 +251,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_colum
               .select(F.col("node").alias("a"), (F.col("n_shingles") - 1).alias("n_shingles"), F.inline("fewer")))
     short = larger.join(sets.select(*same_set, F.col("node").alias("b")), same_set).select("a", "b")
     found = components(links.unionByName(short))
-    merged = stored(sets.drop("bands", "fewer").join(found, F.col("node") == F.col("id"), "left")
+    merged = stored(sets.drop("bands", "fewer", "sign").join(found, F.col("node") == F.col("id"), "left")
                     .select(*same_set, F.coalesce("component", "node").alias("component_id")), folder, "merged")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
-    return (sketch.drop("bands", "fewer").join(merged, same_set, "left")
+    return (sketch.drop("bands", "fewer", "sign").join(merged, same_set, "left")
             .select("doc_id", "n_shingles", component.alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))

@@ -15,6 +15,7 @@ from hypothesis import strategies as st
 from sensorlab.llm import embedding_duplicates as vectors
 from sensorlab.llm import near_duplicates as near
 from sensorlab.llm.components import components
+from sensorlab.workspace import run_dir
 from tests.llm.rows import odd_documents
 
 
@@ -77,6 +78,8 @@ def test_documents_match_brute_force(spark):
 
 def test_large_groups_are_cut_into_blocks(spark, monkeypatch):
     monkeypatch.setattr(near, "BLOCK", 5)
+    monkeypatch.setattr(near, "BAND_BLOCK", 3)
+    monkeypatch.setattr(near, "BAND_ROWS", 40)
     docs = odd_documents(spark, more=edited_copies(random.Random(5), 3, 20))
     whole = {r["doc_id"]: r["component_id"] for r in near.near_duplicates(docs, width=2).collect()}
     sets = {r["doc_id"]: word_set(r["text"], 2) for r in docs.collect() if r["doc_id"] is not None}
@@ -85,6 +88,27 @@ def test_large_groups_are_cut_into_blocks(spark, monkeypatch):
     assert whole == groups(sets, linked) | {None: None}
 
 
+def test_pages_that_only_share_a_template_are_no_candidates(spark):
+    """Made-up pages of which half is the same text: many share a band, none is a near-duplicate."""
+    rng, template = random.Random(6), " ".join(f"menu{i}" for i in range(120))
+    pages = [(i, f"{template} " + " ".join(f"w{rng.randrange(10**6)}" for _ in range(60))) for i in range(1000)]
+    pages += [(5000 + i, pages[i][1] + " end") for i in range(5)]
+    docs = spark.createDataFrame(pages, "doc_id long, text string")
+    sets = near.sketches(docs, 2).withColumnRenamed("doc_id", "node")
+    groups_found = components(near.candidate_links(sets, 80, run_dir(spark, "test"))).groupBy("component").count().collect()
+    assert len(groups_found) >= 5 and max(r["count"] for r in groups_found) <= 20
+    linked = [r["component_id"] for r in near.near_duplicates(docs, width=2).where("not kept").collect()]
+    assert sorted(linked) == list(range(5))
+
+
+def test_signatures_connect_as_links_do():
+    rng = np.random.default_rng(3)
+    cells = np.sort(rng.integers(0, 12, 150))
+    signs = rng.integers(0, 3, (150, 9)).astype(np.uint8)
+    links = [(a, b) for a in range(150) for b in range(a) if cells[a] == cells[b] and (signs[a] == signs[b]).sum() >= 6]
+    assert near.alike(signs, cells, 6).tolist() == list(groups(range(150), links).values())
+
+
 def test_short_texts_are_found_without_bands(spark, monkeypatch):
     """Pairs of made-up texts that share four of five word pairs, and a single band, which misses most of them."""
     monkeypatch.setattr(near, "BANDS", 1)
