@@ -13,7 +13,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlab.workspace import join_path, run_dir
+from sensorlab.llm.components import stored
+from sensorlab.workspace import run_dir
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
@@ -35,7 +36,6 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, min_chars: int =
     code points are never dropped.  Every row counts as a document of its
     own, also rows with a repeated or null id; equal rows get equal results.
     """
-    spark = docs.sparkSession
     text = F.coalesce(F.col(text_column), F.lit(""))
     lines = F.split(text, "\n", -1)
     # Rows are told apart by id and content, since ids may repeat.
@@ -47,11 +47,11 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, min_chars: int =
         key = line_key(line)
         return F.when(F.length(key) >= min_chars, F.md5(key))
 
-    path = join_path(run_dir(spark, "line_codes"), "lines")
-    docs.select(*identity, F.transform(lines, code).alias("codes")).write.parquet(path)
-    coded = spark.read.parquet(path)
-    common = (coded.select(F.explode(F.array_distinct("codes")).alias("code")).where("code is not null")
-              .groupBy("code").count().where(F.col("count") >= min_documents).select("code"))
+    folder = run_dir(docs.sparkSession, "line_codes")
+    coded = stored(docs.select(*identity, F.transform(lines, code).alias("codes")), folder, "lines")
+    # Once the common lines are a table of known size, Spark can send them to the documents' lines or split a hot one.
+    common = stored(coded.select(F.explode(F.array_distinct("codes")).alias("code")).where("code is not null")
+                    .groupBy("code").count().where(F.col("count") >= min_documents).select("code"), folder, "common")
     lost = (coded.select(*names, F.posexplode("codes").alias("position", "code"))
             .join(common, "code")
             .groupBy(*names).agg(F.sort_array(F.collect_set("position")).alias("lost")))
