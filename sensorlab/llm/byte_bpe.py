@@ -4,12 +4,15 @@ Texts are split by the vocabulary's pattern.  The distinct pieces of a slice
 of texts are grouped by length into matrices of byte ranks, one piece a row.
 In each round every row merges its leftmost pair of lowest rank; pair ranks
 come from a hash table in two numpy arrays, and rows are compacted after
-each merge.  Rows without a mergeable pair are done.
+each merge.  Rows without a mergeable pair are done.  A very long piece, such as
+a text without any white space, would be moved as a whole by every merge; its
+pairs wait in a heap instead.
 """
 
 from __future__ import annotations
 
 import base64
+import heapq
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,7 +33,9 @@ CHUNK = rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 
 NO_MERGE = np.int32(2**31 - 1)
 #: Encoded chunks that a task remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
+#: Bytes of the longest piece that is merged as a row of a matrix.
+WIDEST = 1024
 
 
 class PairRanks:
@@ -90,8 +95,10 @@ class BytePairEncoding:
         # Up to a third of a row is padding: widths grow in steps of a half.
         widths = np.unique(np.concatenate([np.arange(1, 17), (16 * 1.5 ** np.arange(1, 50)).astype(np.int64)]))
         bucket = np.searchsorted(widths, lengths)
-        for b in np.unique(bucket):
-            at = np.flatnonzero(bucket == b)
+        for i in np.flatnonzero(lengths > WIDEST):
+            out[i] = self._merge_long(pieces[i])
+        for b in np.unique(bucket[lengths <= WIDEST]):
+            at = np.flatnonzero((bucket == b) & (lengths <= WIDEST))
             step = max(1, (1 << 20) // int(widths[b]))
             for first in range(0, len(at), step):
                 self._merge_rows(pieces, at[first:first + step], lengths, out)
@@ -129,6 +136,31 @@ class BytePairEncoding:
                 r, c = rows[there], side[there]
                 ranks[r, c] = self.pairs.of(ids[r, c], ids[r, c + 1])
 
+    def _merge_long(self, piece: bytes) -> np.ndarray:
+        """The ids of one long piece: the same merges, with its pairs in a heap by rank and place."""
+        ids = self.single[np.frombuffer(piece, np.uint8)]
+        ranks = [*self.pairs.of(ids[:-1], ids[1:]).tolist(), NO_MERGE]
+        ids, size = ids.tolist(), len(ids)
+        before, after = list(range(-1, size - 1)), list(range(1, size + 1))
+        heap = [(rank, i) for i, rank in enumerate(ranks) if rank != NO_MERGE]
+        heapq.heapify(heap)
+        while heap:
+            lowest, i = heapq.heappop(heap)
+            if ranks[i] != lowest:
+                continue  # the pair has changed since
+            gone = after[i]
+            ids[i], ids[gone], ranks[gone], after[i] = lowest, None, None, after[gone]
+            if after[i] < size:
+                before[after[i]] = i
+            for left in (before[i], i):
+                if left >= 0:
+                    right = after[left]
+                    ranks[left] = NO_MERGE if right == size else self.ranks.get(
+                        self.bytes_of[ids[left]] + self.bytes_of[ids[right]], NO_MERGE)
+                    if ranks[left] != NO_MERGE:
+                        heapq.heappush(heap, (ranks[left], left))
+        return np.array([i for i in ids if i is not None], np.int32)
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
         chunks = [self.chunk.findall(text) for text in texts]
