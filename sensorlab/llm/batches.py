@@ -7,14 +7,16 @@ documents are, and turn text into flat numpy arrays of word codes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import functions as F
 
-#: Bytes of text that a task works on at a time (one document at least).
-SLICE_BYTES = 8 << 20
+#: Bytes of text that a task works on at a time (one document at least).  Work
+#: arrays take many times as much, so larger slices cost memory and save no time.
+SLICE_BYTES = 1 << 20
 
 
 def slices(batches: Iterator[pa.RecordBatch], text: str = "text",
@@ -31,6 +33,19 @@ def slices(batches: Iterator[pa.RecordBatch], text: str = "text",
             start = stop
 
 
+def text_function(function: Callable[[pa.Array], pa.Array], kind: str):
+    """A column function of a text, computed slice by slice.
+
+    Only the texts go to Python and only results of type ``kind`` come back; a
+    row's other columns stay with Spark.
+    """
+    def run(texts: pa.Array) -> pa.Array:
+        parts = slices(iter([pa.record_batch([texts], ["text"])]))
+        return pa.concat_arrays([function(part.column("text")) for part in parts] or [function(texts)])
+
+    return F.arrow_udf(run, kind)
+
+
 def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """Words between ASCII white space: codes, offsets of each text's words, and the distinct words.
 

@@ -24,8 +24,6 @@ from sensorlab.llm.batches import slices
 PREFIX, SUFFIX, MIDDLE = "<P>", "<S>", "<M>"
 #: Nodes of a lane that one node of the next lane skips.
 SKIP = 16
-#: Bytes of text whose lines are listed at a time (one document at least).
-SLICE_BYTES = 1 << 20
 
 
 def line_widths(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -92,7 +90,7 @@ def cuts(text: pa.Array, first: pa.Array, second: pa.Array) -> pa.Array:
     A cut falls after ``number % (lines + 1)`` lines.
     """
     rows, found = pa.record_batch([pc.fill_null(text, ""), first, second], ["text", "first", "second"]), []
-    for part in slices(iter([rows]), most=SLICE_BYTES):
+    for part in slices(iter([rows])):
         lists = SkipLists(part.column("text"))
         n = lists.sizes()
         ranks = np.sort([part.column(c).to_numpy() % (n + 1) for c in ("first", "second")], axis=0)

@@ -9,18 +9,16 @@ into a score.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlab.llm.batches import owners, slices, split_words
+from sensorlab.llm.batches import owners, split_words, text_function
 
-#: Labelled documents that the field is fitted on at most.
-TRAINING_DOCUMENTS = 4000
+#: Labelled documents that the field is fitted on at most, and the bytes of their texts.
+TRAINING_DOCUMENTS, TRAINING_BYTES = 4000, 64 << 20
 PATTERNS = ("[#*$%&<>=_~^]", r"\|", "!", r"\d", "[A-ZÀ-ÞА-Я]")
 
 
@@ -145,14 +143,30 @@ def score_texts(texts: pa.Array, model: dict[str, np.ndarray]) -> np.ndarray:
     return logistic(share_of_good(texts, model) * model["curve"][0] + model["curve"][1])
 
 
+def text_score(model: dict[str, np.ndarray]):
+    """The model as a column function of the text."""
+    return text_function(lambda texts: pa.array(score_texts(texts, model)), "double")
+
+
 def training_rows(docs: DataFrame, labels: DataFrame, label_column: str, most: int = TRAINING_DOCUMENTS,
-                  id_column: str = "doc_id", text_column: str = "text") -> tuple[pa.Array, np.ndarray]:
-    """Texts and labels of at most ``most`` labelled documents, picked by a hash of their ids."""
+                  most_bytes: int = TRAINING_BYTES, id_column: str = "doc_id",
+                  text_column: str = "text") -> tuple[pa.Array, np.ndarray]:
+    """Texts and labels of at most ``most`` labelled documents, picked by a hash of their ids.
+
+    Fewer are picked if their whole texts would take more than ``most_bytes``
+    together (one document at least).
+    """
+    order = F.xxhash64(F.lit(7), "labelled")
     chosen = (labels.select(F.col(id_column).alias("labelled"), F.col(label_column).cast("int").alias("label"))
-              .dropna().orderBy(F.xxhash64(F.lit(7), "labelled"), "labelled").limit(most))
-    found = (docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-             .join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled"))  # at most `most` rows
-             .select("doc_id", "text", "label").toArrow().sort_by("doc_id"))
+              .dropna().orderBy(order, "labelled").limit(most))
+    texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
+    same = F.col("doc_id") == F.col("labelled")
+    sizes = (texts.join(F.broadcast(chosen), same)  # at most `most` rows
+             .select("labelled", "label", order.alias("order"), F.coalesce(F.octet_length("text"), F.lit(0)).alias("size"))
+             .toPandas().sort_values(["order", "labelled"]))
+    fit = sizes["order"][(sizes["size"].cumsum() <= most_bytes) | (np.arange(len(sizes)) == 0)]
+    picked = chosen.where(order <= (int(fit.max()) if len(fit) else 0))
+    found = texts.join(F.broadcast(picked), same).select("doc_id", "text", "label").toArrow().sort_by("doc_id")
     return found.column("text").combine_chunks(), found.column("label").to_numpy()
 
 
@@ -175,23 +189,10 @@ def score_quality(docs: DataFrame, model: dict[str, np.ndarray], id_column: str
     Null and empty texts are scored as one empty line; equal texts get equal
     scores.  Other columns are not read.
     """
-    rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    schema = rows.select("doc_id", F.lit(0.0).alias("score")).schema
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            yield pa.record_batch([batch.column("doc_id"), pa.array(score_texts(batch.column("text"), model))],
-                                  names=["doc_id", "score"])
-
-    return rows.mapInArrow(score, schema)
+    return docs.select(F.col(id_column).alias("doc_id"), text_score(model)(F.col(text_column)).alias("score"))
 
 
 def keep_good(docs: DataFrame, model: dict[str, np.ndarray], least: float = 0.5,
               text_column: str = "text") -> DataFrame:
     """The rows, with all their columns, whose text scores at least ``least``."""
-
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text_column):
-            yield batch.filter(pa.array(score_texts(batch.column(text_column), model) >= least))
-
-    return docs.mapInArrow(keep, docs.schema)
+    return docs.where(text_score(model)(F.col(text_column)) >= least)

@@ -9,7 +9,7 @@ the fences of both its source and its language.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlab.llm.batches import owners, slices, split_words
+from sensorlab.llm.batches import owners, split_words, text_function
 from sensorlab.workspace import join_path, run_dir
 
 SYMBOLS = "[#*$%&|<>]"
@@ -85,17 +85,14 @@ def repeated_words(codes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 def measure(docs: DataFrame, carried: Sequence[str], text_column: str = "text", lang_column: str = "lang",
             source_column: str = "source") -> DataFrame:
     """Count words, symbols and repeats: ``doc`` (the carried columns), ``lang``, ``source`` and the counts."""
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in carried]).alias("doc"),
-                       F.col(lang_column).alias("lang"), F.col(source_column).alias("source"),
-                       F.col(text_column).alias("text"))
-    schema = rows.select("doc", "lang", "source", *[F.lit(0).cast("long").alias(c) for c in COUNTS]).schema
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            found = text_counts(batch.column("text"))
-            yield pa.record_batch([*batch.columns[:3], *[pa.array(found[c]) for c in COUNTS]], names=schema.names)
-
-    return rows.mapInArrow(count, schema)
+    def count(texts: pa.Array) -> pa.Array:
+        found = text_counts(texts)
+        return pa.StructArray.from_arrays([pa.array(found[c]) for c in COUNTS], list(COUNTS))
+
+    counts = text_function(count, ", ".join(f"{c} long" for c in COUNTS))
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in carried]).alias("doc"), F.col(lang_column).alias("lang"),
+                       F.col(source_column).alias("source"), counts(F.col(text_column)).alias("counts")
+                       ).select("doc", "lang", "source", "counts.*")
 
 
 def fences(measured: DataFrame, reach: float = 3.0) -> DataFrame:
