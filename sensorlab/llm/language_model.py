@@ -2,9 +2,10 @@
 
 Every word is masked in turn and predicted from the two words on either side.
 Each neighbour predicts what stands at its distance as often as it does in
-the corpus, and the word's own frequency is a fifth prediction.  They are
-mixed by how far neighbours of such a frequency can be trusted, which is
-learned from all documents.  The masked word itself is taken out of the counts.
+the corpus, and the word's own frequency is a fifth prediction.  A network over
+the window mixes them (:mod:`sensorlab.llm.window_network`).  Every lot of
+documents trains one, and their mean is used.  The masked word itself is taken
+out of the counts, in training too.
 
 All words and pairs are counted, in tables that grow with the corpus.
 Documents are stored in lots.  A lot sends the counts of its distinct words
@@ -22,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorlab.llm import window_network
 from sensorlab.llm.batches import mix, owners, slices, split_words
 from sensorlab.llm.components import stored
 from sensorlab.workspace import run_dir
@@ -31,8 +33,8 @@ LOT_BYTES = 12 << 20
 #: What a word counts for that is nowhere else.
 UNSEEN = 0.01
 AROUND = (-2, -1, 1, 2)
-#: Frequencies of neighbours are told apart by their powers of two.
-POWERS = 64
+#: Sums that the networks of all lots are added up in before they meet.
+LESSONS = 256
 #: Positions that are worked on at a time.
 STRETCH = 1 << 17
 #: Bits that tell codes of one part apart.  Parts stay equally large, so two codes
@@ -103,36 +105,17 @@ class Places:
             yield part, power, chance
 
 
-def mixed(trust: np.ndarray, power: np.ndarray, chance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The share of each prediction in the mixture, and the probability of each word."""
-    shares = np.ones_like(chance)  # the word's own frequency has a trust of one
-    for i in range(len(AROUND)):
-        shares[i] = trust[i][power[i]]
-    shares /= shares.sum(axis=0)
-    return shares, (shares * chance).sum(axis=0)
+def lesson(places: Places) -> np.ndarray:
+    """A network trained on a lot, times the lot's words, and their number; adds up over lots."""
+    def stretches() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        return ((power, chance) for _, power, chance in places.predictions(places.counts, len(places.at), 1))
 
+    return np.append(window_network.trained(stretches, len(AROUND)), 1) * len(places.at)
 
-def evidence(places: Places) -> np.ndarray:
-    """For each neighbour and power of two: what its predictions earned, and what an even mixture gave them.
 
-    The last number is the count of words.  All of it adds up over lots.
-    """
-    sums, even = np.zeros((2, len(AROUND), POWERS)), np.ones((len(AROUND), POWERS))
-    for _, power, chance in places.predictions(places.counts, len(places.at), 1):
-        shares, total = mixed(even, power, chance)
-        own = shares[-1] * chance[-1] / total
-        for i in range(len(AROUND)):
-            sums[0, i] += np.bincount(power[i], shares[i] * chance[i] / total, POWERS)
-            sums[1, i] += np.bincount(power[i], own, POWERS)
-    return np.append(sums.ravel(), len(places.at))
-
-
-def learned_trust(sums: np.ndarray) -> np.ndarray:
-    """Trust in each neighbour by its power of two; frequencies that no lot has reached take the nearest below."""
-    earned, own = sums.reshape(2, len(AROUND), POWERS)
-    trust = (earned + UNSEEN) / (own + UNSEEN)
-    known = np.maximum.accumulate(np.where(earned + own > 0, np.arange(POWERS), 0), axis=1)
-    return np.take_along_axis(trust, known, axis=1)
+def learned_network(sums: np.ndarray) -> np.ndarray:
+    """The mean of all lots' networks, each word counting alike; untrained without words."""
+    return sums[:-1] / sums[-1] if sums[-1] else window_network.initial(len(AROUND))
 
 
 def in_lots(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -170,7 +153,7 @@ def texts_of(table: pa.Table) -> pa.Array:
 
 
 def lot_counts(lots: DataFrame, parts: int, counted: bool, asks: bool) -> DataFrame:
-    """What each lot has of each part of the codes; its evidence is in part -1."""
+    """What each lot has of each part of the codes; what it learned is in a part below 0."""
 
     shift = np.uint64(max(0, 64 - CODE_BITS - (parts - 1).bit_length()))
 
@@ -181,7 +164,7 @@ def lot_counts(lots: DataFrame, parts: int, counted: bool, asks: bool) -> DataFr
         rows = [(i, lot, asks, b - a, packed(np.diff(codes[a:b], prepend=np.uint64(0))), packed(counts[a:b]))
                 for i, (a, b) in enumerate(zip(ends, ends[1:])) if a < b]
         if counted:
-            rows.append((-1, lot, asks, 0, evidence(places).tobytes(), b""))
+            rows.append((-1 - (lot + (lot >> 33)) % LESSONS, lot, asks, 0, lesson(places).tobytes(), b""))
         return pa.record_batch([pa.array(c) for c in zip(*rows)], names=["part", "lot", "asks", "size", "codes", "counts"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -230,9 +213,9 @@ def score_documents(docs: DataFrame, corpus: DataFrame | None = None, id_column:
         sent = lot_counts(lots, parts, counted=False, asks=True).unionByName(
             lot_counts(others, parts, counted=True, asks=False))
     answers = stored(sent.groupBy("part").applyInArrow(totals, COUNTS), folder, "totals")
-    learned = answers.where("part = -1").select("codes").first()  # a few hundred sums
-    sums = np.frombuffer(learned["codes"]) if learned else np.zeros(2 * len(AROUND) * POWERS + 1)
-    trust, n_words = learned_trust(sums[:-1]), int(sums[-1])
+    learned = answers.where("part < 0").select("part", "codes").orderBy("part").collect()  # at most one row for each of LESSONS
+    sums = sum((np.frombuffer(r["codes"]) for r in learned), np.zeros(1))
+    network, n_words = learned_network(sums), int(sums[-1])
     id_type = docs.select(F.col(id_column)).schema[0].dataType.simpleString()
 
     def score(lot: pa.Table, answer: pa.Table) -> pa.Table:
@@ -243,7 +226,7 @@ def score_documents(docs: DataFrame, corpus: DataFrame | None = None, id_column:
             counts[order[ends[row["part"]]:ends[row["part"] + 1]]] += unpacked(row["counts"], row["size"]).astype(np.int64)
         each = np.empty(len(places.at))
         for part, power, chance in places.predictions(counts, n_words, int(own)):
-            each[part] = np.log(mixed(trust, power, chance)[1])
+            each[part] = np.log(window_network.mixed(network, power, chance))
         n = np.diff(places.offsets)
         return pa.table({"doc_id": table.column("doc_id"), "n_words": n,
                          "log_likelihood": np.bincount(owners(places.offsets), each, minlength=len(n))})

@@ -11,7 +11,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from sensorlab.llm import chat, language_model
+from sensorlab.llm import chat, language_model, window_network
 from tests.llm.rows import odd_documents
 from tests.llm.test_quality import prose
 
@@ -68,9 +68,9 @@ def test_language_model_counts_every_word_and_pair_exactly(spark, monkeypatch):
     rng = random.Random(8)
     texts = [" ".join(f"w{int(rng.paretovariate(0.6)) % 5000}" for _ in range(rng.randrange(60))) for _ in range(150)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
-    trusts = []
-    learned = language_model.learned_trust
-    monkeypatch.setattr(language_model, "learned_trust", lambda sums: trusts.append(learned(sums)) or trusts[-1])
+    networks = []
+    learned = language_model.learned_network
+    monkeypatch.setattr(language_model, "learned_network", lambda sums: networks.append(learned(sums)) or networks[-1])
     got = {r["doc_id"]: r["log_likelihood"] for r in language_model.score_documents(docs).collect()}
     lines = [[None, None, *t.split(), None, None] for t in texts]
     words = Counter(w for line in lines for w in line)
@@ -80,16 +80,48 @@ def test_language_model_counts_every_word_and_pair_exactly(spark, monkeypatch):
     for doc, line in enumerate(lines):
         expected = 0.0
         for i in range(2, len(line) - 2):
-            chances, shares = [(words[line[i]] - 1 + 0.01) / (1.01 * total)], [1.0]
-            for k, step in enumerate((-2, -1, 1, 2)):
+            chances, powers = [], []
+            for step in (-2, -1, 1, 2):
                 seen = words[line[i + step]] - 1
                 both = pairs[(abs(step), *((line[i + step], line[i]) if step < 0 else (line[i], line[i + step])))] - 1
                 chances.append(both / max(seen, 1))
-                shares.append(trusts[0][k][seen.bit_length()])
-            expected += math.log(sum(c * s for c, s in zip(chances, shares)) / sum(shares))
+                powers.append(seen.bit_length())
+            chances.append((words[line[i]] - 1 + 0.01) / (1.01 * total))
+            shares = window_network.forward(networks[0], np.array(powers)[:, None])[2][:, 0]
+            expected += math.log(sum(c * s for c, s in zip(chances, shares)))
         assert math.isclose(got[doc], expected, abs_tol=1e-6), doc
 
 
+def test_network_slope_matches_small_steps():
+    rng = np.random.default_rng(2)
+    parameters = window_network.initial(4) + rng.normal(size=len(window_network.initial(4))) * 0.1
+    powers, chances = rng.integers(0, 9, (4, 50)), rng.random((5, 50))
+    slope = window_network.slope(parameters, powers, chances)
+    for i in rng.integers(0, len(parameters), 20):
+        step = np.zeros_like(parameters)
+        step[i] = 1e-5
+        up, down = (np.log(window_network.mixed(parameters + s, powers, chances)).mean() for s in (step, -step))
+        assert math.isclose(slope[i], (up - down) / 2e-5, rel_tol=1e-4, abs_tol=1e-8)
+
+
+def test_training_raises_the_score_of_new_documents(spark, monkeypatch):
+    """Made-up texts in which rare words follow one word each, and frequent ones follow anything."""
+    rng = random.Random(9)
+
+    def table(n):
+        texts = [text_with_pairs(rng, [(i, i) for i in rng.sample(range(20), 9)]) for _ in range(n)]
+        return spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2)
+
+    docs, new = table(150), table(40)
+
+    def mean_score():
+        return language_model.score_documents(new, docs).agg({"per_word": "avg"}).first()[0]
+
+    trained = mean_score()
+    monkeypatch.setattr(language_model, "learned_network", lambda sums: window_network.initial(4))
+    assert trained > mean_score() + 0.05
+
+
 def text_with_pairs(rng, pairs):
     """Frequent words in any order, and among them rare words that follow one word each."""
     words = [f"often{rng.randrange(50)}" for _ in range(200)]
