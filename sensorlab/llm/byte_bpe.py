@@ -33,7 +33,9 @@ CHUNK = rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 
 NO_MERGE = np.int32(2**31 - 1)
 #: Encoded chunks that a task remembers before it starts afresh.
-REMEMBERED = 200_000
+REMEMBERED = 400_000
+#: Bytes of text encoded at a time: more distinct pieces fill the matrices better.
+ENCODED_BYTES = 4 << 20
 #: Bytes of the longest piece that is merged as a row of a matrix.
 WIDEST = 1024
 
@@ -192,7 +194,7 @@ def encode_documents(docs: DataFrame, vocabulary: bytes, id_column: str = "doc_i
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = BytePairEncoding(vocabulary)
-        for batch in slices(batches):
+        for batch in slices(batches, most=ENCODED_BYTES):
             ids = bpe.encode([t or "" for t in batch.column("text").to_pylist()])
             yield pa.record_batch([batch.column("doc_id"), pa.array([len(i) // 4 for i in ids], pa.int64()),
                                    pa.array(ids, pa.binary())], names=["doc_id", "n_tokens", "ids"])
