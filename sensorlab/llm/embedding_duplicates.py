@@ -7,6 +7,10 @@ partners in another pivot's cell if it lies within ``r`` of the border
 between the two; there it is replicated.  Every cell then finds all partners
 of its own vectors independently.
 
+Labels with many vectors need more pivots than a task should compare with.
+Their cells are cut again around pivots of their own, level by level, so cells
+stay as small as in a small label.
+
 Equal vectors are one node with a count.  Large cells are cut into blocks,
 so a task compares a bounded number of vectors and returns counts and a
 spanning forest, never pairs.
@@ -26,8 +30,9 @@ from sensorlab.workspace import run_dir
 
 #: Vectors of a block; a task compares two blocks.
 BLOCK = 8192
-#: Pivots of a label at most; beyond it, cells have more blocks.
-MOST_PIVOTS = 256
+#: Cells that a cell is cut into at most, on each level.
+FAN_OUT = 256
+CELL = ["label", "size", "cell"]
 
 
 def usable(vector: Column) -> Column:
@@ -44,6 +49,57 @@ def matrix(lists: pa.ChunkedArray) -> np.ndarray:
     return flat / np.sqrt((flat**2).sum(axis=1, keepdims=True))
 
 
+def cell_sizes(cells: DataFrame) -> DataFrame:
+    """In how many blocks the own vectors and all vectors of each cell fit."""
+    return cells.groupBy(*CELL).agg(F.ceil(F.count_if("home") / BLOCK).cast("int").alias("homes"),
+                                    F.ceil(F.count("*") / BLOCK).cast("int").alias("all"))
+
+
+def in_cells(nodes: DataFrame, reach: float, folder: str) -> DataFrame:
+    """Every vector in its own cell (``home``) and in all cells where it may have partners within ``reach``.
+
+    Adds ``cell`` and ``home`` to ``label``, ``size``, ``node``, ``copies`` and
+    ``vector``.  A vector has one home; its partners are all in that cell.
+    """
+    cells = nodes.select("label", "size", F.lit(0).cast("long").alias("cell"), F.lit(True).alias("home"), "node",
+                         "copies", "vector")
+    schema, fan_out = cells.schema, FAN_OUT
+
+    def assign(own: pa.Table, pivots: pa.Table) -> pa.Table:
+        own = own.select(schema.names)
+        if not own.num_rows:
+            return own
+        centres = matrix(pivots.sort_by("pivot").column("vector"))
+        squares = np.maximum(0, 2 - 2 * matrix(own.column("vector")) @ centres.T)
+        nearest = squares.argmin(axis=1)
+        between = np.sqrt(np.maximum(0, 2 - 2 * centres @ centres.T))[nearest]
+        to_nearest = squares[np.arange(len(nearest)), nearest][:, None]
+        # Distance to the border between the nearest pivot's cell and each other cell, at most the reach.
+        near = squares - to_nearest <= 2 * reach * between + 1e-9
+        near[np.arange(len(nearest)), nearest] = True
+        row, inner = np.nonzero(near)
+        out = own.take(pa.array(row))
+        cell, home = out.column("cell").to_numpy() * fan_out + inner, out.column("home").to_numpy() & (nearest[row] == inner)
+        return (out.set_column(schema.names.index("cell"), "cell", pa.array(cell))
+                .set_column(schema.names.index("home"), "home", pa.array(home)))
+
+    level, wanted = 0, None
+    while not level or fan_out**level < wanted:
+        level += 1
+        sizes = stored(cell_sizes(cells).where("homes > 0"), folder, f"sizes_{level}")
+        wanted = wanted or sizes.agg(F.max("homes")).first()[0] or 1
+        spread = cells.join(sizes, CELL).withColumn("part", F.pmod(F.xxhash64("node"), F.col("all")).cast("int"))
+        # Pivots are own vectors of the cell: of each share of them, the one with the smallest hash.
+        share = F.pmod(F.xxhash64(F.lit(2), "node"), F.least("homes", F.lit(fan_out)))
+        pivots = stored(spread.where("home").groupBy(*CELL, share.alias("pivot")).agg(
+            F.min_by("vector", F.xxhash64(F.lit(3), "node")).alias("vector"), F.max("all").alias("all")),
+            folder, f"pivots_{level}")
+        everywhere = pivots.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("all") - 1)))
+        cells = stored(spread.groupBy(*CELL, "part").cogroup(everywhere.groupBy(*CELL, "part")).applyInArrow(
+            assign, schema), folder, f"cells_{level}")
+    return cells
+
+
 def embedding_duplicates(vectors: DataFrame, cosine: float = 0.93, id_column: str = "vec_id",
                          vector_column: str = "embedding", label_column: str = "label") -> DataFrame:
     """Link vectors of the same label whose cosine is at least ``cosine``.
@@ -67,45 +123,8 @@ def embedding_duplicates(vectors: DataFrame, cosine: float = 0.93, id_column: st
     nodes = stored(rows.where("label is not null").groupBy(*key).agg(
         F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.any_value("vector").alias("vector")),
         folder, "nodes")
-    room = F.ceil(F.count("*") / BLOCK).cast("int")
-    sizes = stored(nodes.groupBy("label", "size").agg(room.alias("parts")), folder, "sizes")
-    spread = nodes.join(sizes, ["label", "size"]).withColumn(
-        "part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
-    # One pivot from each part: the vector with the smallest hash.
-    pivots = stored(spread.withColumn("pivot", F.pmod("part", F.lit(MOST_PIVOTS))).groupBy("label", "size", "pivot").agg(
-        F.min_by("vector", F.xxhash64(F.lit(3), "node")).alias("vector"), F.max("parts").alias("parts")), folder, "pivots")
-    everywhere = pivots.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    reach = math.sqrt(2 - 2 * cosine) + 1e-9
-    kinds = {c: nodes.schema[c].dataType.simpleString() for c in ("label", "node", "vector")}
-    schema = (f"label {kinds['label']}, size int, cell int, home boolean, node {kinds['node']}, copies long, "
-              f"vector {kinds['vector']}")
-
-    def assign(own: pa.Table, pivots: pa.Table) -> pa.Table:
-        if not own.num_rows:
-            return pa.table({n: pa.array([], own.schema.field(n).type) if n in own.column_names else
-                             pa.array([], pa.int32() if n == "cell" else pa.bool_())
-                             for n in ("label", "size", "cell", "home", "node", "copies", "vector")})
-        pivots = pivots.sort_by("pivot")
-        centres = matrix(pivots.column("vector"))
-        squares = np.maximum(0, 2 - 2 * matrix(own.column("vector")) @ centres.T)
-        home = squares.argmin(axis=1)
-        between = np.sqrt(np.maximum(0, 2 - 2 * centres @ centres.T))[home]
-        to_home = squares[np.arange(len(home)), home][:, None]
-        # Distance to the border between the home cell and each other cell, at most the reach.
-        near = squares - to_home <= 2 * reach * between + 1e-9
-        near[np.arange(len(home)), home] = True
-        row, cell = np.nonzero(near)
-        out = own.select(["label", "size", "node", "copies", "vector"]).take(pa.array(row))
-        return pa.table({"label": out["label"], "size": out["size"], "cell": pa.array(cell.astype(np.int32)),
-                         "home": pa.array(home[row] == cell), "node": out["node"], "copies": out["copies"],
-                         "vector": out["vector"]})
-
-    by = ["label", "size", "part"]
-    cells = stored(spread.groupBy(*by).cogroup(everywhere.groupBy(*by)).applyInArrow(assign, schema), folder, "cells")
-    cell = ["label", "size", "cell"]
-    blocks = stored(cells.groupBy(*cell).agg(
-        F.ceil(F.count_if("home") / BLOCK).cast("int").alias("homes"), room.alias("all")), folder, "blocks")
-    placed = cells.join(blocks.where("homes > 0"), cell)
+    cells = in_cells(nodes, math.sqrt(2 - 2 * cosine) + 1e-9, folder)
+    placed = cells.join(stored(cell_sizes(cells).where("homes > 0"), folder, "blocks"), CELL)
 
     def block(n: str) -> Column:
         return F.pmod(F.xxhash64(F.lit(5), "node"), F.col(n)).cast("int")
@@ -113,7 +132,7 @@ def embedding_duplicates(vectors: DataFrame, cosine: float = 0.93, id_column: st
     def every(n: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(n) - 1))
 
-    columns = [*cell, "own", "other", "home", "node", "copies", "vector"]
+    columns = [*CELL, "own", "other", "home", "node", "copies", "vector"]
     compared = (placed.where("home").withColumn("own", block("homes")).withColumn("other", every("all")).select(columns)
                 .unionByName(placed.withColumn("home", F.lit(False)).withColumn("other", block("all"))
                              .withColumn("own", every("homes")).select(columns)))
@@ -140,8 +159,9 @@ def embedding_duplicates(vectors: DataFrame, cosine: float = 0.93, id_column: st
                          "links": np.concatenate([count[at], np.zeros(len(joined), np.int64)]),
                          "peer": np.concatenate([theirs[peer[at]], theirs[label[joined]]])})
 
-    found = stored(compared.groupBy(*cell, "own", "other").applyInArrow(
-        partners, f"node {kinds['node']}, links long, peer {kinds['node']}"), folder, "found")
+    node_type = nodes.schema["node"].dataType.simpleString()
+    found = stored(compared.groupBy(*CELL, "own", "other").applyInArrow(
+        partners, f"node {node_type}, links long, peer {node_type}"), folder, "found")
     groups = components(found.select("node", "peer")).withColumnRenamed("id", "node")
     merged = stored(nodes.select(*key, "node").join(found.groupBy("node").agg(F.sum("links").alias("links")), "node")
                     .join(groups, "node", "left").select(*key, "links", F.coalesce("component", "node").alias("component")),

@@ -160,13 +160,33 @@ def test_vectors_match_brute_force(spark, monkeypatch):
     linked = [(a, b) for a, (la, na, x) in usable.items() for b, (lb, nb, y) in usable.items()
               if a != b and (la, na) == (lb, nb) and x @ y / math.sqrt((x @ x) * (y @ y)) >= 0.93]
     degree, want = Counter(a for a, _ in linked), groups([r[0] for r in rows], linked)
-    for block in (8192, 7):
+    for block, fan_out in ((8192, 256), (7, 256), (4, 2)):
         monkeypatch.setattr(vectors, "BLOCK", block)
+        monkeypatch.setattr(vectors, "FAN_OUT", fan_out)
         got = vectors.embedding_duplicates(table, 0.93).collect()
         assert sorted((r["vec_id"], r["n_links"], r["component_id"], r["kept"]) for r in got) == [
             (r[0], degree[r[0]], want[r[0]], want[r[0]] == r[0]) for r in rows]
 
 
+def test_cells_stay_small_as_a_label_grows(spark, monkeypatch):
+    """Cells are cut until they hold about a block, and every partner is in a vector's own cell."""
+    monkeypatch.setattr(vectors, "BLOCK", 20)
+    monkeypatch.setattr(vectors, "FAN_OUT", 4)
+    points = np.random.default_rng(4).normal(size=(1200, 3))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    rows = [(1, 3, i, 1, p.tolist()) for i, p in enumerate(points)]
+    nodes = spark.createDataFrame(rows, "label int, size int, node long, copies long, vector array<double>")
+    cells = vectors.in_cells(nodes, 0.05, run_dir(spark, "test")).toPandas()
+    homes = cells[cells["home"]]
+    assert sorted(homes["node"]) == list(range(1200))
+    assert homes.groupby("cell").size().max() <= 120
+    members = cells.groupby("cell")["node"].agg(set)
+    for node, cell in zip(homes["node"], homes["cell"]):
+        partners = np.flatnonzero(np.linalg.norm(points - points[node], axis=1) <= 0.05)
+        assert members[cell].issuperset(partners.tolist())
+    assert not cells.duplicated(["cell", "node"]).any()
+
+
 def test_confirmation_counts_overlaps():
     texts = pa.array(["a b c d", "A b  c\td", "a b x", None, "q"])
     values, offsets = near.shingles(texts, 2)
