@@ -11,10 +11,16 @@ All words and pairs are counted, in tables that grow with the corpus.
 Documents are stored in lots.  A lot sends the counts of its distinct words
 and pairs, so frequent ones cost one entry a lot; it gets back what other lots
 have of them, in the same order, and scores its documents by the totals.
+
+With many lots, not every lot can send something to every part of the codes.
+Groups of lots then add up their counts first and exchange the sums, level by
+level, and the answers return the same way.  A sender has a bounded number of
+receivers on each level, so the rows exchanged grow with the corpus.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,11 +41,14 @@ UNSEEN = 0.01
 AROUND = (-2, -1, 1, 2)
 #: Sums that the networks of all lots are added up in before they meet.
 LESSONS = 256
+#: Receivers of a lot, or of a group of lots, at most.
+FAN_OUT = 1024
 #: Positions that are worked on at a time.
 STRETCH = 1 << 17
 #: Bits that tell codes of one part apart.  Parts stay equally large, so two codes
 #: in a hundred million are the same at any size of the corpus.
 CODE_BITS = 48
+#: Counts on their way from a lot, or a group of lots, to a part of the codes, and back.
 COUNTS = "part long, lot long, asks boolean, size long, codes binary, counts binary"
 
 
@@ -54,6 +63,12 @@ def unpacked(data: bytes, size: int) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(8, size).T).view("<u8").ravel()
 
 
+def borders(codes: np.ndarray, first: int, fan_out: int, parts: int, shift: int = 0) -> np.ndarray:
+    """Where ``fan_out`` parts from the ``first`` on start and end in sorted codes that lost ``shift`` bits."""
+    part = (codes >> np.uint64(32 - shift)) * np.uint64(parts) >> np.uint64(32)
+    return np.searchsorted(part, np.arange(first, first + fan_out + 1, dtype=np.uint64))
+
+
 class Places:
     """The words of a lot, their pairs one and two places apart, and how often each occurs in the lot.
 
@@ -81,11 +96,10 @@ class Places:
             start += len(pairs)
         self.codes, self.counts = np.concatenate(codes), np.concatenate(counts)
 
-    def dealt(self, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    def dealt(self, fan_out: int) -> tuple[np.ndarray, np.ndarray]:
         """The order of the codes, and where each part of them starts and ends in it."""
         order = np.argsort(self.codes)
-        part = (self.codes[order] >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
-        return order, np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
+        return order, borders(self.codes[order], 0, fan_out, fan_out)
 
     def predictions(self, counts: np.ndarray, n_words: int, masked: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """By stretches: each neighbour's power of two, and the probabilities that neighbours and frequency give.
@@ -152,46 +166,112 @@ def texts_of(table: pa.Table) -> pa.Array:
     return table.column("text").combine_chunks()
 
 
-def lot_counts(lots: DataFrame, parts: int, counted: bool, asks: bool) -> DataFrame:
-    """What each lot has of each part of the codes; what it learned is in a part below 0."""
-
-    shift = np.uint64(max(0, 64 - CODE_BITS - (parts - 1).bit_length()))
-
-    def sent(lot: int, documents: pa.Buffer) -> pa.RecordBatch:
-        places = Places(texts_of(opened(documents)))
-        order, ends = places.dealt(parts)
-        codes, counts = places.codes[order] >> shift, places.counts[order] * counted
-        rows = [(i, lot, asks, b - a, packed(np.diff(codes[a:b], prepend=np.uint64(0))), packed(counts[a:b]))
-                for i, (a, b) in enumerate(zip(ends, ends[1:])) if a < b]
-        if counted:
-            rows.append((-1 - (lot + (lot >> 33)) % LESSONS, lot, asks, 0, lesson(places).tobytes(), b""))
-        return pa.record_batch([pa.array(c) for c in zip(*rows)], names=["part", "lot", "asks", "size", "codes", "counts"])
+class Exchange:
+    """How lots learn what other lots have of their codes.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for lot, documents in zip(batch.column("lot").to_pylist(), batch.column("documents")):
-                yield sent(lot, documents.as_buffer())
+    On level ``k``, a receiver adds up what one of ``fan_out ** k`` parts of the
+    codes counts in a group of about as many lots.  On the last level, there is one group.
+    """
 
-    return lots.mapInArrow(count, COUNTS)
+    def __init__(self, lots: int) -> None:
+        self.levels = next(k for k in itertools.count(1) if FAN_OUT**k >= lots)
+        self.fan_out = next(n for n in itertools.count(1) if n**self.levels >= lots)
+        self.shift = max(0, 64 - CODE_BITS - (self.fan_out**self.levels - 1).bit_length())
 
+    def rows(self, sender: int, asks: bool, codes: np.ndarray, counts: np.ndarray, ends: np.ndarray,
+             first: int) -> list[tuple]:
+        """Sorted codes and their counts for the receivers from the ``first`` on."""
+        return [(first + i, sender, asks, int(b - a), packed(np.diff(codes[a:b], prepend=np.uint64(0))), packed(counts[a:b]))
+                for i, (a, b) in enumerate(zip(ends, ends[1:])) if a < b]
 
-def totals(table: pa.Table) -> pa.Table:
-    """For the lots that ask: what other lots have of each of their codes of one part."""
-    rows = table.to_pylist()
-    if rows[0]["part"] < 0:
-        sums = sum(np.frombuffer(r["codes"]) for r in rows)
-        rows = [rows[0] | {"lot": -1, "codes": sums.tobytes()}]
-        return pa.Table.from_pylist(rows, table.schema)
+    def sent(self, lots: DataFrame, counted: bool, asks: bool) -> DataFrame:
+        """What each lot has of each part of the codes; what it learned is in a part below 0."""
+
+        def of_lot(lot: int, documents: pa.Buffer) -> pa.RecordBatch:
+            places = Places(texts_of(opened(documents)))
+            order, ends = places.dealt(self.fan_out)
+            group = int(mix(np.array([lot]))[0]) % self.fan_out ** (self.levels - 1)
+            rows = self.rows(lot, asks, places.codes[order] >> np.uint64(self.shift), places.counts[order] * counted, ends,
+                             group * self.fan_out)
+            if counted:
+                rows.append((-1 - (lot + (lot >> 33)) % LESSONS, lot, asks, 0, lesson(places).tobytes(), b""))
+            return batch_of(rows)
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for lot, documents in zip(batch.column("lot").to_pylist(), batch.column("documents")):
+                    yield of_lot(lot, documents.as_buffer())
+
+        return lots.mapInArrow(count, COUNTS)
+
+    def inner(self, receiver: int, level: int, codes: np.ndarray) -> tuple[np.ndarray, int]:
+        """Where a receiver's codes are cut for the next level, and the first receiver there."""
+        group, part = divmod(receiver, self.fan_out**level)
+        parts, first = self.fan_out ** (level + 1), part * self.fan_out
+        return borders(codes, first, self.fan_out, parts, self.shift), group // self.fan_out * parts + first
+
+    def answers(self, sent: DataFrame, folder: str, level: int = 1) -> DataFrame:
+        """For the senders that ask: what other lots have of each of their codes."""
+        if level == self.levels:
+            return sent.groupBy("part").applyInArrow(lambda table: lessons(table) or replies(table), COUNTS)
+        sent = stored(sent, folder, f"sent_{level}")
+
+        def sums(table: pa.Table) -> pa.Table:
+            if learned := lessons(table):
+                return learned
+            receiver, asks = table.column("part")[0].as_py(), any(table.column("asks").to_pylist())
+            codes, _, _, total = added(table)
+            return pa.Table.from_batches([batch_of(self.rows(receiver, asks, codes, total, *self.inner(receiver, level, codes)))])
+
+        def spread(table: pa.Table, above: pa.Table) -> pa.Table:
+            receiver = table.column("part")[0].as_py()
+            if receiver < 0:
+                return above
+            codes = added(table)[0]
+            ends, first = self.inner(receiver, level, codes)
+            more = np.zeros(len(codes), np.int64)
+            for row in above.to_pylist():
+                at = row["part"] - first
+                more[ends[at]:ends[at + 1]] = unpacked(row["counts"], row["size"]).astype(np.int64)
+            return replies(table, more)
+
+        above = self.answers(sent.groupBy("part").applyInArrow(sums, COUNTS), folder, level + 1)
+        return sent.groupBy("part").cogroup(above.groupBy("lot")).applyInArrow(spread, COUNTS)
+
+
+def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+    kinds = [pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.binary(), pa.binary()]
+    return pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
+                           names=["part", "lot", "asks", "size", "codes", "counts"])
+
+
+def lessons(table: pa.Table) -> pa.Table | None:
+    """The sum of what lots learned, if that is what the rows hold."""
+    part = table.column("part")[0].as_py()
+    if part >= 0:
+        return None
+    total = sum(np.frombuffer(c.as_buffer()) for c in table.column("codes"))
+    return pa.Table.from_batches([batch_of([(part, part, True, 0, total.tobytes(), b"")])])
+
+
+def added(table: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray], np.ndarray]:
+    """The distinct codes of all rows, where each row's codes are among them, each row's counts, and the sums."""
+    rows = table.select(["size", "codes", "counts"]).to_pylist()
     codes = [np.cumsum(unpacked(r["codes"], r["size"]), dtype=np.uint64) for r in rows]
     counts = [unpacked(r["counts"], r["size"]).astype(np.int64) for r in rows]
-    _, index = np.unique(np.concatenate(codes), return_inverse=True)
-    total = np.bincount(index, np.concatenate(counts)).astype(np.int64)[index]
-    out, start = [], 0
-    for row, own in zip(rows, counts):
-        more = total[start:start + len(own)] - own
+    distinct, index = np.unique(np.concatenate(codes), return_inverse=True)
+    return distinct, index, counts, np.bincount(index, np.concatenate(counts)).astype(np.int64)
+
+
+def replies(table: pa.Table, more: np.ndarray | int = 0) -> pa.Table:
+    """What the other rows have of each row's codes, and ``more`` from outside."""
+    _, index, counts, total = added(table)
+    total, out, start = (total + more)[index], [], 0
+    for row, own in zip(table.select(["part", "lot", "asks", "size"]).to_pylist(), counts):
+        others = total[start:start + len(own)] - own
         start += len(own)
-        if row["asks"] and more.any():
-            out.append(row | {"codes": b"", "counts": packed(more)})
+        if row["asks"] and others.any():
+            out.append(row | {"codes": b"", "counts": packed(others)})
     return pa.Table.from_pylist(out, table.schema)
 
 
@@ -205,14 +285,15 @@ def score_documents(docs: DataFrame, corpus: DataFrame | None = None, id_column:
     """
     folder = run_dir(docs.sparkSession, "language_model")
     lots = stored(in_lots(docs, id_column, text_column), folder, "lots")
-    own, parts = corpus is None, max(1, lots.count())
-    sent = lot_counts(lots, parts, counted=own, asks=True)
-    if not own:
+    own, n_lots = corpus is None, lots.count()
+    if own:
+        exchange = Exchange(n_lots)
+        sent = exchange.sent(lots, counted=True, asks=True)
+    else:
         others = stored(in_lots(corpus, id_column, text_column), folder, "corpus")
-        parts = max(parts, others.count())
-        sent = lot_counts(lots, parts, counted=False, asks=True).unionByName(
-            lot_counts(others, parts, counted=True, asks=False))
-    answers = stored(sent.groupBy("part").applyInArrow(totals, COUNTS), folder, "totals")
+        exchange = Exchange(max(n_lots, others.count()))
+        sent = exchange.sent(lots, counted=False, asks=True).unionByName(exchange.sent(others, counted=True, asks=False))
+    answers = stored(exchange.answers(sent, folder), folder, "totals")
     learned = answers.where("part < 0").select("part", "codes").orderBy("part").collect()  # at most one row for each of LESSONS
     sums = sum((np.frombuffer(r["codes"]) for r in learned), np.zeros(1))
     network, n_words = learned_network(sums), int(sums[-1])
@@ -221,9 +302,10 @@ def score_documents(docs: DataFrame, corpus: DataFrame | None = None, id_column:
     def score(lot: pa.Table, answer: pa.Table) -> pa.Table:
         table = opened(lot.column("documents")[0].as_buffer())
         places = Places(texts_of(table))
-        counts, (order, ends) = places.counts * own, places.dealt(parts)
+        counts, (order, ends) = places.counts * own, places.dealt(exchange.fan_out)
         for row in answer.to_pylist():
-            counts[order[ends[row["part"]]:ends[row["part"] + 1]]] += unpacked(row["counts"], row["size"]).astype(np.int64)
+            part = row["part"] % exchange.fan_out
+            counts[order[ends[part]:ends[part + 1]]] += unpacked(row["counts"], row["size"]).astype(np.int64)
         each = np.empty(len(places.at))
         for part, power, chance in places.predictions(counts, n_words, int(own)):
             each[part] = np.log(window_network.mixed(network, power, chance))

@@ -8,6 +8,7 @@ from collections import Counter
 
 import corpus_pipeline
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -62,9 +63,12 @@ def test_language_model_prefers_ordered_text(spark):
     assert better >= 90
 
 
-def test_language_model_counts_every_word_and_pair_exactly(spark, monkeypatch):
-    """Scores equal those of plain dictionaries over the whole corpus, however it is cut into lots."""
+@pytest.mark.parametrize("fan_out,levels", [(1024, 1), (3, 3)])
+def test_language_model_counts_every_word_and_pair_exactly(spark, monkeypatch, fan_out, levels):
+    """Scores equal those of plain dictionaries over the whole corpus, however its lots exchange their counts."""
     monkeypatch.setattr(language_model, "LOT_BYTES", 2000)
+    monkeypatch.setattr(language_model, "FAN_OUT", fan_out)
+    assert language_model.Exchange(20).levels == levels
     rng = random.Random(8)
     texts = [" ".join(f"w{int(rng.paretovariate(0.6)) % 5000}" for _ in range(rng.randrange(60))) for _ in range(150)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
