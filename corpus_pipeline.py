@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlab.llm import jobs, line_dedup, line_quality, near_duplicates, packing, quality_rules
-from sensorlab.workspace import join_path, run_dir
+from sensorlab.workspace import join_path, materialize, run_dir
 
 
 def drop_bad_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -32,9 +32,16 @@ def drop_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group that shares 80 percent of its five-word shingles."""
-    copies = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group that shares 80 percent of its five-word shingles.
+
+    Rows that repeat a document's id and text are copies too; one of them stays.
+    Rows without an id are all kept.
+    """
+    found = near_duplicates.near_duplicates(docs).groupBy("doc_id").agg(
+        F.every("kept").alias("kept"), F.count("*").alias("rows")).where("rows > 1 or not kept")
+    found = materialize(found.select("doc_id", "kept"))
+    repeated = docs.join(found.where("kept"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(found, "doc_id", "left_anti").unionByName(repeated).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
