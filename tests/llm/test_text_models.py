@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from sensorlab.llm import chat, language_model, window_network
 from tests.llm.rows import odd_documents
@@ -184,7 +185,19 @@ def test_pipeline_stages_take_effect(spark, scratch_dir):
     assert np.all(pieces.groupby("doc_id")["length"].sum() == pieces.groupby("doc_id")["doc_tokens"].max())
 
 
-def test_pipeline_takes_empty_tables(spark):
-    docs = odd_documents(spark).where("false")
-    for _, stage in corpus_pipeline.STAGES[1:]:
-        assert stage(spark, docs, "").count() == 0
+def test_pipeline_keeps_one_of_repeated_rows(spark):
+    docs = odd_documents(spark)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    ids = Counter(r["doc_id"] for r in kept.collect())
+    assert ids[0] == ids[6] == ids[None] == 1 and max(ids.values()) == 1
+    # Rows of one id with different texts are no copies of each other.
+    other = docs.where("doc_id = 6").withColumn("text", F.lit("quite another text under this id"))
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs.unionByName(other.limit(1)), "")
+    assert kept.where("doc_id = 6").count() == 2
+
+
+def test_pipeline_takes_empty_tables(spark, scratch_dir):
+    odd_documents(spark).where("false").write.parquet(f"{scratch_dir}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{scratch_dir}/labels.parquet")
+    assert corpus_pipeline.run(spark, scratch_dir).count() == 0
