@@ -57,6 +57,40 @@ def test_rules_follow_language_and_source(spark):
     assert [k for k, (_, failed) in sorted(got.items()) if failed] == [202, 203, 204]
 
 
+def usual_range(values, spread):
+    """The fences around the middle half of some values."""
+    values = sorted(values)
+    low, high = (values[-(-len(values) * q // 4) - 1] for q in (1, 3))
+    width = 3 * max(high - low, spread)
+    return low - width, high + width
+
+
+def test_verdicts_match_brute_force(spark):
+    rng, rows = random.Random(5), []
+    for i in range(240):
+        words = [rng.choice([w, w, w, w.upper(), w + "#", w * 4]) if rng.random() < (i % 13) / 12 else w
+                 for w in prose(rng, rng.randrange(15, 70)).split(" ")]
+        lines = [" ".join(words[k:k + 9]) for k in range(0, len(words), 9)]
+        rows.append((i, "\n".join(lines + lines[:1] * (i % 17 // 14)), ["en", "de", None][i % 3], ["web", None][i % 2]))
+    measured = {}
+    for i, text, lang, source in rows:
+        n, chars, symbols, again, repeated = brute_force(text)
+        if n >= 20 and 100 * repeated <= 30 * n:
+            upper = sum(len(w) > 1 and w.isupper() for w in text.split())
+            measured[i] = lang, source, (chars / n, symbols / n, upper / n, repeated / n, again / len(text.split("\n")))
+    expected = {}
+    for i, (lang, source, values) in measured.items():
+        expected[i] = True
+        for k, spread in enumerate((1.0, 0.05, 0.08, 0.08, 0.1)):
+            of_lang = usual_range([v[k] for x, _, v in measured.values() if x == lang], spread)
+            own = usual_range([v[k] for x, y, v in measured.values() if (x, y) == (lang, source)], spread)
+            expected[i] &= min(own[0], of_lang[0]) <= values[k] <= max(own[1], of_lang[1])
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").repartition(3)
+    judged = quality_rules.apply_quality_rules(docs, ["doc_id"]).select("doc.doc_id", "kept").collect()
+    assert {r["doc_id"]: r["kept"] for r in judged} == {i: expected.get(i, False) for i, *_ in rows}
+    assert 0 < sum(not kept for kept in expected.values()) < len(expected) / 2
+
+
 def test_rules_take_odd_and_empty_tables(spark):
     docs = odd_documents(spark)
     judged = quality_rules.apply_quality_rules(docs, docs.columns)
