@@ -12,8 +12,8 @@ from __future__ import annotations
 
 import heapq
 import os
+import re
 import zlib
-from array import array
 from collections.abc import Iterable, Iterator
 from unicodedata import is_normalized
 
@@ -30,12 +30,20 @@ from sensorlab.workspace import join_path, run_dir
 #: Encoded words that a task remembers before it starts afresh.
 REMEMBERED = 600_000
 
+#: Bytes of text encoded at a time.  Each slice looks up its distinct words, so smaller ones repeat more lookups.
+ENCODED_BYTES = 4 << 20
+
+#: ASCII punctuation that never belongs to the letters before it (an apostrophe may), and a word that ends with it.
+MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+MARKED = rf"\pL(?P<marks>[{re.escape(MARKS)}]+)$"
+
 
 class WordTokenizer:
     """Encodes texts with a byte-level tokenizer that drops white space, each distinct word once.
 
-    The tokenizer's rules must ignore case and keep a run of letters together.
-    Such a run, if lower-case and composed, then goes straight to the model.
+    The tokenizer's rules must ignore case, keep a run of letters together and
+    keep punctuation apart from the letters before it.  A run of letters, if
+    lower-case and composed, then goes straight to the model.
     """
 
     def __init__(self, definition: str):
@@ -46,31 +54,43 @@ class WordTokenizer:
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.letters = Tokenizer(self.tokenizer.model)
         self.letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.known: dict[str, bytes] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[str, int] = {}  # each word's place in ``starts`` and ``sizes``
+        self.ids, self.starts, self.sizes = np.empty(0, np.uint32), np.empty(0, np.int64), np.empty(0, np.int64)
 
     def _learn(self, words: Iterable[str]) -> None:
         letters, others = [], []
         for w in dict.fromkeys(words):
-            if w not in self.known:
-                plain = w.isalpha() and w == w.lower() and is_normalized("NFC", w)
-                (letters if plain else others).append(w)
+            plain = w.isalpha() and w == w.lower() and is_normalized("NFC", w)
+            (letters if plain else others).append(w)
         for tokenizer, new in ((self.letters, letters), (self.tokenizer, others)):
-            found = tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.known.update((w, array("I", f.ids).tobytes()) for w, f in zip(new, found))
+            if new:
+                found = tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
+                sizes = np.bincount(np.array(found.word_ids, np.int64), minlength=len(new))
+                self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+                self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
+                self.sizes = np.concatenate([self.sizes, sizes])
+                self.ids = np.concatenate([self.ids, np.array(found.ids, np.uint32)])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and the offsets of each text's ids among them."""
         codes, offsets, words = split_words(pc.ascii_lower(texts))
         if len(self.known) > REMEMBERED:
-            self.known = {}
-        words = words.to_pylist()
-        # A mark after letters is a token of its own, so the word is looked up without it.
-        marked = {w: (w[:-1], w[-1]) for w in words if w[-1] in ".,!?;:" and w[:-1].isalpha() and w not in self.known}
-        self._learn(part for w in words if w not in self.known for part in marked.get(w, (w,)))
-        known = self.known
-        ids = [known[w] if w in known else known[marked[w][0]] + known[marked[w][1]] for w in words]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        flat = np.frombuffer(b"".join(ids), np.uint32)
+            self._forget()
+        # Marks after letters are tokens of their own, so such a word is looked up in two parts.
+        marked = pc.match_substring_regex(words, MARKED)
+        bare = pc.if_else(marked, pc.ascii_rtrim(words, MARKS), words)
+        marks = pc.struct_field(pc.extract_regex(words.filter(marked), MARKED), "marks")
+        parts = [w for part in (bare, marks) for w in part.to_numpy(zero_copy_only=False)]
+        self._learn(w for w in parts if w not in self.known)
+        places = np.fromiter(map(self.known.__getitem__, parts), np.int64, len(parts))
+        after = np.flatnonzero(marked.to_numpy(zero_copy_only=False))
+        sizes = self.sizes[places[:len(words)]]
+        sizes[after] += self.sizes[places[len(words):]]
+        places = np.insert(places[:len(words)], after + 1, places[len(words):])
+        flat = gather(self.ids, self.starts[places], self.sizes[places])
         ends = np.concatenate([[0], np.cumsum(sizes[codes])])
         return gather(flat, (np.cumsum(sizes) - sizes)[codes], sizes[codes]), ends[offsets]
 
@@ -135,7 +155,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int =
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, task, seen = WordTokenizer(tokenizer), TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
-        for batch in slices(batches):
+        for batch in slices(batches, most=ENCODED_BYTES):
             ids, offsets = words.encode(batch.column("text"))
             ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
             total = np.diff(offsets)

@@ -8,6 +8,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -79,6 +80,30 @@ def test_packs_every_id_once_without_gaps(spark):
     assert sorted(sequences) == list(range(len(sequences)))
 
 
+def test_learns_a_word_once_whatever_marks_follow():
+    words = packing.WordTokenizer(tokenizer_file("word_bpe_49k.json").decode())
+    words.encode(pa.array(["Pump pump, pump... pump!! (pump) pump's", "pump?! pump"]))
+    assert set(words.known) == {"pump", ",", "...", "!!", "?!", "(pump", ")", "pump's"}
+
+
+@pytest.fixture(scope="module")
+def word_encoders():
+    definition = tokenizer_file("word_bpe_49k.json").decode()
+    peer = Tokenizer.from_str(definition)
+    peer.encode_special_tokens = True
+    return packing.WordTokenizer(definition), peer
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.text(alphabet=st.one_of(st.sampled_from(" \n\t'sSé.,!?%-\u0301\u0338\x1c\x85\u3000abAB1²="),
+                                           st.characters(codec="utf-8", max_codepoint=0x24F)), max_size=40), max_size=4))
+def test_any_words_encode_as_the_peer_does(word_encoders, texts):
+    words, peer = word_encoders
+    ids, offsets = words.encode(pa.array(texts, pa.string()))
+    assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == [
+        peer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 @settings(max_examples=100, deadline=None)
 @given(st.dictionaries(st.integers(1, 40), st.integers(1, 500), max_size=20))
 def test_slots_hold_every_rank_once(histogram):
