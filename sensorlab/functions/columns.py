stuck_sensor_runs: shuffle each record once, not once for each sensor

Symptom: stuck_sensor_runs shuffled 618 MB for 0.10 GB of tables, most of it one row for every record and sensor.
Evidence: the stage that turns sensors into rows read 110 MB and wrote 425 MB, 14.3 million rows from 1.2 million records.
Fix: each value is compared with its neighbours while a record is still one row; only values that can belong to a run become rows. Records are still made distinct first, so copies collapse before the shuffle.
Effect: at 1 GB of input CPU 1148 -> 434 s, shuffle 6.20 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.01 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 738 -> 281 MB; at 6 GB of input CPU 6564 -> 1284 s, shuffle 36.92 -> 13.37 GB, spill 18.69 -> 0.00 GB, read 5.94 -> 5.80 GB, longest task 44 -> 10 s, peak JVM execution memory of a task 1946 -> 272 MB; with hot keys, at 1 GB of input CPU 1192 -> 414 s, shuffle 6.20 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.01 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 738 -> 281 MB.

@@ -8,7 +8,7 @@ maps NaN to NULL so that built-in aggregates skip both.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,16 +50,19 @@ def is_floating(dtype: T.DataType) -> bool:
 
 
 def long_form(df: DataFrame, ids: Sequence[str], features: Sequence[str],
-              value: str = "x", drop_missing: bool = False) -> DataFrame:
+              value: str = "x", drop_missing: bool = False,
+              beside: Mapping[str, Sequence[Column]] | None = None) -> DataFrame:
     """One row per input row and feature: ``ids``, ``feature``, ``value``.
 
     The value is cast to double with NaN as NULL.  With ``drop_missing`` the
-    NULL cells are filtered out.  The features are unpivoted in one
+    NULL cells are filtered out.  ``beside`` names further columns, with one
+    expression for each feature.  The features are unpivoted in one
     generator, so adding features widens a single scan instead of adding
     scans.
     """
     cells = F.array(*[
-        F.struct(F.lit(f).alias("feature"), clean(f).alias(value)) for f in features
+        F.struct(F.lit(f).alias("feature"), clean(f).alias(value),
+                 *[each[i].alias(name) for name, each in (beside or {}).items()]) for i, f in enumerate(features)
     ])
     out = df.select(*[col(i) for i in ids], F.inline(cells))
     if drop_missing:

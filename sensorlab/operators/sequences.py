@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlab.functions.columns import clean, col, long_form, present
+from sensorlab.functions.columns import clean, col, long_form, present, quoted
 from sensorlab.functions.labels import ABNORMAL, NORMAL, in_classes
 from sensorlab.workspace import materialize
 
@@ -24,12 +24,9 @@ def stuck_runs(records: DataFrame, features: Sequence[str], longer_than: int = 2
     ``read_at`` and the sensors.  Missing values neither count nor break a run.
     """
     sensor = ["unit_code", "feature"]
-    cells = long_form(records, ["record_id", "unit_code", "read_at"], features, "value", drop_missing=True)
-    # Adding zero turns -0.0 into 0.0.
-    cells = cells.withColumn("value", F.col("value") + F.lit(0.0)).withColumn("day", F.to_date("read_at"))
+    cells = _run_cells(records, features, longer_than)
     in_order = Window.partitionBy(*sensor, "day").orderBy("read_at", "record_id")
-    changed = F.coalesce(F.col("value") != F.lag("value").over(in_order), F.lit(True))
-    runs = (cells.withColumn("changed", changed.cast("int")).withColumn("run", F.sum("changed").over(in_order))
+    runs = (cells.withColumn("run", F.sum("changed").over(in_order))
             .groupBy(*sensor, "day", "run", "value")
             .agg(F.min(F.struct("read_at", "record_id")).alias("first"), F.max("read_at").alias("ended_at"),
                  F.count(F.lit(1)).alias("n_records")))
@@ -49,6 +46,30 @@ def stuck_runs(records: DataFrame, features: Sequence[str], longer_than: int = 2
                     F.col("first.read_at").alias("started_at"), "ended_at", "n_records"))
 
 
+def _run_cells(records: DataFrame, features: Sequence[str], longer_than: int) -> DataFrame:
+    """The sensor values that can belong to a run longer than ``longer_than``; ``changed`` is 1 where a run starts.
+
+    A value that differs from both known values around it in its day is a
+    whole run by itself.  Neighbours are looked up before the sensors become
+    rows, so each record is shuffled once and not once for every sensor.
+    """
+    ids = ["record_id", "unit_code", "read_at", "day"]
+    # Adding zero turns -0.0 into 0.0.
+    rows = records.withColumn("day", F.to_date("read_at")).select(
+        *ids, *[(clean(f) + F.lit(0.0)).alias(f) for f in features])
+    in_order = "OVER (PARTITION BY unit_code, day ORDER BY read_at, record_id)"
+    rows = rows.select("*", *[F.expr(f"{side}({quoted(f)}) IGNORE NULLS {in_order}").alias(f"{side}_{i}")
+                              for i, f in enumerate(features) for side in ("lag", "lead")])
+    values, changed = [], []
+    for i, f in enumerate(features):
+        before, after = F.col(f"lag_{i}"), F.col(f"lead_{i}")
+        alone = (col(f) != before) & (col(f) != after) & F.lit(longer_than > 0)
+        values.append(F.when(~F.coalesce(alone, F.lit(False)), col(f)).alias(f))
+        changed.append(F.when(col(f) == before, 0).otherwise(1))
+    rows = rows.select(*ids, *values, *[F.col(f"lag_{i}") for i in range(len(features))])
+    return long_form(rows, ids, features, "value", drop_missing=True, beside={"changed": changed})
+
+
 def warning_signs(records: DataFrame, features: Sequence[str], label: str = "status") -> DataFrame:
     """How each sensor's values in the last normal record before an abnormal one differ from steady ones.
 

@@ -131,3 +131,36 @@ def test_stuck_runs_cross_midnight_and_skip_missing_values(spark):
                       ["s.1"]).collect()
     assert {(r.unit_code, r.feature, r.first_record_id, r.value, r.n_records) for r in runs} == {
         ("A", "s.1", 2, 5.0, 3), ("B", "s.1", 9, 0.0, 3)}
+
+
+def test_stuck_runs_match_runs_found_one_by_one(spark):
+    from datetime import datetime, timedelta
+    from itertools import groupby
+
+    from sensorlab.operators.sequences import stuck_runs
+
+    # Made-up readings every five hours: equal runs with one other value between them, gaps and runs over midnight.
+    values = {"a": [1, 1, 2, 1, 1, 1, None, 3, 3, float("nan"), 3, 4, 5, 4, 4, 4, 4, 4, 4, 4, 4, 6],
+              "b": [None, 7, 8, 7, 8, 8, 7, 7, None, 7, 7, 7, 9, 7, 7, 7, 0.0, -0.0, 0.0, 1, 1, 1]}
+    rows = [(i, "u", datetime(2025, 1, 1) + timedelta(hours=5 * i), *[None if v is None else float(v) for v in pair])
+            for i, pair in enumerate(zip(*values.values()))]
+    records = spark.createDataFrame(rows, "record_id long, unit_code string, read_at timestamp, a double, b double")
+    expected = []
+    for feature, column in values.items():
+        known = [(i, v) for i, v in enumerate(column) if v is not None and v == v]
+        for value, run in groupby(known, key=lambda cell: cell[1]):
+            run = [i for i, _ in run]
+            expected.append((feature, run[0], float(value), rows[run[0]][2], rows[run[-1]][2], len(run)))
+    for longer_than in (0, 1, 2, 3):
+        got = [(r.feature, r.first_record_id, r.value, r.started_at, r.ended_at, r.n_records)
+               for r in stuck_runs(records.repartition(3), ["a", "b"], longer_than).collect()]
+        assert sorted(got) == sorted(e for e in expected if e[-1] > longer_than)
+
+
+def test_stuck_runs_shuffle_records_before_sensors_become_rows(spark):
+    from sensorlab.operators.sequences import _run_cells
+
+    records = spark.createDataFrame([], "record_id long, unit_code string, read_at timestamp, a double, b double")
+    cells = _run_cells(records, ["a", "b"], 2).groupBy("unit_code", "feature", "day").count()
+    plan = cells._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.index("Generate") < plan.index("Exchange")
