@@ -4,7 +4,8 @@ The moment statistics (count, mean, min, max, population variance) come from
 one aggregate grouped by class: each task folds its rows into one partial row
 per class and only those are shuffled.  The result is then unpivoted into one
 row per (class, feature), so a class or feature without values still gets its
-row.
+row.  ``class_profile`` takes them per class and feature instead, in the pass
+that sketches the values for the medians.
 
 Value frequencies are counted per (class, feature, value); the map-side
 combine collapses a hot value before the shuffle, and a hot class is
@@ -16,12 +17,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlab.functions.columns import clean, col, long_form
 from sensorlab.functions.labels import CLASSES, in_classes
-from sensorlab.operators.quantiles import select_ranks
+from sensorlab.operators.quantiles import BUCKETS, cuts, select_ranks
+from sensorlab.workspace import materialize
 
 STATISTICS = ("n", "mean", "min", "max", "variance")
 
@@ -68,8 +70,14 @@ def class_stats_rows(wide: DataFrame, label: str, features: Sequence[str],
     return wide.select(F.inline(F.array(*cells)))
 
 
+def _moments(x: Column, suffix: str = "") -> list[Column]:
+    """The aggregates behind ``STATISTICS``, in that order."""
+    found = (F.count(x), F.avg(x), F.min(x), F.max(x), F.var_pop(x))
+    return [value.alias(name + suffix) for name, value in zip(STATISTICS, found)]
+
+
 def class_stats(df: DataFrame, label: str, features: Sequence[str],
-                classes: Sequence[str] = CLASSES) -> DataFrame:
+                classes: Sequence[str] = CLASSES, buckets: int | None = None) -> DataFrame:
     """``label, feature, n, mean, min, max, variance`` for every class and feature.
 
     NULL and NaN are skipped; variance divides by n.  The moments are one
@@ -77,21 +85,27 @@ def class_stats(df: DataFrame, label: str, features: Sequence[str],
     row per class before the shuffle.  A class or feature without values
     still gets its row (n is 0, the rest NULL): the result is laid over a
     class-by-feature skeleton whose size is fixed by the arguments.
+
+    With ``buckets``, the same pass also takes the ``cuts`` that
+    ``select_ranks`` starts from.  These are large, so each class and feature
+    is then a group of its own and no task merges the cuts of a whole class.
     """
-    aggs = []
-    for j, f in enumerate(features):
-        x = clean(f)
-        aggs += [F.count(x).alias(f"n_{j}"), F.avg(x).alias(f"mean_{j}"), F.min(x).alias(f"min_{j}"),
-                 F.max(x).alias(f"max_{j}"), F.var_pop(x).alias(f"variance_{j}")]
-    grouped = df.filter(in_classes(col(label), classes)).groupBy(col(label)).agg(*aggs)
-    cells = F.array(*[F.struct(F.lit(f).alias("feature"), *[F.col(f"{s}_{j}").alias(s) for s in STATISTICS])
-                      for j, f in enumerate(features)])
-    long = grouped.select(col(label), F.inline(cells))
+    if buckets is None:
+        statistics = STATISTICS
+        aggs = [moment for j, f in enumerate(features) for moment in _moments(clean(f), f"_{j}")]
+        grouped = df.filter(in_classes(col(label), classes)).groupBy(col(label)).agg(*aggs)
+        cells = F.array(*[F.struct(F.lit(f).alias("feature"), *[F.col(f"{s}_{j}").alias(s) for s in STATISTICS])
+                          for j, f in enumerate(features)])
+        long = grouped.select(col(label), F.inline(cells))
+    else:
+        statistics = (*STATISTICS, "cuts")
+        long = (class_cells(df, label, features, classes).groupBy(col(label), "feature")
+                .agg(*_moments(F.col("x")), cuts("x", buckets).alias("cuts")))
     skeleton = df.sparkSession.range(1).select(F.inline(F.array(*[
         F.struct(F.lit(c).alias(label), F.lit(f).alias("feature")) for c in classes for f in features])))
     out = skeleton.join(F.broadcast(long), [label, "feature"], "left")
     return out.select(col(label), "feature", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
-                      *[F.col(s) for s in STATISTICS[1:]])
+                      *[F.col(s) for s in statistics[1:]])
 
 
 def class_summary(df: DataFrame, label: str, features: Sequence[str],
@@ -173,16 +187,17 @@ def class_median_approx(df: DataFrame, label: str, features: Sequence[str],
 
 
 def class_profile(df: DataFrame, label: str, features: Sequence[str],
-                  classes: Sequence[str] = CLASSES, **select_options) -> DataFrame:
+                  classes: Sequence[str] = CLASSES, buckets: int = BUCKETS, **select_options) -> DataFrame:
     """``label, feature, n, mean, min, median, max, mode, variance``.
 
     One row per class and feature; NULL statistics where a class has no
     values of a feature.
     """
     keys = [label, "feature"]
-    medians = class_median(df, label, features, classes, **select_options)
+    stats = materialize(class_stats(df, label, features, classes, buckets))
+    sketch = stats.filter(F.col("n") > 0).select(col(label), "feature", "n", "cuts")
+    medians = class_median(df, label, features, classes, buckets=buckets, sketch=sketch, **select_options)
     modes = class_mode(df, label, features, classes)
-    return (class_stats(df, label, features, classes)
-            .join(medians.select(col(label), "feature", "median"), keys, "left")
+    return (stats.join(medians.select(col(label), "feature", "median"), keys, "left")
             .join(modes.select(col(label), "feature", "mode"), keys, "left")
             .select(col(label), "feature", "n", "mean", "min", "median", "max", "mode", "variance"))

@@ -29,19 +29,31 @@ BUCKETS = 1000
 MAX_BAND = 1_000_000
 
 
+def cuts(value: str | Column, buckets: int = BUCKETS) -> Column:
+    """The aggregate that cuts a group's values into buckets of about equal depth.
+
+    Its error is a tenth of a bucket.
+    """
+    return F.percentile_approx(value, [i / buckets for i in range(buckets + 1)], 10 * buckets)
+
+
 def select_ranks(values: DataFrame, keys: Sequence[str], ranks: Mapping[str, Column], value: str = "x",
-                 buckets: int = BUCKETS, max_band: int = MAX_BAND) -> DataFrame:
+                 buckets: int = BUCKETS, max_band: int = MAX_BAND, sketch: DataFrame | None = None) -> DataFrame:
     """``keys``, ``n`` (the group's values) and one column per rank: the value at that rank.
 
     ``values`` holds ``keys`` and ``value``, neither NULL nor NaN.  ``ranks``
     names 1-based ranks in ascending order, as expressions of the column
-    ``n`` between 1 and ``n``.
+    ``n`` between 1 and ``n``.  ``sketch`` holds ``keys``, ``n`` and the
+    ``cuts`` of every group's values into ``buckets``, if an earlier pass has
+    taken them; then the values are read once.
     """
     keyed = [col(k) for k in keys]
     rows = values.select(*keyed, F.col(value).alias("_x"))
+    if sketch is None:
+        sketch = rows.groupBy(*keyed).agg(F.count(F.lit(1)).alias("n"), cuts("_x", buckets).alias("cuts"))
     margin, missed = 1, True
     while missed:
-        groups = materialize(_ranges(rows, keyed, ranks, buckets, margin))
+        groups = materialize(_ranges(sketch, keyed, ranks, buckets, margin))
         counts = materialize(_fold(rows, list(keys), groups, len(ranks)))
         bands = materialize(_measure(counts, list(keys), groups, ranks))
         missed = not bands.filter(~_holds_rank()).isEmpty()
@@ -55,19 +67,16 @@ def select_ranks(values: DataFrame, keys: Sequence[str], ranks: Mapping[str, Col
     return groups.select(*keyed, "n").join(found.groupBy(*keyed).agg(*by_name), list(keys))
 
 
-def _ranges(rows: DataFrame, keyed: list[Column], ranks: Mapping[str, Column], buckets: int, margin: int) -> DataFrame:
+def _ranges(sketch: DataFrame, keyed: list[Column], ranks: Mapping[str, Column], buckets: int, margin: int) -> DataFrame:
     """One row per group: its size and, for each rank, a range of values around it."""
     # The sketch's error is a tenth of a bucket, so a margin of one bucket encloses the rank.
-    sketch = rows.groupBy(*keyed).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("_x", [i / buckets for i in range(buckets + 1)], 10 * buckets).alias("_cuts"))
     ends = []
     for i, rank in enumerate(ranks.values()):
         low = F.floor((rank - 1) * buckets / F.col("n")).cast("int") - margin
         high = F.ceil(rank * buckets / F.col("n")).cast("int") + margin
         ends += [rank.cast("long").alias(f"_k{i}"),
-                 F.coalesce(F.get("_cuts", low), F.lit(float("-inf"))).alias(f"_lo{i}"),
-                 F.coalesce(F.get("_cuts", high), F.lit(float("inf"))).alias(f"_hi{i}")]
+                 F.coalesce(F.get("cuts", low), F.lit(float("-inf"))).alias(f"_lo{i}"),
+                 F.coalesce(F.get("cuts", high), F.lit(float("inf"))).alias(f"_hi{i}")]
     return sketch.select(*keyed, "n", *ends)
 
 

@@ -75,3 +75,21 @@ def test_banded_selection_matches_whole_sort(spark, max_band):
     for cls in ("Normal", "Abnormal"):
         xs = sorted(v for s, v in rows if s == cls)
         assert got[cls] == xs[math.ceil(len(xs) / 2) - 1]
+
+
+def test_profile_reads_its_input_three_times(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    rows = [("Normal", float(i % 7), None) for i in range(50)] + [("Abnormal", float("nan"), -0.0), (None, 1.0, 1.0)]
+    df = spark.createDataFrame(rows, "status string, x double, y double")
+    df = df.mapInPandas(counted, df.schema)
+    got = {(r["status"], r["feature"]): (r["n"], r["median"], r["mode"])
+           for r in profile.class_profile(df, "status", ["x", "y"]).collect()}
+    assert got == {("Normal", "x"): (50, 3.0, 0.0), ("Normal", "y"): (0, None, None),
+                   ("Abnormal", "x"): (0, None, None), ("Abnormal", "y"): (1, 0.0, 0.0)}
+    assert read.value == 3 * len(rows)
